@@ -1,0 +1,22 @@
+"""Join helpers that decide broadcasting from a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or below this many rows are broadcast to every task; above it
+# the join is left to the planner (and adaptive execution) to choose.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows.
+
+    The check reads at most `max_rows + 1` rows, so it costs little even when
+    the table turns out to be large. Beyond the bound the frame is returned
+    unchanged, and a shuffle join (or a runtime broadcast by adaptive query
+    execution, which measures the real size) is used instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
