@@ -30,7 +30,8 @@ from permitflow.plans.build import BuildState, delivery_runs, full_build as buil
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import fresh_folder, run_settings
 from permitflow.sources.schemas import STAGED_COLUMNS
-from permitflow.sources.tables import read_filings, read_status_codes, run_date
+from permitflow.sources import csv_files
+from permitflow.sources.tables import read_csv_files, read_filings, read_status_codes, run_date
 
 
 # ---------------------------------------------------------------- inputs
@@ -71,7 +72,7 @@ def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def _last_run_split(spark: SparkSession, folder: str):
+def last_delivery_split(spark: SparkSession, folder: str):
     """Raw rows before the last delivery, and the last delivery's date."""
     raw = _raw(spark, folder)
     runs = [d for d in delivery_runs(raw) if d is not None]
@@ -105,7 +106,7 @@ def incremental_build_replay(spark: SparkSession, folder: str) -> DataFrame:
 def _prior_and_next(spark: SparkSession, folder: str, name: str) -> tuple[BuildState, BuildState]:
     """A full build over all deliveries but the last, then one incremental run over all rows."""
     s = run_settings(spark)
-    raw, earlier, last = _last_run_split(spark, folder)
+    raw, earlier, last = last_delivery_split(spark, folder)
     lookup = _lookup(spark, folder)
     wh = Warehouse(spark, fresh_folder(spark, name))
     prior = build_all(spark, earlier, lookup, wh, s, seq=0, run_key="prior")
@@ -145,7 +146,7 @@ def fact_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows strictly above the greatest load time of all deliveries but the last."""
-    raw, earlier, _ = _last_run_split(spark, folder)
+    raw, earlier, _ = last_delivery_split(spark, folder)
     return above_mark(raw, high_water_mark(earlier, default=None))
 
 
@@ -158,7 +159,7 @@ def latest_version_per_job(spark: SparkSession, folder: str) -> DataFrame:
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Latest versions of the last delivery merged into those of the earlier ones."""
     s = run_settings(spark)
-    raw, earlier, last = _last_run_split(spark, folder)
+    raw, earlier, last = last_delivery_split(spark, folder)
     rd = run_date("dobrundate")
     order = version_order(STAGED_COLUMNS, "job_id")
     target = latest_per_key(stage_rows(earlier, s.run_ts), "job_id", order, keep_null_keys=False)
@@ -488,3 +489,27 @@ def approx_cost_percentiles_by_type(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_tax_lots(_staged(spark, folder))
+
+
+# ---------------------------------------------------------------- CSV
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the CSV export files into raw filing rows with a load time.
+
+    Accepted rows are appended to a raw filings table and malformed records
+    to a quarantine table; the accepted rows are returned.
+    """
+    wh = Warehouse(spark, fresh_folder(spark, "csv_ingest"))
+    got = csv_files.ingest_csv_bodies(read_csv_files(spark, folder), run_settings(spark).run_ts)
+    raw_path = wh.new_path("job_filings")
+    got.accepted.write.mode("append").parquet(raw_path)
+    got.quarantined.write.mode("append").parquet(wh.new_path("quarantine"))
+    return spark.read.parquet(raw_path)
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw filings as capped gzip CSV parts and read them back."""
+    path = fresh_folder(spark, "csv_export")
+    csv_files.export_csv_parts(_raw(spark, folder), path)
+    return csv_files.read_csv_parts(spark, path)

@@ -107,18 +107,27 @@ def full_build(
     run_key: str = "full",
     tables: Sequence[str] = ALL_TABLES,
 ) -> BuildState:
-    """Build every layer from `raw` with no mark and no validity filter."""
+    """Build every layer from `raw` with no mark and no validity filter.
+
+    `tables` names the layers to build; staging is always built, and the
+    enriched table whenever a later layer is wanted.
+    """
     ts = settings.run_ts
     st: dict = {"marks": {}}
     p = wh.write(stage_filings(raw, ts), "staging")
     staged = wh.read(p)
-    p_enr = wh.write(enrich_filings(staged, lookup, ts), "enriched")
-    enriched = wh.read(p_enr)
-    maxes = _collect_marks({"staging": max_timestamp_text(staged), "enriched": max_timestamp_text(enriched)})
+    parts = {"staging": max_timestamp_text(staged)}
+    want_enriched = any(t in tables for t in ALL_TABLES if t != "staging")
+    if want_enriched:
+        p_enr = wh.write(enrich_filings(staged, lookup, ts), "enriched")
+        enriched = wh.read(p_enr)
+        parts["enriched"] = max_timestamp_text(enriched)
+    maxes = _collect_marks(parts)
     st["staging"] = [{"path": p, "max_ts": maxes["staging"]}]
-    st["enriched"] = [{"path": p_enr, "max_ts": maxes["enriched"]}]
     st["marks"]["staging"] = maxes["staging"]
-    st["marks"]["enriched"] = maxes["enriched"]
+    if want_enriched:
+        st["enriched"] = [{"path": p_enr, "max_ts": maxes["enriched"]}]
+        st["marks"]["enriched"] = maxes["enriched"]
     # Every enriched row is in a full build's dimensions and the latest row of
     # each job is in its fact, so all their marks equal the enriched mark.
     if "dim_location" in tables:
@@ -133,8 +142,9 @@ def full_build(
         st["dim_date"] = {"path": wh.write(dim_date(spark, settings.as_of), "dim_date")}
     if "dim_cost_bucket" in tables:
         st["dim_cost_bucket"] = {"path": wh.write(dim_cost_bucket(spark), "dim_cost_bucket")}
-    st["fact"] = {"path": wh.write(fact_filings(enriched), "fact")}
-    st["marks"]["fact"] = maxes["enriched"]
+    if "fact" in tables or "reporting" in tables:
+        st["fact"] = {"path": wh.write(fact_filings(enriched), "fact")}
+        st["marks"]["fact"] = maxes["enriched"]
     state = BuildState(wh, st, run_key)
     if "reporting" in tables:
         st["reporting"] = {"path": _write_reporting(state, lookup)}
@@ -175,6 +185,12 @@ def incremental_run(
     p_stg = wh.write(stage_increment(source, marks.get("staging") or EMPTY_MARK, ts), "staging")
     staged_batch = wh.read(p_stg)
     st["staging"] = old["staging"] + [{"path": p_stg, "max_ts": None}]
+    if not any(t in tables for t in ALL_TABLES if t != "staging"):
+        got = _collect_marks({"staging": max_timestamp_text(staged_batch)})
+        st["staging"][-1]["max_ts"] = got["staging"]
+        st["marks"]["staging"] = later(marks.get("staging"), got["staging"])
+        wh.commit(seq, run_key, st)
+        return BuildState(wh, st, run_key)
     # Staging rows above the enriched mark: the new batch (above the staging
     # mark, which is never below the enriched one) and any earlier batch that
     # holds rows above it.
@@ -210,12 +226,14 @@ def incremental_run(
         st["dim_job_type"] = {"path": wh.write(new, "dim_job_type")}
         dim_marks["dim_job_type"] = max_timestamp_text(wh.read(st["dim_job_type"]["path"]))
 
-    m = marks.get("fact")
-    new_fact = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
-    st["fact"] = {"path": wh.write(new_fact, "fact")}
-    # The fact batch is every enriched row above the fact's mark, latest per
-    # job, so the fact's new mark is the enriched table's greatest load time.
-    st["marks"]["fact"] = later(m, st["marks"]["enriched"])
+    if "fact" in tables or "reporting" in tables:
+        m = marks.get("fact")
+        new_fact = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
+        st["fact"] = {"path": wh.write(new_fact, "fact")}
+        # The fact batch is every enriched row above the fact's mark, latest
+        # per job, so the fact's new mark is the enriched table's greatest
+        # load time.
+        st["marks"]["fact"] = later(m, st["marks"]["enriched"])
     st["marks"].update(_collect_marks(dim_marks))
 
     state = BuildState(wh, st, run_key)
