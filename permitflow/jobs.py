@@ -413,8 +413,8 @@ def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check on the full-build star schema, written as a table."""
     wh = Warehouse(spark, fresh_folder(spark, "quality_report"))
-    state = build_all(spark, _raw(spark, folder), _lookup(spark, folder), wh, run_settings(spark), tables=(
-        "dim_location", "dim_job_type", "dim_job_status", "dim_date", "dim_cost_bucket"))
+    marts = ("dim_location", "dim_job_type", "dim_job_status", "dim_date", "dim_cost_bucket", "fact")
+    state = build_all(spark, _raw(spark, folder), _lookup(spark, folder), wh, run_settings(spark), tables=marts)
     return wh.read(wh.write(quality.quality_report(state.marts()), "quality_report"))
 
 

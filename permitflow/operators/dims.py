@@ -12,6 +12,14 @@ from permitflow.functions.audit import audit_stamp, mark_literal
 from permitflow.functions.calendar import calendar_parts, day_name, is_weekend, month_name, period_start
 from permitflow.functions.keys import JOB_TYPE_COLUMNS, LOCATION_COLUMNS, job_type_key, location_key
 from permitflow.functions.rules import COST_TIERS, STATUS_FLAGS, job_type_description
+from permitflow.operators.build_sql import (
+    DIM_COST_BUCKET_SELECT,
+    DIM_DATE_SELECT,
+    dim_job_type_select,
+    dim_location_select,
+    over_full_build,
+    over_last_run,
+)
 from permitflow.operators.merge import high_water_mark, merge_upsert
 
 CALENDAR_START = dt.date(2000, 1, 1)
@@ -138,3 +146,30 @@ def dim_job_type_increment(enriched: DataFrame, prior: DataFrame, run_ts=None, m
         mark = high_water_mark(prior)
     new = dim_job_type(_new_groups(enriched, mark), run_ts).filter(F.col("job_type_code").isNotNull())
     return merge_upsert(prior.select(*DIM_JOB_TYPE_COLUMNS), new, "job_type_key")
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+DIM_JOB_STATUS_SQL = "SELECT * FROM job_status_codes"
+DIM_COST_BUCKET_SQL = DIM_COST_BUCKET_SELECT
+DIM_DATE_SQL = DIM_DATE_SELECT
+DIM_LOCATION_SQL = over_full_build("SELECT * FROM dim_location")
+DIM_JOB_TYPE_SQL = over_full_build("SELECT * FROM dim_job_type")
+
+# After the last delivery's run: groups over the whole enriched table whose
+# greatest load time passes the prior dimension's mark replace or join it.
+DIM_LOCATION_INCREMENT_SQL = over_last_run(
+    """, new_groups AS (
+        SELECT * FROM (""" + dim_location_select("n_enriched") + """) g
+        WHERE load_timestamp > coalesce((SELECT max(load_timestamp) FROM p_dim_location), TIMESTAMP '1900-01-01')
+          AND borough IS NOT NULL)
+    SELECT * FROM p_dim_location WHERE location_key NOT IN (SELECT location_key FROM new_groups)
+    UNION ALL SELECT * FROM new_groups"""
+)
+DIM_JOB_TYPE_INCREMENT_SQL = over_last_run(
+    """, new_groups AS (
+        SELECT * FROM (""" + dim_job_type_select("n_enriched") + """) g
+        WHERE load_timestamp > coalesce((SELECT max(load_timestamp) FROM p_dim_job_type), TIMESTAMP '1900-01-01')
+          AND job_type_code IS NOT NULL)
+    SELECT * FROM p_dim_job_type WHERE job_type_key NOT IN (SELECT job_type_key FROM new_groups)
+    UNION ALL SELECT * FROM new_groups"""
+)

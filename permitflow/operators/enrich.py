@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitflow.functions.audit import audit_stamp, mark_literal
+from permitflow.operators.build_sql import over_full_build, over_last_run
 from permitflow.functions.rules import STATUS_FLAGS, at_risk, cost_bucket, days_between
-from permitflow.operators.joins import broadcast_if_small
 from permitflow.sources.schemas import ENRICHED_COLUMNS
 
 
@@ -15,8 +15,11 @@ def status_lookup_join(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left join of staged rows to the status lookup on the exact code.
 
     No trimming or case folding: an unknown, NULL or malformed code keeps its
-    row with NULL description, stage and flags. The lookup is broadcast when
-    its measured size allows, so the filings are never shuffled for it.
+    row with NULL description, stage and flags. The join carries no hint:
+    Spark broadcasts the lookup because its measured size is under
+    `spark.sql.autoBroadcastJoinThreshold` (checked from file statistics at
+    planning and from real sizes under adaptive execution), so the filings
+    are never shuffled for it; a lookup past that bound gets a shuffle join.
     """
     lk = lookup.select(
         F.col("status_code").alias("_status_code"),
@@ -24,7 +27,6 @@ def status_lookup_join(staged: DataFrame, lookup: DataFrame) -> DataFrame:
         "stage_group",
         *STATUS_FLAGS,
     )
-    lk = broadcast_if_small(lk)
     return staged.join(lk, staged["job_status_code"] == lk["_status_code"], "left").drop("_status_code")
 
 
@@ -86,3 +88,8 @@ def enrich_increment(
     """
     above = staging.filter(F.col("load_timestamp") > mark_literal(mark))
     return enrich_filings(above, lookup, run_ts).filter(valid_schedule(keep_pending)).select(*ENRICHED_COLUMNS)
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+ENRICH_FILINGS_SQL = over_full_build("SELECT * FROM enriched")
+ENRICH_INCREMENT_SQL = over_last_run("SELECT * FROM inc_enriched")

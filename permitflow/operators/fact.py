@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitflow.functions.keys import job_type_key, location_key
+from permitflow.operators.build_sql import fact_select, latest_select, over_full_build, over_last_run
 from permitflow.operators.merge import high_water_mark, latest_per_key, merge_upsert, sync_schema, version_order
 from permitflow.sources.schemas import ENRICHED_COLUMNS, FACT_COLUMNS
 
@@ -48,3 +49,13 @@ def fact_increment(enriched: DataFrame, prior: DataFrame, mark=None) -> DataFram
         mark = high_water_mark(prior)
     batch = fact_batch(enriched, mark)
     return merge_upsert(sync_schema(prior, batch), batch, "job_id")
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+FACT_FILINGS_SQL = over_full_build("SELECT * FROM fact_filings")
+FACT_INCREMENT_SQL = over_last_run(
+    """, batch AS (""" + fact_select("(" + latest_select("(SELECT * FROM n_enriched WHERE load_timestamp > "
+    "coalesce((SELECT max(load_timestamp) FROM p_fact), TIMESTAMP '1900-01-01'))") + ")") + """)
+    SELECT * FROM p_fact WHERE job_id IS NULL OR job_id NOT IN (SELECT job_id FROM batch WHERE job_id IS NOT NULL)
+    UNION ALL SELECT * FROM batch"""
+)

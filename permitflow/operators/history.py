@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitflow.functions.parsing import is_decimal_text, parse_cost, parse_us_date
-from permitflow.operators.joins import broadcast_if_small
+from permitflow.operators.build_sql import cost_sql, date_sql, over_full_build
 from permitflow.sources.schemas import RAW_COLUMNS
 
 TOP_LOTS = 20
@@ -116,7 +116,7 @@ def duplicate_deliveries(raw: DataFrame) -> DataFrame:
 
 def unknown_status_codes(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Raw status codes the lookup does not know exactly, NULL included."""
-    known = broadcast_if_small(lookup.select(F.col("status_code").alias("job_status")))
+    known = lookup.select(F.col("status_code").alias("job_status"))
     return (
         raw.select("job_status", "job_s1_no")
         .join(known, "job_status", "left_anti")
@@ -202,3 +202,70 @@ def tax_lot_address_variants(staged: DataFrame) -> DataFrame:
         .filter(F.col("variants") > 1)
         .orderBy(F.col("variants").desc(), *TAX_LOT)
     )
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+_VERSIONS_SQL = """versions AS (
+    SELECT job_id, load_timestamp, max(stage_group) AS stage_group,
+        arg_max(stage_group, job_status_code) AS code_stage, max(job_status_code) AS job_status_code
+    FROM enriched WHERE job_id IS NOT NULL AND load_timestamp IS NOT NULL
+    GROUP BY job_id, load_timestamp)"""
+
+JOB_VERSION_HISTORY_SQL = over_full_build(""", per_time AS (
+    SELECT job_id, load_timestamp, max(job_status_code) AS code FROM staged
+    WHERE job_id IS NOT NULL GROUP BY job_id, load_timestamp)
+SELECT s.job_id, s.versions, s.runs, s.first_load, s.last_load,
+    (SELECT code FROM per_time p WHERE p.job_id = s.job_id AND p.load_timestamp = s.first_load) AS first_status,
+    (SELECT code FROM per_time p WHERE p.job_id = s.job_id AND p.load_timestamp = s.last_load) AS last_status
+FROM (SELECT job_id, count(*) AS versions, count(DISTINCT dob_run_date) AS runs,
+        min(load_timestamp) AS first_load, max(load_timestamp) AS last_load
+      FROM staged WHERE job_id IS NOT NULL GROUP BY job_id) s""")
+STAGE_TRANSITION_COUNTS_SQL = over_full_build(", " + _VERSIONS_SQL + """,
+pairs AS (SELECT job_id, lag(stage_group) OVER w AS from_stage, stage_group AS to_stage, row_number() OVER w AS pos
+    FROM versions WINDOW w AS (PARTITION BY job_id ORDER BY load_timestamp))
+SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT job_id) AS jobs
+FROM pairs WHERE pos > 1 GROUP BY from_stage, to_stage""")
+STATUS_HISTORY_SCD2_SQL = over_full_build(", " + _VERSIONS_SQL + """,
+marked AS (SELECT job_id, load_timestamp, job_status_code, code_stage,
+        lag(job_status_code) OVER w AS prev, row_number() OVER w AS pos
+    FROM versions WINDOW w AS (PARTITION BY job_id ORDER BY load_timestamp)),
+starts AS (SELECT * FROM marked WHERE pos = 1 OR prev IS DISTINCT FROM job_status_code)
+SELECT job_id, load_timestamp AS valid_from, job_status_code, code_stage AS stage_group,
+    lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) AS valid_to,
+    lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) IS NULL AS is_current
+FROM starts""")
+DUPLICATE_DELIVERIES_SQL = """SELECT job_s1_no, load_timestamp, count(*) AS copies, count(DISTINCT dobrundate) AS runs,
+    min(CAST(strptime(dobrundate, '%m/%d/%Y') AS DATE)) AS first_run
+FROM job_filings
+GROUP BY job_s1_no, job_no, job_type, job_status, job_status_descrp, borough, house_no, street_name, block, lot,
+    latitude, longitude, pre_filing_date, latest_action_date, approved, initial_cost, building_type,
+    existing_occupancy, proposed_occupancy, load_timestamp
+HAVING count(*) > 1"""
+UNKNOWN_STATUS_CODES_SQL = """SELECT job_status, count(*) AS rows, count(DISTINCT job_s1_no) AS jobs
+FROM job_filings WHERE job_status IS NULL OR job_status NOT IN (SELECT status_code FROM job_status_codes)
+GROUP BY job_status"""
+_DECIMAL_SQL = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$'"
+RAW_PARSE_FAILURES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS with_text,
+        count(*) FILTER (WHERE {c} IS NOT NULL AND {bad}) AS unparsable,
+        min({c}) FILTER (WHERE {c} IS NOT NULL AND {bad}) AS sample_value
+    FROM job_filings"""
+    for c, bad in [
+        ("pre_filing_date", f"({date_sql('pre_filing_date')}) IS NULL"),
+        ("latest_action_date", f"({date_sql('latest_action_date')}) IS NULL"),
+        ("approved", f"({date_sql('approved')}) IS NULL"),
+        ("initial_cost", f"({cost_sql('initial_cost')}) IS NULL"),
+        ("latitude", f"NOT regexp_matches(latitude, {_DECIMAL_SQL})"),
+        ("longitude", f"NOT regexp_matches(longitude, {_DECIMAL_SQL})"),
+    ]
+)
+TAX_LOT_ADDRESS_VARIANTS_SQL = over_full_build("""SELECT borough, block, lot,
+    count(DISTINCT (house_number, street_name, latitude, longitude)) AS variants, count(*) AS filings
+FROM staged WHERE borough IS NOT NULL AND block IS NOT NULL AND lot IS NOT NULL
+GROUP BY borough, block, lot HAVING count(DISTINCT (house_number, street_name, latitude, longitude)) > 1""")
+TOP_TAX_LOTS_SQL = over_full_build(""", lots AS (
+    SELECT borough, block, lot, count(DISTINCT job_id) AS jobs, count(*) AS filings FROM staged GROUP BY borough, block, lot),
+ranked AS (SELECT *, rank() OVER (ORDER BY jobs DESC) AS rnk FROM lots),
+cut AS (SELECT jobs FROM lots ORDER BY jobs DESC LIMIT 1 OFFSET 19)
+SELECT borough, block, lot, jobs, filings, CAST(rnk AS INTEGER) AS rank FROM ranked
+WHERE jobs >= coalesce((SELECT jobs FROM cut), (SELECT min(jobs) FROM lots))""")

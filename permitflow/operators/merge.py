@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitflow.functions.audit import EMPTY_MARK, mark_literal
+from permitflow.operators.build_sql import STAGED_ORDER, over_full_build, over_last_run, staged_select
 
 
 def latest_per_key(
@@ -92,3 +93,20 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str, sync: bool = Fal
     keys = batch.select(key).filter(F.col(key).isNotNull())
     kept = target.join(keys, on=key, how="left_anti")
     return kept.unionByName(batch.select(*target.columns) if not sync else batch)
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+HIGH_WATER_FILTER_SQL = over_last_run(
+    "SELECT * FROM job_filings WHERE load_timestamp > coalesce((SELECT max(load_timestamp) FROM prior_raw), TIMESTAMP '1900-01-01')"
+)
+LATEST_VERSION_PER_JOB_SQL = over_full_build(
+    f"SELECT * FROM staged WHERE job_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {STAGED_ORDER}) = 1"
+)
+MERGE_UPSERT_SQL = over_last_run(
+    f""", target AS (SELECT * FROM p_staged WHERE job_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {STAGED_ORDER}) = 1),
+    batch AS (SELECT * FROM ({staged_select('last_raw')}) b WHERE job_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {STAGED_ORDER}) = 1)
+    SELECT * FROM target WHERE job_id NOT IN (SELECT job_id FROM batch)
+    UNION ALL SELECT * FROM batch"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.functions.rules import count_true, mean_cost, percent_true
+from permitflow.operators.build_sql import over_full_build
 
 
 @dataclass(frozen=True)
@@ -202,3 +203,34 @@ def adhoc_sql(
     for v in view_names:
         reporting.createOrReplaceTempView(v)
     return spark.sql(statement)
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes): each metric by borough.
+METRIC_TOTAL_JOBS_SQL = over_full_build(
+    "SELECT borough, count(job_id) AS total_jobs FROM reporting GROUP BY borough"
+)
+METRIC_TOTAL_JOB_VALUE_SQL = over_full_build(
+    "SELECT borough, sum(initial_cost) AS total_job_value FROM reporting GROUP BY borough"
+)
+METRIC_AVG_JOB_VALUE_SQL = over_full_build(
+    "SELECT borough, CAST(sum(initial_cost) AS DOUBLE) / nullif(count(initial_cost), 0) AS avg_job_value FROM reporting GROUP BY borough"
+)
+METRIC_AVG_DAYS_IN_REVIEW_SQL = over_full_build(
+    "SELECT borough, avg(days_in_review) AS avg_days_in_review FROM reporting GROUP BY borough"
+)
+METRIC_AVG_DAYS_TO_APPROVAL_SQL = over_full_build(
+    "SELECT borough, avg(days_to_approval) AS avg_days_to_approval FROM reporting GROUP BY borough"
+)
+METRIC_AT_RISK_COUNT_SQL = over_full_build(
+    "SELECT borough, CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_count FROM reporting GROUP BY borough"
+)
+METRIC_AT_RISK_RATE_SQL = over_full_build(
+    "SELECT borough, avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate FROM reporting GROUP BY borough"
+)
+METRIC_APPROVAL_RATE_SQL = over_full_build(
+    "SELECT borough, avg(CASE WHEN is_approved THEN 1 ELSE 0 END) * 100.0 AS approval_rate FROM reporting GROUP BY borough"
+)
+METRIC_QUERY_SQL = over_full_build("""SELECT job_type_description, filing_year, count(job_id) AS total_jobs,
+    avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate,
+    avg(days_to_approval) AS avg_days_to_approval
+FROM reporting WHERE is_active = TRUE GROUP BY job_type_description, filing_year ORDER BY total_jobs DESC""")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from permitflow.functions.audit import as_of_date
 from permitflow.functions.calendar import shift_years
 from permitflow.functions.rules import count_true, count_true_or_zero, mean_cost, percent, percent_true
-from permitflow.operators.joins import broadcast_if_small
+from permitflow.operators.build_sql import AS_OF_SQL, over_full_build
 
 MAP_POINTS_LIMIT = 5000
 LARGE_PROJECT_COST = 2000000
@@ -224,7 +224,7 @@ def weekday_filing_profile(reporting: DataFrame, dim_date: DataFrame) -> DataFra
             F.count("days_in_review").alias("review_n"),
         )
     )
-    cal = broadcast_if_small(dim_date.select("date_key", "day_name", "is_weekend"))
+    cal = dim_date.select("date_key", "day_name", "is_weekend")
     return (
         per_day.join(cal, per_day["filing_date"] == cal["date_key"], "inner")
         .groupBy("day_name", "is_weekend")
@@ -283,3 +283,71 @@ def review_time_by_type_borough(reporting: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("job_type_description").asc_nulls_last(), F.col("borough").asc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+KPI_SUMMARY_SQL = over_full_build("""SELECT count(*) AS total_jobs,
+    CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_jobs,
+    avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate,
+    avg(CASE WHEN is_approved THEN 1 ELSE 0 END) * 100.0 AS approval_rate,
+    avg(days_in_review) AS avg_days_in_review,
+    avg(CASE WHEN is_approved THEN days_to_approval END) AS avg_days_to_approval,
+    sum(initial_cost) AS total_value,
+    CAST(sum(initial_cost) AS DOUBLE) / nullif(count(initial_cost), 0) AS avg_value
+FROM reporting""")
+STAGE_COUNTS_SQL = over_full_build(
+    "SELECT stage_group, count(*) AS job_count FROM reporting GROUP BY stage_group ORDER BY job_count DESC"
+)
+BOROUGH_SUMMARY_SQL = over_full_build("""SELECT borough, count(*) AS total_jobs,
+    CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_jobs,
+    avg(days_in_review) AS avg_days_in_review, sum(initial_cost) AS total_value
+FROM reporting WHERE borough IS NOT NULL GROUP BY borough ORDER BY total_jobs DESC""")
+JOB_TYPE_SUMMARY_SQL = over_full_build("""SELECT job_type_description, count(*) AS total_jobs,
+    avg(days_in_review) AS avg_days_in_review,
+    avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate
+FROM reporting WHERE job_type_description IS NOT NULL GROUP BY job_type_description ORDER BY total_jobs DESC""")
+MONTHLY_TREND_SQL = over_full_build(f"""SELECT filing_month, count(*) AS jobs_filed, avg(days_in_review) AS avg_days_in_review
+FROM reporting WHERE filing_month >= CAST({AS_OF_SQL} - INTERVAL 2 YEAR AS DATE)
+GROUP BY filing_month ORDER BY filing_month""")
+AT_RISK_BY_BOROUGH_SQL = over_full_build(
+    "SELECT borough, count(*) AS at_risk_jobs FROM reporting WHERE is_at_risk GROUP BY borough ORDER BY at_risk_jobs DESC"
+)
+MINIMUM_SLICE_AT_RISK_SQL = over_full_build(
+    "SELECT borough, count(*) AS at_risk_jobs FROM latest WHERE is_at_risk GROUP BY borough ORDER BY at_risk_jobs DESC"
+)
+NEW_BUILDING_REVIEW_TIME_SQL = over_full_build("""SELECT borough, avg(days_in_review) AS avg_days_in_review
+FROM reporting WHERE job_type_description = 'New Building' AND borough IN ('BROOKLYN', 'MANHATTAN')
+GROUP BY borough""")
+LARGE_PENDING_PROJECTS_SQL = over_full_build("""SELECT job_id, borough, initial_cost, days_in_review, stage_group
+FROM reporting WHERE initial_cost > 2000000 AND is_active = TRUE AND days_in_review > 180
+ORDER BY days_in_review DESC""")
+APPROVED_WITHIN_90_DAYS_SQL = over_full_build("""SELECT 100.0 * sum(CASE WHEN is_approved AND days_to_approval <= 90 THEN 1 ELSE 0 END)
+    / nullif(sum(CASE WHEN is_approved THEN 1 ELSE 0 END), 0) AS pct_approved_within_90_days
+FROM reporting WHERE cost_bucket = '2M+'""")
+BOROUGH_MONTH_SCORECARD_SQL = over_full_build("""SELECT borough, filing_month, count(*) AS filings,
+    avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate,
+    avg(CASE WHEN is_approved THEN 1 ELSE 0 END) * 100.0 AS approval_rate,
+    avg(days_in_review) AS avg_days_in_review, sum(initial_cost) AS total_value
+FROM reporting GROUP BY borough, filing_month""")
+COST_BUCKET_SUMMARY_SQL = over_full_build("""SELECT b.cost_bucket, b.sort_order, count(r.cost_bucket) AS jobs,
+    sum(r.initial_cost) AS total_value, avg(r.days_in_review) AS avg_days_in_review,
+    count(*) FILTER (WHERE r.is_at_risk) AS at_risk_jobs
+FROM dim_cost_bucket b LEFT JOIN reporting r ON r.cost_bucket = b.cost_bucket
+GROUP BY b.cost_bucket, b.sort_order ORDER BY b.sort_order""")
+WEEKDAY_FILING_PROFILE_SQL = over_full_build("""SELECT d.day_name, d.is_weekend, count(*) AS jobs, avg(r.days_in_review) AS avg_days_in_review
+FROM reporting r JOIN dim_date d ON r.filing_date = d.date_key GROUP BY d.day_name, d.is_weekend""")
+APPROVAL_FUNNEL_BY_YEAR_SQL = over_full_build("""SELECT filing_year, count(*) AS filed,
+    count(*) FILTER (WHERE is_approved) AS approved, count(*) FILTER (WHERE is_permit_issued) AS permit_issued,
+    count(*) FILTER (WHERE is_completed) AS completed, count(*) FILTER (WHERE is_disapproved) AS disapproved,
+    count(*) FILTER (WHERE is_suspended) AS suspended
+FROM reporting GROUP BY filing_year ORDER BY filing_year NULLS LAST""")
+STAGE_BY_BOROUGH_SQL = over_full_build("""SELECT borough, stage_group, count(*) AS jobs,
+    100.0 * count(*) / sum(count(*)) OVER (PARTITION BY borough) AS share_pct
+FROM reporting GROUP BY borough, stage_group""")
+REVIEW_TIME_BY_TYPE_BOROUGH_SQL = over_full_build("""SELECT job_type_description, borough, count(*) AS jobs,
+    avg(days_in_review) AS avg_days_in_review,
+    avg(CASE WHEN is_approved THEN days_to_approval END) AS avg_days_to_approval,
+    avg(CASE WHEN is_at_risk THEN 1 ELSE 0 END) * 100.0 AS at_risk_rate
+FROM reporting GROUP BY job_type_description, borough""")
+MAP_POINTS_CANDIDATES_SQL = over_full_build("""SELECT job_id, borough, stage_group, is_at_risk, initial_cost, latitude, longitude
+FROM reporting WHERE latitude IS NOT NULL AND longitude IS NOT NULL""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitflow.functions.audit import audit_stamp, mark_literal
+from permitflow.operators.build_sql import over_full_build, over_last_run
 from permitflow.functions.parsing import cast_coordinates, parse_cost, parse_us_date
 
 
@@ -57,3 +58,8 @@ def stage_increment(raw: DataFrame, mark, run_ts=None, strict_coordinates: bool
         .filter(F.col("job_s1_no").isNotNull())
         .transform(lambda df: stage_filings(df, run_ts, strict_coordinates))
     )
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes).
+STAGE_FILINGS_SQL = over_full_build("SELECT * FROM staged")
+STAGE_INCREMENT_SQL = over_last_run("SELECT * FROM inc_staged")

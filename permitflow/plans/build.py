@@ -48,6 +48,18 @@ ALL_TABLES = (
 FACT_TABLES = ("staging", "enriched", "fact")
 
 
+class _NewBatch:
+    """A state whose last append-only batches are always read, their marks still pending."""
+
+    def __init__(self, inner):
+        self.inner = inner
+
+    def history_above(self, name: str, mark: str | None) -> DataFrame:
+        entries = self.inner.state[name]
+        keep = [e["path"] for e in entries[:-1] if e["max_ts"] is not None and (mark is None or e["max_ts"] > mark)]
+        return self.inner.wh.read(keep + [entries[-1]["path"]])
+
+
 class BuildState:
     """The tables after a committed run, with their marks."""
 
@@ -201,15 +213,14 @@ def incremental_run(
         enrich_increment(staging_above, lookup, marks.get("enriched") or EMPTY_MARK, ts, keep_pending), "enriched"
     )
     enriched_batch = wh.read(p_enr)
-    batch_marks = _collect_marks(
-        {"staging": max_timestamp_text(staged_batch), "enriched": max_timestamp_text(enriched_batch)}
-    )
-    st["staging"][-1]["max_ts"] = batch_marks["staging"]
-    st["enriched"] = old["enriched"] + [{"path": p_enr, "max_ts": batch_marks["enriched"]}]
-    st["marks"]["staging"] = later(marks.get("staging"), batch_marks["staging"])
-    st["marks"]["enriched"] = later(marks.get("enriched"), batch_marks["enriched"])
+    st["enriched"] = old["enriched"] + [{"path": p_enr, "max_ts": None}]
     state = BuildState(wh, st)
-
+    # The new batches' greatest load times matter only to later runs, so they
+    # are resolved together with the dimension marks in one job at the end.
+    pending = {"staging": max_timestamp_text(staged_batch), "enriched": max_timestamp_text(enriched_batch)}
+    # Rows of this run's enriched batch are above every earlier mark, so the
+    # history it is read from must include it whatever its greatest time.
+    state = _NewBatch(state)
     dim_marks: dict[str, DataFrame] = {}
     if "dim_location" in tables:
         m = marks.get("dim_location")
@@ -230,12 +241,18 @@ def incremental_run(
         m = marks.get("fact")
         new_fact = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
         st["fact"] = {"path": wh.write(new_fact, "fact")}
+    got = _collect_marks({**pending, **dim_marks})
+    st["staging"][-1]["max_ts"] = got["staging"]
+    st["enriched"][-1]["max_ts"] = got["enriched"]
+    st["marks"]["staging"] = later(marks.get("staging"), got["staging"])
+    st["marks"]["enriched"] = later(marks.get("enriched"), got["enriched"])
+    for k in dim_marks:
+        st["marks"][k] = got[k]
+    if "fact" in tables or "reporting" in tables:
         # The fact batch is every enriched row above the fact's mark, latest
         # per job, so the fact's new mark is the enriched table's greatest
         # load time.
-        st["marks"]["fact"] = later(m, st["marks"]["enriched"])
-    st["marks"].update(_collect_marks(dim_marks))
-
+        st["marks"]["fact"] = later(marks.get("fact"), st["marks"]["enriched"])
     state = BuildState(wh, st, run_key)
     if "reporting" in tables:
         st["reporting"] = {"path": _write_reporting(state, lookup)}

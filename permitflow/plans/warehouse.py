@@ -28,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._schemas: dict[str, object] = {}
 
     def new_path(self, table: str) -> str:
         return os.path.join(self.root, "tables", table, uuid.uuid4().hex)
@@ -39,10 +40,15 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(path)
+        self._schemas[path] = df.schema
         return path
 
     def read(self, path: str | list[str]) -> DataFrame:
+        """Read table folders back; a schema this warehouse wrote is reused, not inferred."""
         paths = [path] if isinstance(path, str) else list(path)
+        known = {self._schemas.get(p) for p in paths}
+        if len(known) == 1 and None not in known:
+            return self.spark.read.schema(known.pop()).parquet(*paths)
         return self.spark.read.parquet(*paths)
 
     def commit(self, seq: int, run_key: str, state: dict) -> None:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,13 +112,20 @@ def ingest_csv(spark: SparkSession, paths, load_ts=None, columns=RAW_TEXT_COLUMN
         .option("columnNameOfCorruptRecord", "_record")
         .csv(paths)
         .withColumn("source_file", F.col("_metadata.file_path"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     accepted = df.filter(F.col("_record").isNull()).select(
         *columns, "source_file", audit_stamp(load_ts).alias("load_timestamp")
     )
+    # Spark does not run a query over raw CSV that reads the corrupt-record
+    # column alone (as a count of quarantined rows would), so the parse is
+    # kept once, in memory and on disk, and both outputs read from it.
     quarantined = df.filter(F.col("_record").isNotNull()).select(
-        "source_file", F.lit(None).cast("int").alias("record_no"), F.col("_record").alias("record"),
+        "source_file",
+        F.lit(None).cast("int").alias("record_no"),
+        F.col("_record").alias("record"),
         F.lit(None).cast("int").alias("field_count"),
+        *columns,
     )
     return Ingested(accepted, quarantined)
 
@@ -148,6 +156,9 @@ def rows_per_part(df: DataFrame, cap_bytes: int = CSV_CAP_BYTES) -> int:
 def export_csv_parts(df: DataFrame, path: str, cap_bytes: int = CSV_CAP_BYTES) -> str:
     """Write `df` as gzip CSV parts under `path`, each with the header.
 
+    Text is written exactly: the writer's default trimming of leading and
+    trailing spaces is turned off.
+
     Each task writes its own parts, so the export runs in parallel; gzip
     parts are not splittable on read, so keeping many parts keeps reads
     parallel too.
@@ -158,6 +169,8 @@ def export_csv_parts(df: DataFrame, path: str, cap_bytes: int = CSV_CAP_BYTES) -
         .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", n)
         .csv(path)

@@ -21,6 +21,7 @@ from permitflow.operators.enrich import enrich_filings
 from permitflow.operators.merge import latest_per_key, version_order
 from permitflow.operators.staging import stage_filings
 from permitflow.plans.build import FACT_TABLES, BuildState, full_build, incremental_run
+from permitflow.operators.build_sql import date_sql, enriched_select, over_full_build, over_replay
 from permitflow.plans.warehouse import Warehouse, later
 from permitflow.session import RunSettings
 from permitflow.sources.schemas import ENRICHED_COLUMNS, RAW_COLUMNS, RAW_FILINGS_SCHEMA
@@ -229,3 +230,44 @@ class StageCounts(_Handler):
 
     def table(self) -> DataFrame:
         return self.wh.read(self.last_state()["counts"])
+
+
+# Reference SQL (DuckDB, over job_filings and job_status_codes). Streamed
+# deliveries end in the same tables as the replayed loads.
+STREAM_STAGE_FILINGS_SQL = over_replay(
+    "SELECT job_id, job_number, job_type_code, job_status_code, job_status, borough, house_number, street_name, "
+    "block, lot, latitude, longitude, filing_date, latest_action_date, approval_date, initial_cost, building_type, "
+    "existing_occupancy, proposed_occupancy, dob_run_date, load_timestamp, update_timestamp FROM r_staged"
+)
+STREAM_FACT_UPSERT_SQL = over_replay("SELECT * FROM r_fact")
+STREAM_STAGE_COUNTS_SQL = over_full_build("SELECT stage_group, count(*) AS job_count FROM reporting GROUP BY stage_group")
+STREAM_AT_RISK_FIRST_SEEN_SQL = over_full_build(
+    """, risky AS (
+    SELECT job_id, CAST(strptime(dob_run_date, '%m/%d/%Y') AS DATE) AS run_date, days_in_review
+    FROM ("""
+    + enriched_select("staged", ", s.dob_run_date")
+    + """) e WHERE job_id IS NOT NULL AND is_at_risk),
+firsts AS (SELECT job_id, min(run_date) AS first_run FROM risky GROUP BY job_id)
+SELECT f.job_id, f.first_run, max(r.days_in_review) AS days_in_review
+FROM firsts f JOIN risky r ON r.job_id = f.job_id AND r.run_date = f.first_run
+GROUP BY f.job_id, f.first_run"""
+)
+STREAM_DELIVERY_MONITOR_SQL = ("""WITH runs AS (
+    SELECT dobrundate, row_number() OVER (ORDER BY CAST(strptime(dobrundate, '%m/%d/%Y') AS DATE)) AS run_no
+    FROM (SELECT DISTINCT dobrundate FROM job_filings)),
+rows_ AS (SELECT j.*, r.run_no FROM job_filings j JOIN runs r USING (dobrundate)),
+run_max AS (SELECT run_no, max(load_timestamp) AS m FROM rows_ GROUP BY run_no),
+marks AS (SELECT run_no, max(m) OVER (ORDER BY run_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM run_max),
+contents AS (
+    SELECT min(run_no) AS first_run_no FROM rows_
+    GROUP BY job_s1_no, job_no, job_type, job_status, job_status_descrp, borough, house_no, street_name, block, lot,
+        latitude, longitude, pre_filing_date, latest_action_date, approved, initial_cost, building_type,
+        existing_occupancy, proposed_occupancy, load_timestamp),
+fresh AS (SELECT first_run_no AS run_no, count(*) AS n FROM contents GROUP BY first_run_no)
+SELECT CAST(strptime(min(x.dobrundate), '%m/%d/%Y') AS DATE) AS run_date, count(*) AS rows,
+    count(*) FILTER (WHERE x.job_s1_no IS NULL) AS null_ids,
+    count(*) FILTER (WHERE x.load_timestamp IS NULL OR (m.prev IS NOT NULL AND x.load_timestamp <= m.prev)) AS late_rows,
+    count(*) - coalesce(max(f.n), 0) AS resent_rows,
+    count(*) FILTER (WHERE x.pre_filing_date IS NOT NULL AND (""" + "{date_expr}" + """) IS NULL) AS bad_filing_dates
+FROM rows_ x JOIN marks m USING (run_no) LEFT JOIN fresh f USING (run_no)
+GROUP BY x.run_no""").replace("{date_expr}", date_sql("x.pre_filing_date"))
