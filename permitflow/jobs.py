@@ -37,44 +37,44 @@ from permitflow.sources.tables import read_csv_files, read_filings, read_status_
 # ---------------------------------------------------------------- inputs
 
 
-def _raw(spark: SparkSession, folder: str) -> DataFrame:
+def raw_filings(spark: SparkSession, folder: str) -> DataFrame:
     return read_filings(spark, folder)
 
 
-def _lookup(spark: SparkSession, folder: str) -> DataFrame:
+def status_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return read_status_codes(spark, folder)
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_rows(_raw(spark, folder), run_settings(spark).run_ts)
+def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return stage_rows(raw_filings(spark, folder), run_settings(spark).run_ts)
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich_rows(_staged(spark, folder), _lookup(spark, folder), run_settings(spark).run_ts)
+def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich_rows(staged_rows(spark, folder), status_lookup(spark, folder), run_settings(spark).run_ts)
 
 
-def _reporting(spark: SparkSession, folder: str) -> DataFrame:
+def full_build_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """Full-build reporting rows as one lazy plan (no star joins needed)."""
-    return reporting_from_latest(latest_enriched(_enriched(spark, folder)))
+    return reporting_from_latest(latest_enriched(enriched_rows(spark, folder)))
 
 
-def _marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def full_build_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Full-build dimensions and fact as lazy plans over the raw table."""
     s = run_settings(spark)
-    enriched = _enriched(spark, folder)
+    enriched = enriched_rows(spark, folder)
     return {
         "dim_date": dims_ops.dim_date(spark, s.as_of),
         "dim_location": dims_ops.dim_location(enriched, s.run_ts),
         "dim_job_type": dims_ops.dim_job_type(enriched, s.run_ts),
         "dim_cost_bucket": dims_ops.dim_cost_bucket(spark),
-        "dim_job_status": dims_ops.dim_job_status(_lookup(spark, folder)),
+        "dim_job_status": dims_ops.dim_job_status(status_lookup(spark, folder)),
         "fact_filings": fact_rows_full(enriched),
     }
 
 
 def last_delivery_split(spark: SparkSession, folder: str):
     """Raw rows before the last delivery, and the last delivery's date."""
-    raw = _raw(spark, folder)
+    raw = raw_filings(spark, folder)
     runs = [d for d in delivery_runs(raw) if d is not None]
     last = runs[-1]
     rd = run_date("dobrundate")
@@ -88,26 +88,26 @@ def last_delivery_split(spark: SparkSession, folder: str):
 def full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write every layer in one full run; return the reporting table."""
     wh = Warehouse(spark, fresh_folder(spark, "full_build"))
-    state = build_all(spark, _raw(spark, folder), _lookup(spark, folder), wh, run_settings(spark))
+    state = build_all(spark, raw_filings(spark, folder), status_lookup(spark, folder), wh, run_settings(spark))
     return state.table("reporting")
 
 
-def _replayed(spark: SparkSession, folder: str, name: str, tables=None) -> list[BuildState]:
+def replayed_states(spark: SparkSession, folder: str, name: str, tables=None) -> list[BuildState]:
     wh = Warehouse(spark, fresh_folder(spark, name))
     kw = {} if tables is None else {"tables": tables}
-    return replay(spark, _raw(spark, folder), _lookup(spark, folder), wh, run_settings(spark), **kw)
+    return replay(spark, raw_filings(spark, folder), status_lookup(spark, folder), wh, run_settings(spark), **kw)
 
 
 def incremental_build_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery in run order (full, then incremental); return the last reporting table."""
-    return _replayed(spark, folder, "replay")[-1].table("reporting")
+    return replayed_states(spark, folder, "replay")[-1].table("reporting")
 
 
-def _prior_and_next(spark: SparkSession, folder: str, name: str) -> tuple[BuildState, BuildState]:
+def prior_and_next_run(spark: SparkSession, folder: str, name: str) -> tuple[BuildState, BuildState]:
     """A full build over all deliveries but the last, then one incremental run over all rows."""
     s = run_settings(spark)
     raw, earlier, last = last_delivery_split(spark, folder)
-    lookup = _lookup(spark, folder)
+    lookup = status_lookup(spark, folder)
     wh = Warehouse(spark, fresh_folder(spark, name))
     prior = build_all(spark, earlier, lookup, wh, s, seq=0, run_key="prior")
     nxt = incremental_run(spark, prior, raw, lookup, s, seq=1, run_key=last.strftime("%Y%m%d"))
@@ -116,31 +116,31 @@ def _prior_and_next(spark: SparkSession, folder: str, name: str) -> tuple[BuildS
 
 def stage_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the last delivery's incremental run appended to staging."""
-    _, nxt = _prior_and_next(spark, folder, "stage_increment")
+    _, nxt = prior_and_next_run(spark, folder, "stage_increment")
     return nxt.wh.read(nxt.state["staging"][-1]["path"])
 
 
 def enrich_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the last delivery's incremental run appended to the enriched table."""
-    _, nxt = _prior_and_next(spark, folder, "enrich_increment")
+    _, nxt = prior_and_next_run(spark, folder, "enrich_increment")
     return nxt.wh.read(nxt.state["enriched"][-1]["path"])
 
 
 def dim_location_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The location dimension after the last delivery's merge."""
-    _, nxt = _prior_and_next(spark, folder, "dim_location_increment")
+    _, nxt = prior_and_next_run(spark, folder, "dim_location_increment")
     return nxt.table("dim_location")
 
 
 def dim_job_type_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The job-type dimension after the last delivery's merge."""
-    _, nxt = _prior_and_next(spark, folder, "dim_job_type_increment")
+    _, nxt = prior_and_next_run(spark, folder, "dim_job_type_increment")
     return nxt.table("dim_job_type")
 
 
 def fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after the last delivery's upsert."""
-    _, nxt = _prior_and_next(spark, folder, "fact_increment")
+    _, nxt = prior_and_next_run(spark, folder, "fact_increment")
     return nxt.table("fact")
 
 
@@ -152,7 +152,7 @@ def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_version_per_job(spark: SparkSession, folder: str) -> DataFrame:
     """Latest staged version of each non-NULL filing id."""
-    staged = _staged(spark, folder)
+    staged = staged_rows(spark, folder)
     return latest_per_key(staged, "job_id", version_order(STAGED_COLUMNS, "job_id"), keep_null_keys=False)
 
 
@@ -169,8 +169,8 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_full_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Filings whose fact row differs between the incremental replay and a full build."""
-    replayed = _replayed(spark, folder, "reconcile", tables=("staging", "enriched", "fact"))[-1].table("fact")
-    full = fact_rows_full(_enriched(spark, folder))
+    replayed = replayed_states(spark, folder, "reconcile", tables=("staging", "enriched", "fact"))[-1].table("fact")
+    full = fact_rows_full(enriched_rows(spark, folder))
     compared = (
         "job_status_code",
         "stage_group",
@@ -201,7 +201,7 @@ def replay_full_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_snapshots_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """At-risk jobs per borough in the reporting table each replayed run leaves."""
-    states = _replayed(spark, folder, "snapshots")
+    states = replayed_states(spark, folder, "snapshots")
     parts = [
         st.table("reporting")
         .filter(F.col("is_at_risk"))
@@ -220,16 +220,16 @@ def run_snapshots_at_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Staged rows, one per raw row."""
-    return _staged(spark, folder)
+    return staged_rows(spark, folder)
 
 
 def enrich_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows, one per staged row."""
-    return _enriched(spark, folder)
+    return enriched_rows(spark, folder)
 
 
 def dim_job_status(spark: SparkSession, folder: str) -> DataFrame:
-    return dims_ops.dim_job_status(_lookup(spark, folder))
+    return dims_ops.dim_job_status(status_lookup(spark, folder))
 
 
 def dim_cost_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,20 +241,20 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return dims_ops.dim_location(_enriched(spark, folder), run_settings(spark).run_ts)
+    return dims_ops.dim_location(enriched_rows(spark, folder), run_settings(spark).run_ts)
 
 
 def dim_job_type(spark: SparkSession, folder: str) -> DataFrame:
-    return dims_ops.dim_job_type(_enriched(spark, folder), run_settings(spark).run_ts)
+    return dims_ops.dim_job_type(enriched_rows(spark, folder), run_settings(spark).run_ts)
 
 
 def fact_filings(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_rows_full(_enriched(spark, folder))
+    return fact_rows_full(enriched_rows(spark, folder))
 
 
 def reporting_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fact joined to its dimensions, as the star schema defines it."""
-    m = _marts(spark, folder)
+    m = full_build_marts(spark, folder)
     return star_reporting(m["fact_filings"], m["dim_location"], m["dim_job_type"], m["dim_job_status"])
 
 
@@ -262,27 +262,27 @@ def reporting_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_summary(_reporting(spark, folder))
+    return reports.kpi_summary(full_build_reporting(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stage_counts(_reporting(spark, folder))
+    return reports.stage_counts(full_build_reporting(spark, folder))
 
 
 def borough_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.borough_summary(_reporting(spark, folder))
+    return reports.borough_summary(full_build_reporting(spark, folder))
 
 
 def job_type_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.job_type_summary(_reporting(spark, folder))
+    return reports.job_type_summary(full_build_reporting(spark, folder))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend(_reporting(spark, folder), run_settings(spark).as_of)
+    return reports.monthly_trend(full_build_reporting(spark, folder), run_settings(spark).as_of)
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.map_points(_reporting(spark, folder))
+    return reports.map_points(full_build_reporting(spark, folder))
 
 
 def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,7 +293,7 @@ def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
     name and each row as JSON.
     """
     wh = Warehouse(spark, fresh_folder(spark, "dashboard"))
-    rep = wh.read(wh.write(_reporting(spark, folder), "reporting"))
+    rep = wh.read(wh.write(full_build_reporting(spark, folder), "reporting"))
     sets = reports.dashboard(rep, run_settings(spark).as_of)
     parts = [
         df.select(F.lit(name).alias("result_set"), F.to_json(F.struct(*df.columns)).alias("row"))
@@ -304,88 +304,88 @@ def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def minimum_slice_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Which borough has the most at-risk jobs, straight from the raw filings."""
-    return reports.at_risk_by_borough(latest_enriched(_enriched(spark, folder)))
+    return reports.at_risk_by_borough(latest_enriched(enriched_rows(spark, folder)))
 
 
 def at_risk_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.at_risk_by_borough(_reporting(spark, folder))
+    return reports.at_risk_by_borough(full_build_reporting(spark, folder))
 
 
 def new_building_review_time(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.new_building_review_time(_reporting(spark, folder))
+    return reports.new_building_review_time(full_build_reporting(spark, folder))
 
 
 def large_pending_projects(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.large_pending_projects(_reporting(spark, folder))
+    return reports.large_pending_projects(full_build_reporting(spark, folder))
 
 
 def approved_within_90_days(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approved_within_90_days(_reporting(spark, folder))
+    return reports.approved_within_90_days(full_build_reporting(spark, folder))
 
 
 def borough_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.borough_month_scorecard(_reporting(spark, folder))
+    return reports.borough_month_scorecard(full_build_reporting(spark, folder))
 
 
 def cost_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cost_bucket_summary(_reporting(spark, folder), dims_ops.dim_cost_bucket(spark))
+    return reports.cost_bucket_summary(full_build_reporting(spark, folder), dims_ops.dim_cost_bucket(spark))
 
 
 def weekday_filing_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_filing_profile(_reporting(spark, folder), dims_ops.dim_date(spark, run_settings(spark).as_of))
+    return reports.weekday_filing_profile(full_build_reporting(spark, folder), dims_ops.dim_date(spark, run_settings(spark).as_of))
 
 
 def approval_funnel_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approval_funnel_by_year(_reporting(spark, folder))
+    return reports.approval_funnel_by_year(full_build_reporting(spark, folder))
 
 
 def stage_by_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stage_by_borough(_reporting(spark, folder))
+    return reports.stage_by_borough(full_build_reporting(spark, folder))
 
 
 def review_time_by_type_borough(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.review_time_by_type_borough(_reporting(spark, folder))
+    return reports.review_time_by_type_borough(full_build_reporting(spark, folder))
 
 
 # ---------------------------------------------------------------- semantic metrics
 
 
 def metric_total_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "total_jobs")
+    return metrics.metric_by(full_build_reporting(spark, folder), "total_jobs")
 
 
 def metric_total_job_value(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "total_job_value")
+    return metrics.metric_by(full_build_reporting(spark, folder), "total_job_value")
 
 
 def metric_avg_job_value(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "avg_job_value")
+    return metrics.metric_by(full_build_reporting(spark, folder), "avg_job_value")
 
 
 def metric_avg_days_in_review(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "avg_days_in_review")
+    return metrics.metric_by(full_build_reporting(spark, folder), "avg_days_in_review")
 
 
 def metric_avg_days_to_approval(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "avg_days_to_approval")
+    return metrics.metric_by(full_build_reporting(spark, folder), "avg_days_to_approval")
 
 
 def metric_at_risk_count(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "at_risk_count")
+    return metrics.metric_by(full_build_reporting(spark, folder), "at_risk_count")
 
 
 def metric_at_risk_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "at_risk_rate")
+    return metrics.metric_by(full_build_reporting(spark, folder), "at_risk_rate")
 
 
 def metric_approval_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.metric_by(_reporting(spark, folder), "approval_rate")
+    return metrics.metric_by(full_build_reporting(spark, folder), "approval_rate")
 
 
 def metric_query(spark: SparkSession, folder: str) -> DataFrame:
     """Total jobs, at-risk rate and approval days of active jobs by type and filing year."""
     return metrics.metric_query(
-        _reporting(spark, folder),
+        full_build_reporting(spark, folder),
         metrics=["total_jobs", "at_risk_rate", "avg_days_to_approval"],
         dimensions=["job_type_description", "filing_year"],
         where=F.col("is_active") == F.lit(True),
@@ -404,7 +404,7 @@ ORDER BY at_risk_jobs DESC
 
 def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
     """A supplied SQL statement (here the at-risk question) over the reporting table."""
-    return metrics.adhoc_sql(spark, _reporting(spark, folder), AT_RISK_BY_BOROUGH_SQL)
+    return metrics.adhoc_sql(spark, full_build_reporting(spark, folder), AT_RISK_BY_BOROUGH_SQL)
 
 
 # ---------------------------------------------------------------- data quality
@@ -414,81 +414,81 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every declared check on the full-build star schema, written as a table."""
     wh = Warehouse(spark, fresh_folder(spark, "quality_report"))
     marts = ("dim_location", "dim_job_type", "dim_job_status", "dim_date", "dim_cost_bucket", "fact")
-    state = build_all(spark, _raw(spark, folder), _lookup(spark, folder), wh, run_settings(spark), tables=marts)
+    state = build_all(spark, raw_filings(spark, folder), status_lookup(spark, folder), wh, run_settings(spark), tables=marts)
     return wh.read(wh.write(quality.quality_report(state.marts()), "quality_report"))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.all_unique_checks(_marts(spark, folder))
+    return quality.all_unique_checks(full_build_marts(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.all_not_null_checks(_marts(spark, folder))
+    return quality.all_not_null_checks(full_build_marts(spark, folder))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.all_accepted_values_checks(_marts(spark, folder))
+    return quality.all_accepted_values_checks(full_build_marts(spark, folder))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.all_relationship_checks(_marts(spark, folder))
+    return quality.all_relationship_checks(full_build_marts(spark, folder))
 
 
 def check_approval_within_review(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_approval_within_review(_marts(spark, folder)["fact_filings"])
+    return quality.check_approval_within_review(full_build_marts(spark, folder)["fact_filings"])
 
 
 def raw_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
-    return history.raw_parse_failures(_raw(spark, folder))
+    return history.raw_parse_failures(raw_filings(spark, folder))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return history.duplicate_deliveries(_raw(spark, folder))
+    return history.duplicate_deliveries(raw_filings(spark, folder))
 
 
 def unknown_status_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return history.unknown_status_codes(_raw(spark, folder), _lookup(spark, folder))
+    return history.unknown_status_codes(raw_filings(spark, folder), status_lookup(spark, folder))
 
 
 # ---------------------------------------------------------------- history
 
 
 def job_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.job_version_history(_staged(spark, folder))
+    return history.job_version_history(staged_rows(spark, folder))
 
 
 def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return history.stage_transition_counts(_enriched(spark, folder))
+    return history.stage_transition_counts(enriched_rows(spark, folder))
 
 
 def status_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 status history, written as a table keyed by job id and start."""
     wh = Warehouse(spark, fresh_folder(spark, "status_history"))
-    hist = history.status_history_scd2(_enriched(spark, folder))
-    return wh.read(wh.write(hist.repartition("job_id").sortWithinPartitions("job_id", "valid_from"), "status_history"))
+    hist = history.status_history_scd2(enriched_rows(spark, folder))
+    return wh.read(wh.write(hist.sortWithinPartitions("job_id", "valid_from"), "status_history"))
 
 
 def top_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
-    return history.top_tax_lots(_staged(spark, folder))
+    return history.top_tax_lots(staged_rows(spark, folder))
 
 
 def tax_lot_address_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return history.tax_lot_address_variants(_staged(spark, folder))
+    return history.tax_lot_address_variants(staged_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- estimates
 
 
 def approx_review_days_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_review_days_percentiles(_reporting(spark, folder))
+    return approx.approx_review_days_percentiles(full_build_reporting(spark, folder))
 
 
 def approx_cost_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_cost_percentiles_by_type(_reporting(spark, folder))
+    return approx.approx_cost_percentiles_by_type(full_build_reporting(spark, folder))
 
 
 def approx_distinct_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_tax_lots(_staged(spark, folder))
+    return approx.approx_distinct_tax_lots(staged_rows(spark, folder))
 
 
 # ---------------------------------------------------------------- CSV
@@ -511,5 +511,5 @@ def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the raw filings as capped gzip CSV parts and read them back."""
     path = fresh_folder(spark, "csv_export")
-    csv_files.export_csv_parts(_raw(spark, folder), path)
+    csv_files.export_csv_parts(raw_filings(spark, folder), path)
     return csv_files.read_csv_parts(spark, path)

@@ -67,16 +67,22 @@ def ingest_csv_bodies(files: DataFrame, load_ts=None, columns=RAW_TEXT_COLUMNS)
 
     `files` has columns file_name and body. Columns are named by each file's
     header; an empty field is NULL and all other text is kept exactly.
-    Header-only files yield nothing.
+    Header-only files yield nothing. The header is read from the same row
+    as the file's records before they are exploded, so no join is needed.
     """
-    recs = split_records(files).withColumn("fields", _fields(F.col("record")))
-    headers = recs.filter(F.col("record_no") == 0).select("file_name", F.col("fields").alias("header"))
-    data = recs.filter(F.col("record_no") > 0).join(headers, "file_name", "left")
+    per_file = files.select(
+        "file_name", F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 1).alias("records")
+    ).select("file_name", "records", _fields(F.try_element_at("records", F.lit(1))).alias("header"))
+    data = (
+        per_file.select("file_name", "header", F.posexplode("records").alias("record_no", "record"))
+        .filter(F.col("record_no") > 0)
+        .withColumn("fields", _fields(F.col("record")))
+    )
     n = len(columns)
     ok = F.size("fields") == F.lit(n)
     accepted = data.filter(ok).select(
         *[
-            F.when(F.array_position("header", c) > 0, F.element_at("fields", F.array_position("header", c).cast("int")))
+            F.when(F.array_position("header", c) > 0, F.try_element_at("fields", F.array_position("header", c).cast("int")))
             .alias(c)
             for c in columns
         ],
