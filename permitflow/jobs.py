@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.operators import approx, history, metrics, quality, reports
+from permitflow.operators import approx, history, metrics, models, quality, reports
 from permitflow.operators import dims as dims_ops
 from permitflow.operators.enrich import enrich_filings as enrich_rows
 from permitflow.operators.fact import fact_filings as fact_rows_full
@@ -513,3 +513,22 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "csv_export")
     csv_files.export_csv_parts(raw_filings(spark, folder), path)
     return csv_files.read_csv_parts(spark, path)
+
+
+# ---------------------------------------------------------------- models
+
+
+def approval_days_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit approval days on the full-build reporting rows, save the model, score pending filings."""
+    rep = full_build_reporting(spark, folder)
+    model = models.fit_approval_days(rep)
+    model.save(fresh_folder(spark, "approval_days_model"))
+    return models.score_approval_days(model, rep)
+
+
+def disapproval_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit rejection on decided filings, save the model, score filings still in review."""
+    rep = full_build_reporting(spark, folder)
+    model = models.fit_disapproval(rep)
+    model.save(fresh_folder(spark, "disapproval_model"))
+    return models.score_disapproval(model, rep)

@@ -44,13 +44,17 @@ def job_version_history(staged: DataFrame) -> DataFrame:
 
 
 def _versions(enriched: DataFrame) -> DataFrame:
-    """One row per (non-NULL job id, non-NULL load time) with its greatest code and stage."""
+    """One row per (non-NULL job id, non-NULL load time): the version.
+
+    Copies at one load time stand for one version; if they differ, the
+    version's code and stage are each the greatest text (NULL lowest).
+    """
     return (
         enriched.filter(F.col("job_id").isNotNull() & F.col("load_timestamp").isNotNull())
         .groupBy("job_id", "load_timestamp")
         .agg(
             F.max("stage_group").alias("stage_group"),
-            F.max(F.struct("job_status_code", "stage_group")).alias("_by_code"),
+            F.max("job_status_code").alias("job_status_code"),
         )
     )
 
@@ -79,12 +83,7 @@ def status_history_scd2(enriched: DataFrame) -> DataFrame:
     differs from the one before (NULL equal to NULL); it lasts until the
     next period starts, and the open period is the current one.
     """
-    v = _versions(enriched).select(
-        "job_id",
-        "load_timestamp",
-        F.col("_by_code.job_status_code").alias("job_status_code"),
-        F.col("_by_code.stage_group").alias("stage_group"),
-    )
+    v = _versions(enriched)
     w = Window.partitionBy("job_id").orderBy("load_timestamp")
     starts = v.withColumn("_prev", F.lag("job_status_code").over(w)).withColumn(
         "_pos", F.row_number().over(w)
@@ -206,8 +205,7 @@ def tax_lot_address_variants(staged: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over job_filings and job_status_codes).
 _VERSIONS_SQL = """versions AS (
-    SELECT job_id, load_timestamp, max(stage_group) AS stage_group,
-        arg_max(stage_group, job_status_code) AS code_stage, max(job_status_code) AS job_status_code
+    SELECT job_id, load_timestamp, max(stage_group) AS stage_group, max(job_status_code) AS job_status_code
     FROM enriched WHERE job_id IS NOT NULL AND load_timestamp IS NOT NULL
     GROUP BY job_id, load_timestamp)"""
 
@@ -226,11 +224,11 @@ pairs AS (SELECT job_id, lag(stage_group) OVER w AS from_stage, stage_group AS t
 SELECT from_stage, to_stage, count(*) AS transitions, count(DISTINCT job_id) AS jobs
 FROM pairs WHERE pos > 1 GROUP BY from_stage, to_stage""")
 STATUS_HISTORY_SCD2_SQL = over_full_build(", " + _VERSIONS_SQL + """,
-marked AS (SELECT job_id, load_timestamp, job_status_code, code_stage,
+marked AS (SELECT job_id, load_timestamp, job_status_code, stage_group,
         lag(job_status_code) OVER w AS prev, row_number() OVER w AS pos
     FROM versions WINDOW w AS (PARTITION BY job_id ORDER BY load_timestamp)),
 starts AS (SELECT * FROM marked WHERE pos = 1 OR prev IS DISTINCT FROM job_status_code)
-SELECT job_id, load_timestamp AS valid_from, job_status_code, code_stage AS stage_group,
+SELECT job_id, load_timestamp AS valid_from, job_status_code, stage_group,
     lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) AS valid_to,
     lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) IS NULL AS is_current
 FROM starts""")

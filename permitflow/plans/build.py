@@ -11,6 +11,7 @@ files, which cuts the lineage between steps.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,19 @@ class BuildState:
         }
 
 
+def _write_all(wh: Warehouse, frames: dict[str, DataFrame]) -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs; returns each table's new folder.
+
+    The writes share no state, so submitting them together lets their small
+    stages interleave on the executors instead of waiting on each other.
+    """
+    if len(frames) <= 1:
+        return {name: wh.write(df, name) for name, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(wh.write, df, name) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _collect_marks(parts: dict[str, DataFrame]) -> dict[str, str | None]:
     """Resolve several one-row mark frames with a single job."""
     if not parts:
@@ -142,21 +156,24 @@ def full_build(
         st["marks"]["enriched"] = maxes["enriched"]
     # Every enriched row is in a full build's dimensions and the latest row of
     # each job is in its fact, so all their marks equal the enriched mark.
+    frames: dict[str, DataFrame] = {}
     if "dim_location" in tables:
-        st["dim_location"] = {"path": wh.write(dim_location(enriched, ts), "dim_location")}
+        frames["dim_location"] = dim_location(enriched, ts)
         st["marks"]["dim_location"] = maxes["enriched"]
     if "dim_job_type" in tables:
-        st["dim_job_type"] = {"path": wh.write(dim_job_type(enriched, ts), "dim_job_type")}
+        frames["dim_job_type"] = dim_job_type(enriched, ts)
         st["marks"]["dim_job_type"] = maxes["enriched"]
     if "dim_job_status" in tables:
-        st["dim_job_status"] = {"path": wh.write(dim_job_status(lookup), "dim_job_status")}
+        frames["dim_job_status"] = dim_job_status(lookup)
     if "dim_date" in tables:
-        st["dim_date"] = {"path": wh.write(dim_date(spark, settings.as_of), "dim_date")}
+        frames["dim_date"] = dim_date(spark, settings.as_of)
     if "dim_cost_bucket" in tables:
-        st["dim_cost_bucket"] = {"path": wh.write(dim_cost_bucket(spark), "dim_cost_bucket")}
+        frames["dim_cost_bucket"] = dim_cost_bucket(spark)
     if "fact" in tables or "reporting" in tables:
-        st["fact"] = {"path": wh.write(fact_filings(enriched), "fact")}
+        frames["fact"] = fact_filings(enriched)
         st["marks"]["fact"] = maxes["enriched"]
+    for name, path in _write_all(wh, frames).items():
+        st[name] = {"path": path}
     state = BuildState(wh, st, run_key)
     if "reporting" in tables:
         st["reporting"] = {"path": _write_reporting(state, lookup)}
@@ -221,26 +238,26 @@ def incremental_run(
     # Rows of this run's enriched batch are above every earlier mark, so the
     # history it is read from must include it whatever its greatest time.
     state = _NewBatch(state)
-    dim_marks: dict[str, DataFrame] = {}
+    frames: dict[str, DataFrame] = {}
     if "dim_location" in tables:
         m = marks.get("dim_location")
-        new = dim_location_increment(
+        frames["dim_location"] = dim_location_increment(
             state.history_above("enriched", m), prior.table("dim_location"), ts, mark=m or EMPTY_MARK
         )
-        st["dim_location"] = {"path": wh.write(new, "dim_location")}
-        dim_marks["dim_location"] = max_timestamp_text(wh.read(st["dim_location"]["path"]))
     if "dim_job_type" in tables:
         m = marks.get("dim_job_type")
-        new = dim_job_type_increment(
+        frames["dim_job_type"] = dim_job_type_increment(
             state.history_above("enriched", m), prior.table("dim_job_type"), ts, mark=m or EMPTY_MARK
         )
-        st["dim_job_type"] = {"path": wh.write(new, "dim_job_type")}
-        dim_marks["dim_job_type"] = max_timestamp_text(wh.read(st["dim_job_type"]["path"]))
-
     if "fact" in tables or "reporting" in tables:
         m = marks.get("fact")
-        new_fact = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
-        st["fact"] = {"path": wh.write(new_fact, "fact")}
+        frames["fact"] = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
+    written = _write_all(wh, frames)
+    dim_marks: dict[str, DataFrame] = {}
+    for name, path in written.items():
+        st[name] = {"path": path}
+        if name.startswith("dim_"):
+            dim_marks[name] = max_timestamp_text(wh.read(path))
     got = _collect_marks({**pending, **dim_marks})
     st["staging"][-1]["max_ts"] = got["staging"]
     st["enriched"][-1]["max_ts"] = got["enriched"]
