@@ -49,18 +49,6 @@ ALL_TABLES = (
 FACT_TABLES = ("staging", "enriched", "fact")
 
 
-class _NewBatch:
-    """A state whose last append-only batches are always read, their marks still pending."""
-
-    def __init__(self, inner):
-        self.inner = inner
-
-    def history_above(self, name: str, mark: str | None) -> DataFrame:
-        entries = self.inner.state[name]
-        keep = [e["path"] for e in entries[:-1] if e["max_ts"] is not None and (mark is None or e["max_ts"] > mark)]
-        return self.inner.wh.read(keep + [entries[-1]["path"]])
-
-
 class BuildState:
     """The tables after a committed run, with their marks."""
 
@@ -136,51 +124,65 @@ def full_build(
     """Build every layer from `raw` with no mark and no validity filter.
 
     `tables` names the layers to build; staging is always built, and the
-    enriched table whenever a later layer is wanted.
+    enriched table whenever a later layer is wanted. Staging and enriched
+    rows are written together; the dimensions and the fact are then built
+    from the enriched table as written, together; the reporting table and
+    the marks follow, and the manifest is written last.
     """
     ts = settings.run_ts
     st: dict = {"marks": {}}
-    p = wh.write(stage_filings(raw, ts), "staging")
-    staged = wh.read(p)
-    parts = {"staging": max_timestamp_text(staged)}
     want_enriched = any(t in tables for t in ALL_TABLES if t != "staging")
+    staged = stage_filings(raw, ts)
+    first = {"staging": staged}
     if want_enriched:
-        p_enr = wh.write(enrich_filings(staged, lookup, ts), "enriched")
-        enriched = wh.read(p_enr)
-        parts["enriched"] = max_timestamp_text(enriched)
-    maxes = _collect_marks(parts)
-    st["staging"] = [{"path": p, "max_ts": maxes["staging"]}]
-    st["marks"]["staging"] = maxes["staging"]
-    if want_enriched:
-        st["enriched"] = [{"path": p_enr, "max_ts": maxes["enriched"]}]
-        st["marks"]["enriched"] = maxes["enriched"]
-    # Every enriched row is in a full build's dimensions and the latest row of
-    # each job is in its fact, so all their marks equal the enriched mark.
+        first["enriched"] = enrich_filings(staged, lookup, ts)
+    written = _write_all(wh, first)
+    st["staging"] = [{"path": written["staging"], "max_ts": None}]
     frames: dict[str, DataFrame] = {}
-    if "dim_location" in tables:
-        frames["dim_location"] = dim_location(enriched, ts)
-        st["marks"]["dim_location"] = maxes["enriched"]
-    if "dim_job_type" in tables:
-        frames["dim_job_type"] = dim_job_type(enriched, ts)
-        st["marks"]["dim_job_type"] = maxes["enriched"]
+    if want_enriched:
+        st["enriched"] = [{"path": written["enriched"], "max_ts": None}]
+        enriched = wh.read(written["enriched"])
+        if "dim_location" in tables:
+            frames["dim_location"] = dim_location(enriched, ts)
+        if "dim_job_type" in tables:
+            frames["dim_job_type"] = dim_job_type(enriched, ts)
+        if "fact" in tables or "reporting" in tables:
+            frames["fact"] = fact_filings(enriched)
     if "dim_job_status" in tables:
         frames["dim_job_status"] = dim_job_status(lookup)
     if "dim_date" in tables:
         frames["dim_date"] = dim_date(spark, settings.as_of)
     if "dim_cost_bucket" in tables:
         frames["dim_cost_bucket"] = dim_cost_bucket(spark)
-    if "fact" in tables or "reporting" in tables:
-        frames["fact"] = fact_filings(enriched)
-        st["marks"]["fact"] = maxes["enriched"]
     for name, path in _write_all(wh, frames).items():
         st[name] = {"path": path}
+    # A full build keeps every staged row in the enriched table and in the
+    # dimensions, and the latest row of each job in the fact, so every mark
+    # is the greatest staged load time.
     state = BuildState(wh, st, run_key)
-    if "reporting" in tables:
-        st["reporting"] = {"path": _write_reporting(state, lookup)}
+    got = _finish(state, lookup, tables, {"staging": max_timestamp_text(wh.read(written["staging"]))})
+    m = got["staging"]
+    st["staging"][0]["max_ts"] = m
+    st["marks"]["staging"] = m
+    if want_enriched:
+        st["enriched"][0]["max_ts"] = m
+        for name in ("enriched", "dim_location", "dim_job_type", "fact"):
+            if name in st:
+                st["marks"][name] = m
     wh.commit(seq, run_key, st)
     return state
 
 
+def _finish(state: BuildState, lookup: DataFrame, tables, marks: dict[str, DataFrame]) -> dict:
+    """Write the reporting table and resolve the run's marks, as two concurrent jobs."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rep = pool.submit(_write_reporting, state, lookup) if "reporting" in tables else None
+        got = pool.submit(_collect_marks, marks)
+        if rep is not None:
+            state.state["reporting"] = {"path": rep.result()}
+        return got.result()
+
+
 def _write_reporting(state: BuildState, lookup: DataFrame) -> str:
     status = state.table("dim_job_status") if "dim_job_status" in state.state else dim_job_status(lookup)
     rep = reporting_table(state.table("fact"), state.table("dim_location"), state.table("dim_job_type"), status)
@@ -200,9 +202,14 @@ def incremental_run(
 ) -> BuildState:
     """One incremental load of `source` against the tables `prior` left.
 
-    Each step resolves its table's mark before anything is written. The
-    staging mark is the greatest staged load time; the enriched, dimension
-    and fact marks are each their own table's greatest load time.
+    Every mark used is the one `prior` recorded, resolved before anything is
+    written. The staging batch, the enriched batch, the merged dimensions
+    and the merged fact are written together, each from this run's batch
+    plan (they depend on the prior tables only, never on each other's
+    output); the reporting table and the new marks follow, and the manifest
+    is written last. The staging mark is the greatest staged load time; the
+    enriched, dimension and fact marks are each their own table's greatest
+    load time.
     """
     wh = prior.wh
     ts = settings.run_ts
@@ -211,68 +218,58 @@ def incremental_run(
     st["marks"] = dict(old["marks"])
     marks = old["marks"]
 
-    p_stg = wh.write(stage_increment(source, marks.get("staging") or EMPTY_MARK, ts), "staging")
-    staged_batch = wh.read(p_stg)
-    st["staging"] = old["staging"] + [{"path": p_stg, "max_ts": None}]
-    if not any(t in tables for t in ALL_TABLES if t != "staging"):
-        got = _collect_marks({"staging": max_timestamp_text(staged_batch)})
-        st["staging"][-1]["max_ts"] = got["staging"]
-        st["marks"]["staging"] = later(marks.get("staging"), got["staging"])
-        wh.commit(seq, run_key, st)
-        return BuildState(wh, st, run_key)
-    # Staging rows above the enriched mark: the new batch (above the staging
-    # mark, which is never below the enriched one) and any earlier batch that
-    # holds rows above it.
-    em = marks.get("enriched")
-    earlier = [e["path"] for e in old["staging"] if e["max_ts"] is not None and (em is None or e["max_ts"] > em)]
-    staging_above = wh.read(earlier + [p_stg])
-    p_enr = wh.write(
-        enrich_increment(staging_above, lookup, marks.get("enriched") or EMPTY_MARK, ts, keep_pending), "enriched"
-    )
-    enriched_batch = wh.read(p_enr)
-    st["enriched"] = old["enriched"] + [{"path": p_enr, "max_ts": None}]
-    state = BuildState(wh, st)
-    # The new batches' greatest load times matter only to later runs, so they
-    # are resolved together with the dimension marks in one job at the end.
-    pending = {"staging": max_timestamp_text(staged_batch), "enriched": max_timestamp_text(enriched_batch)}
-    # Rows of this run's enriched batch are above every earlier mark, so the
-    # history it is read from must include it whatever its greatest time.
-    state = _NewBatch(state)
-    frames: dict[str, DataFrame] = {}
-    if "dim_location" in tables:
-        m = marks.get("dim_location")
-        frames["dim_location"] = dim_location_increment(
-            state.history_above("enriched", m), prior.table("dim_location"), ts, mark=m or EMPTY_MARK
-        )
-    if "dim_job_type" in tables:
-        m = marks.get("dim_job_type")
-        frames["dim_job_type"] = dim_job_type_increment(
-            state.history_above("enriched", m), prior.table("dim_job_type"), ts, mark=m or EMPTY_MARK
-        )
-    if "fact" in tables or "reporting" in tables:
-        m = marks.get("fact")
-        frames["fact"] = fact_increment(state.history_above("enriched", m), prior.table("fact"), mark=m or EMPTY_MARK)
+    def above(name: str, mark, batch: DataFrame) -> DataFrame:
+        # Rows of an append-only table above `mark`: this run's batch and
+        # any earlier batch whose greatest load time passes the mark.
+        keep = [e["path"] for e in old[name] if e["max_ts"] is not None and (mark is None or e["max_ts"] > mark)]
+        return batch if not keep else wh.read(keep).unionByName(batch)
+
+    staged_batch = stage_increment(source, marks.get("staging") or EMPTY_MARK, ts)
+    frames: dict[str, DataFrame] = {"staging": staged_batch}
+    want_enriched = any(t in tables for t in ALL_TABLES if t != "staging")
+    if want_enriched:
+        em = marks.get("enriched")
+        enriched_batch = enrich_increment(above("staging", em, staged_batch), lookup, em or EMPTY_MARK, ts, keep_pending)
+        frames["enriched"] = enriched_batch
+        if "dim_location" in tables:
+            m = marks.get("dim_location")
+            frames["dim_location"] = dim_location_increment(
+                above("enriched", m, enriched_batch), prior.table("dim_location"), ts, mark=m or EMPTY_MARK
+            )
+        if "dim_job_type" in tables:
+            m = marks.get("dim_job_type")
+            frames["dim_job_type"] = dim_job_type_increment(
+                above("enriched", m, enriched_batch), prior.table("dim_job_type"), ts, mark=m or EMPTY_MARK
+            )
+        if "fact" in tables or "reporting" in tables:
+            m = marks.get("fact")
+            frames["fact"] = fact_increment(above("enriched", m, enriched_batch), prior.table("fact"), mark=m or EMPTY_MARK)
     written = _write_all(wh, frames)
-    dim_marks: dict[str, DataFrame] = {}
-    for name, path in written.items():
-        st[name] = {"path": path}
-        if name.startswith("dim_"):
-            dim_marks[name] = max_timestamp_text(wh.read(path))
-    got = _collect_marks({**pending, **dim_marks})
+    st["staging"] = old["staging"] + [{"path": written["staging"], "max_ts": None}]
+    pending = {"staging": max_timestamp_text(wh.read(written["staging"]))}
+    if want_enriched:
+        st["enriched"] = old["enriched"] + [{"path": written["enriched"], "max_ts": None}]
+        pending["enriched"] = max_timestamp_text(wh.read(written["enriched"]))
+    for name in ("dim_location", "dim_job_type", "fact"):
+        if name in written:
+            st[name] = {"path": written[name]}
+            if name != "fact":
+                pending[name] = max_timestamp_text(wh.read(written[name]))
+    state = BuildState(wh, st, run_key)
+    got = _finish(state, lookup, tables, pending)
     st["staging"][-1]["max_ts"] = got["staging"]
-    st["enriched"][-1]["max_ts"] = got["enriched"]
     st["marks"]["staging"] = later(marks.get("staging"), got["staging"])
-    st["marks"]["enriched"] = later(marks.get("enriched"), got["enriched"])
-    for k in dim_marks:
-        st["marks"][k] = got[k]
-    if "fact" in tables or "reporting" in tables:
-        # The fact batch is every enriched row above the fact's mark, latest
-        # per job, so the fact's new mark is the enriched table's greatest
-        # load time.
-        st["marks"]["fact"] = later(marks.get("fact"), st["marks"]["enriched"])
-    state = BuildState(wh, st, run_key)
-    if "reporting" in tables:
-        st["reporting"] = {"path": _write_reporting(state, lookup)}
+    if want_enriched:
+        st["enriched"][-1]["max_ts"] = got["enriched"]
+        st["marks"]["enriched"] = later(marks.get("enriched"), got["enriched"])
+        for name in ("dim_location", "dim_job_type"):
+            if name in got:
+                st["marks"][name] = got[name]
+        if "fact" in written:
+            # The fact batch is every enriched row above the fact's mark,
+            # latest per job, so the fact's new mark is the enriched table's
+            # greatest load time.
+            st["marks"]["fact"] = later(marks.get("fact"), st["marks"]["enriched"])
     wh.commit(seq, run_key, st)
     return state
 
