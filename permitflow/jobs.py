@@ -323,6 +323,10 @@ def approved_within_90_days(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approved_within_90_days(full_build_reporting(spark, folder))
 
 
+def borough_stage_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.borough_stage_aging(full_build_reporting(spark, folder))
+
+
 def borough_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.borough_month_scorecard(full_build_reporting(spark, folder))
 

@@ -285,6 +285,30 @@ def review_time_by_type_borough(reporting: DataFrame) -> DataFrame:
     )
 
 
+# Review-time bands for aging reports: label and inclusive upper bound in days.
+REVIEW_BANDS = (("0-90", 90), ("91-180", 180), ("181-365", 365))
+OPEN_BAND = "over 365"
+
+
+def review_band(days) -> F.Column:
+    """Band of a review-day count; NULL and negative counts get their own labels."""
+    d = F.col(days) if isinstance(days, str) else days
+    expr = F.when(d.isNull(), F.lit("unknown")).when(d < 0, F.lit("negative"))
+    for label, upper in REVIEW_BANDS:
+        expr = expr.when(d <= upper, F.lit(label))
+    return expr.otherwise(F.lit(OPEN_BAND))
+
+
+def borough_stage_aging(reporting: DataFrame) -> DataFrame:
+    """Active filings per borough, stage and review-time band, with the at-risk ones among them."""
+    return (
+        reporting.filter(F.col("is_active") == F.lit(True))
+        .groupBy("borough", "stage_group", review_band("days_in_review").alias("review_band"))
+        .agg(F.count(F.lit(1)).alias("jobs"), count_true_or_zero("is_at_risk").alias("at_risk_jobs"))
+        .orderBy(F.col("borough").asc_nulls_last(), F.col("stage_group").asc_nulls_last(), "review_band")
+    )
+
+
 # Reference SQL (DuckDB, over job_filings and job_status_codes).
 KPI_SUMMARY_SQL = over_full_build("""SELECT count(*) AS total_jobs,
     CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_jobs,
@@ -351,3 +375,9 @@ REVIEW_TIME_BY_TYPE_BOROUGH_SQL = over_full_build("""SELECT job_type_description
 FROM reporting GROUP BY job_type_description, borough""")
 MAP_POINTS_CANDIDATES_SQL = over_full_build("""SELECT job_id, borough, stage_group, is_at_risk, initial_cost, latitude, longitude
 FROM reporting WHERE latitude IS NOT NULL AND longitude IS NOT NULL""")
+BOROUGH_STAGE_AGING_SQL = over_full_build("""SELECT borough, stage_group,
+    CASE WHEN days_in_review IS NULL THEN 'unknown' WHEN days_in_review < 0 THEN 'negative'
+         WHEN days_in_review <= 90 THEN '0-90' WHEN days_in_review <= 180 THEN '91-180'
+         WHEN days_in_review <= 365 THEN '181-365' ELSE 'over 365' END AS review_band,
+    count(*) AS jobs, count(*) FILTER (WHERE is_at_risk) AS at_risk_jobs
+FROM reporting WHERE is_active = TRUE GROUP BY 1, 2, 3""")

@@ -1,4 +1,4 @@
-"""Data checks fire on planted violations; metric names and synonyms resolve."""
+"""Data checks fire on planted violations; metric names and synonyms resolve (all rows made up)."""
 
 from __future__ import annotations
 

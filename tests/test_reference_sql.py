@@ -42,6 +42,7 @@ CASES = {
     "approval_funnel_by_year": (jobs.approval_funnel_by_year, reports.APPROVAL_FUNNEL_BY_YEAR_SQL),
     "stage_by_borough": (jobs.stage_by_borough, reports.STAGE_BY_BOROUGH_SQL),
     "review_time_by_type_borough": (jobs.review_time_by_type_borough, reports.REVIEW_TIME_BY_TYPE_BOROUGH_SQL),
+    "borough_stage_aging": (jobs.borough_stage_aging, reports.BOROUGH_STAGE_AGING_SQL),
     "metric_total_jobs": (jobs.metric_total_jobs, metrics.METRIC_TOTAL_JOBS_SQL),
     "metric_total_job_value": (jobs.metric_total_job_value, metrics.METRIC_TOTAL_JOB_VALUE_SQL),
     "metric_avg_job_value": (jobs.metric_avg_job_value, metrics.METRIC_AVG_JOB_VALUE_SQL),
