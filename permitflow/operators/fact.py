@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from permitflow.functions.keys import job_type_key, location_key
 from permitflow.operators.build_sql import fact_select, latest_select, over_full_build, over_last_run
