@@ -89,17 +89,20 @@ class BuildState:
         }
 
 
-def _write_all(wh: Warehouse, frames: dict[str, DataFrame]) -> dict[str, str]:
-    """Write independent tables as concurrent Spark jobs; returns each table's new folder.
-
-    The writes share no state, so submitting them together lets their small
-    stages interleave on the executors instead of waiting on each other.
+def _write_all(
+    wh: Warehouse, frames: dict[str, DataFrame], marks: dict[str, DataFrame] | None = None
+) -> tuple[dict[str, str], dict]:
+    """Write independent tables, and resolve marks, as concurrent Spark jobs.
+
+    Returns each table's new folder and the resolved marks. The jobs share
+    no state, so submitting them together lets their small stages interleave
+    on the executors instead of waiting on each other.
     """
-    if len(frames) <= 1:
-        return {name: wh.write(df, name) for name, df in frames.items()}
-    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(frames) + 1)) as pool:
         futures = {name: pool.submit(wh.write, df, name) for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
+        got = pool.submit(_collect_marks, marks) if marks else None
+        written = {name: f.result() for name, f in futures.items()}
+        return written, (got.result() if got is not None else {})
 
 
 def _collect_marks(parts: dict[str, DataFrame]) -> dict[str, str | None]:
@@ -125,9 +128,10 @@ def full_build(
 
     `tables` names the layers to build; staging is always built, and the
     enriched table whenever a later layer is wanted. Staging and enriched
-    rows are written together; the dimensions and the fact are then built
-    from the enriched table as written, together; the reporting table and
-    the marks follow, and the manifest is written last.
+    rows are written together, with the staging mark resolved alongside; the
+    dimensions and the fact are then built from the enriched table as
+    written, together; the reporting table follows, and the manifest is
+    written last.
     """
     ts = settings.run_ts
     st: dict = {"marks": {}}
@@ -136,7 +140,7 @@ def full_build(
     first = {"staging": staged}
     if want_enriched:
         first["enriched"] = enrich_filings(staged, lookup, ts)
-    written = _write_all(wh, first)
+    written, got = _write_all(wh, first, {"staging": max_timestamp_text(staged)})
     st["staging"] = [{"path": written["staging"], "max_ts": None}]
     frames: dict[str, DataFrame] = {}
     if want_enriched:
@@ -154,13 +158,14 @@ def full_build(
         frames["dim_date"] = dim_date(spark, settings.as_of)
     if "dim_cost_bucket" in tables:
         frames["dim_cost_bucket"] = dim_cost_bucket(spark)
-    for name, path in _write_all(wh, frames).items():
+    for name, path in _write_all(wh, frames)[0].items():
         st[name] = {"path": path}
     # A full build keeps every staged row in the enriched table and in the
     # dimensions, and the latest row of each job in the fact, so every mark
     # is the greatest staged load time.
     state = BuildState(wh, st, run_key)
-    got = _finish(state, lookup, tables, {"staging": max_timestamp_text(wh.read(written["staging"]))})
+    if "reporting" in tables:
+        st["reporting"] = {"path": _write_reporting(state, lookup)}
     m = got["staging"]
     st["staging"][0]["max_ts"] = m
     st["marks"]["staging"] = m
@@ -173,16 +178,6 @@ def full_build(
     return state
 
 
-def _finish(state: BuildState, lookup: DataFrame, tables, marks: dict[str, DataFrame]) -> dict:
-    """Write the reporting table and resolve the run's marks, as two concurrent jobs."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        rep = pool.submit(_write_reporting, state, lookup) if "reporting" in tables else None
-        got = pool.submit(_collect_marks, marks)
-        if rep is not None:
-            state.state["reporting"] = {"path": rep.result()}
-        return got.result()
-
-
 def _write_reporting(state: BuildState, lookup: DataFrame) -> str:
     status = state.table("dim_job_status") if "dim_job_status" in state.state else dim_job_status(lookup)
     rep = reporting_table(state.table("fact"), state.table("dim_location"), state.table("dim_job_type"), status)
@@ -206,8 +201,8 @@ def incremental_run(
     written. The staging batch, the enriched batch, the merged dimensions
     and the merged fact are written together, each from this run's batch
     plan (they depend on the prior tables only, never on each other's
-    output); the reporting table and the new marks follow, and the manifest
-    is written last. The staging mark is the greatest staged load time; the
+    output), while the new marks are resolved from the same plans; the
+    reporting table follows, and the manifest is written last. The staging mark is the greatest staged load time; the
     enriched, dimension and fact marks are each their own table's greatest
     load time.
     """
@@ -244,19 +239,24 @@ def incremental_run(
         if "fact" in tables or "reporting" in tables:
             m = marks.get("fact")
             frames["fact"] = fact_increment(above("enriched", m, enriched_batch), prior.table("fact"), mark=m or EMPTY_MARK)
-    written = _write_all(wh, frames)
+    # The new marks come from the same batch plans, resolved alongside the
+    # writes; the dimensions' marks are their merged tables' greatest times.
+    pending = {"staging": max_timestamp_text(staged_batch)}
+    if want_enriched:
+        pending["enriched"] = max_timestamp_text(enriched_batch)
+    for name in ("dim_location", "dim_job_type"):
+        if name in frames:
+            pending[name] = max_timestamp_text(frames[name])
+    written, got = _write_all(wh, frames, pending)
     st["staging"] = old["staging"] + [{"path": written["staging"], "max_ts": None}]
-    pending = {"staging": max_timestamp_text(wh.read(written["staging"]))}
     if want_enriched:
         st["enriched"] = old["enriched"] + [{"path": written["enriched"], "max_ts": None}]
-        pending["enriched"] = max_timestamp_text(wh.read(written["enriched"]))
     for name in ("dim_location", "dim_job_type", "fact"):
         if name in written:
             st[name] = {"path": written[name]}
-            if name != "fact":
-                pending[name] = max_timestamp_text(wh.read(written[name]))
     state = BuildState(wh, st, run_key)
-    got = _finish(state, lookup, tables, pending)
+    if "reporting" in tables:
+        st["reporting"] = {"path": _write_reporting(state, lookup)}
     st["staging"][-1]["max_ts"] = got["staging"]
     st["marks"]["staging"] = later(marks.get("staging"), got["staging"])
     if want_enriched:
