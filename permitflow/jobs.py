@@ -38,18 +38,22 @@ from permitflow.sources.tables import read_csv_files, read_filings, read_status_
 
 
 def raw_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw filings of the folder, with the declared schema."""
     return read_filings(spark, folder)
 
 
 def status_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's status lookup."""
     return read_status_codes(spark, folder)
 
 
 def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows over all raw filings (full build)."""
     return stage_rows(raw_filings(spark, folder), run_settings(spark).run_ts)
 
 
 def enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows over all staged rows (full build)."""
     return enrich_rows(staged_rows(spark, folder), status_lookup(spark, folder), run_settings(spark).run_ts)
 
 
@@ -93,6 +97,7 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replayed_states(spark: SparkSession, folder: str, name: str, tables=None) -> list[BuildState]:
+    """Replay every delivery into a new warehouse folder; the state after each run."""
     wh = Warehouse(spark, fresh_folder(spark, name))
     kw = {} if tables is None else {"tables": tables}
     return replay(spark, raw_filings(spark, folder), status_lookup(spark, folder), wh, run_settings(spark), **kw)
@@ -229,26 +234,32 @@ def enrich_filings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_job_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The status lookup as the status dimension."""
     return dims_ops.dim_job_status(status_lookup(spark, folder))
 
 
 def dim_cost_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The four cost tiers with order and bounds."""
     return dims_ops.dim_cost_bucket(spark)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar from 2000-01-01 to one year past the as-of date."""
     return dims_ops.dim_date(spark, run_settings(spark).as_of)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension of a full build: one row per address-and-coordinates tuple."""
     return dims_ops.dim_location(enriched_rows(spark, folder), run_settings(spark).run_ts)
 
 
 def dim_job_type(spark: SparkSession, folder: str) -> DataFrame:
+    """The job-type dimension of a full build: one row per type, building and occupancy tuple."""
     return dims_ops.dim_job_type(enriched_rows(spark, folder), run_settings(spark).run_ts)
 
 
 def fact_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of a full build: the latest version of each filing, plus NULL-id rows."""
     return fact_rows_full(enriched_rows(spark, folder))
 
 
@@ -262,26 +273,32 @@ def reporting_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline numbers in one row."""
     return reports.kpi_summary(full_build_reporting(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings per lifecycle stage, largest first."""
     return reports.stage_counts(full_build_reporting(spark, folder))
 
 
 def borough_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs, at-risk jobs, review time and value per borough, largest first."""
     return reports.borough_summary(full_build_reporting(spark, folder))
 
 
 def job_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs, review time and at-risk rate per work type, largest first."""
     return reports.job_type_summary(full_build_reporting(spark, folder))
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings and review time per filing month over the last two years."""
     return reports.monthly_trend(full_build_reporting(spark, folder), run_settings(spark).as_of)
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 5000 geolocated jobs for the map."""
     return reports.map_points(full_build_reporting(spark, folder))
 
 
@@ -308,46 +325,57 @@ def minimum_slice_at_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def at_risk_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Which borough has the most at-risk jobs."""
     return reports.at_risk_by_borough(full_build_reporting(spark, folder))
 
 
 def new_building_review_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Average review time of new buildings in Brooklyn and Manhattan."""
     return reports.new_building_review_time(full_build_reporting(spark, folder))
 
 
 def large_pending_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Active projects over two million dollars pending more than six months."""
     return reports.large_pending_projects(full_build_reporting(spark, folder))
 
 
 def approved_within_90_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of approved large jobs approved within 90 days."""
     return reports.approved_within_90_days(full_build_reporting(spark, folder))
 
 
 def borough_stage_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Active filings per borough, stage and review-time band."""
     return reports.borough_stage_aging(full_build_reporting(spark, folder))
 
 
 def borough_month_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings, rates, review time and value per borough and filing month."""
     return reports.borough_month_scorecard(full_build_reporting(spark, folder))
 
 
 def cost_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs, value, review time and risk per cost tier, all tiers shown."""
     return reports.cost_bucket_summary(full_build_reporting(spark, folder), dims_ops.dim_cost_bucket(spark))
 
 
 def weekday_filing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings and review time by day of week of the filing date."""
     return reports.weekday_filing_profile(full_build_reporting(spark, folder), dims_ops.dim_date(spark, run_settings(spark).as_of))
 
 
 def approval_funnel_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings per filing year and how many reached each later stage."""
     return reports.approval_funnel_by_year(full_build_reporting(spark, folder))
 
 
 def stage_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Each borough's jobs by stage with the stage's share."""
     return reports.stage_by_borough(full_build_reporting(spark, folder))
 
 
 def review_time_by_type_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Review and approval times and risk by work type and borough."""
     return reports.review_time_by_type_borough(full_build_reporting(spark, folder))
 
 
@@ -355,34 +383,42 @@ def review_time_by_type_borough(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_total_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric total_jobs by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "total_jobs")
 
 
 def metric_total_job_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric total_job_value by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "total_job_value")
 
 
 def metric_avg_job_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric avg_job_value by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "avg_job_value")
 
 
 def metric_avg_days_in_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric avg_days_in_review by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "avg_days_in_review")
 
 
 def metric_avg_days_to_approval(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric avg_days_to_approval by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "avg_days_to_approval")
 
 
 def metric_at_risk_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric at_risk_count by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "at_risk_count")
 
 
 def metric_at_risk_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric at_risk_rate by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "at_risk_rate")
 
 
 def metric_approval_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Semantic metric approval_rate by borough."""
     return metrics.metric_by(full_build_reporting(spark, folder), "approval_rate")
 
 
@@ -423,34 +459,42 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that repeat in the columns declared unique."""
     return quality.all_unique_checks(full_build_marts(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the columns declared not null."""
     return quality.all_not_null_checks(full_build_marts(spark, folder))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the allowed work-type labels and stages."""
     return quality.all_accepted_values_checks(full_build_marts(spark, folder))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact foreign keys with no parent row."""
     return quality.all_relationship_checks(full_build_marts(spark, folder))
 
 
 def check_approval_within_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows approved after their latest action."""
     return quality.check_approval_within_review(full_build_marts(spark, folder)["fact_filings"])
 
 
 def raw_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per parsed raw column: values delivered and values that do not parse."""
     return history.raw_parse_failures(raw_filings(spark, folder))
 
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw records delivered more than once with identical content."""
     return history.duplicate_deliveries(raw_filings(spark, folder))
 
 
 def unknown_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw status codes the lookup does not know, with counts."""
     return history.unknown_status_codes(raw_filings(spark, folder), status_lookup(spark, folder))
 
 
@@ -458,10 +502,12 @@ def unknown_status_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def job_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each filing's delivery history: versions, runs, first and last load and status."""
     return history.job_version_history(staged_rows(spark, folder))
 
 
 def stage_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between stages from one delivered version of a filing to the next."""
     return history.stage_transition_counts(enriched_rows(spark, folder))
 
 
@@ -472,11 +518,18 @@ def status_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(wh.write(hist.sortWithinPartitions("job_id", "valid_from"), "status_history"))
 
 
+def job_number_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The filings under each job number, rolled up."""
+    return history.job_number_rollup(latest_version_per_job(spark, folder), status_lookup(spark, folder))
+
+
 def top_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax lots with the most filings, ties at the cut of twenty kept."""
     return history.top_tax_lots(staged_rows(spark, folder))
 
 
 def tax_lot_address_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax lots delivered under more than one address or coordinate spelling."""
     return history.tax_lot_address_variants(staged_rows(spark, folder))
 
 
@@ -484,14 +537,17 @@ def tax_lot_address_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_review_days_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile review days per borough."""
     return approx.approx_review_days_percentiles(full_build_reporting(spark, folder))
 
 
 def approx_cost_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated cost quartiles and 99th percentile per work type."""
     return approx.approx_cost_percentiles_by_type(full_build_reporting(spark, folder))
 
 
 def approx_distinct_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct tax lots and filings per borough."""
     return approx.approx_distinct_tax_lots(staged_rows(spark, folder))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitflow.functions.parsing import is_decimal_text, parse_cost, parse_us_date
-from permitflow.operators.build_sql import cost_sql, date_sql, over_full_build
+from permitflow.operators.build_sql import STAGED_ORDER, cost_sql, date_sql, over_full_build
 from permitflow.sources.schemas import RAW_COLUMNS
 
 TOP_LOTS = 20
@@ -203,6 +203,25 @@ def tax_lot_address_variants(staged: DataFrame) -> DataFrame:
     )
 
 
+def job_number_rollup(latest_staged: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per job number: its filings' count, combined cost, first filing and last action.
+
+    One job number covers one or two filings; each filing counts with its
+    latest staged version. Approved and still-active filings are counted
+    from the status lookup (an unknown code counts as neither).
+    """
+    flags = lookup.select(F.col("status_code").alias("_code"), "is_approved", "is_active")
+    j = latest_staged.join(flags, latest_staged["job_status_code"] == flags["_code"], "left")
+    return j.groupBy("job_number").agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.sum("initial_cost").alias("total_cost"),
+        F.min("filing_date").alias("first_filing_date"),
+        F.max("latest_action_date").alias("last_action_date"),
+        F.count_if(F.coalesce(F.col("is_approved"), F.lit(False))).alias("approved_filings"),
+        F.count_if(F.coalesce(F.col("is_active"), F.lit(False))).alias("active_filings"),
+    )
+
+
 # Reference SQL (DuckDB, over job_filings and job_status_codes).
 _VERSIONS_SQL = """versions AS (
     SELECT job_id, load_timestamp, max(stage_group) AS stage_group, max(job_status_code) AS job_status_code
@@ -267,3 +286,12 @@ ranked AS (SELECT *, rank() OVER (ORDER BY jobs DESC) AS rnk FROM lots),
 cut AS (SELECT jobs FROM lots ORDER BY jobs DESC LIMIT 1 OFFSET 19)
 SELECT borough, block, lot, jobs, filings, CAST(rnk AS INTEGER) AS rank FROM ranked
 WHERE jobs >= coalesce((SELECT jobs FROM cut), (SELECT min(jobs) FROM lots))""")
+JOB_NUMBER_ROLLUP_SQL = over_full_build(f""", latest_staged AS (
+    SELECT * FROM staged WHERE job_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY {STAGED_ORDER}) = 1)
+SELECT l.job_number, count(*) AS filings, sum(l.initial_cost) AS total_cost,
+    min(l.filing_date) AS first_filing_date, max(l.latest_action_date) AS last_action_date,
+    count(*) FILTER (WHERE c.is_approved) AS approved_filings,
+    count(*) FILTER (WHERE c.is_active) AS active_filings
+FROM latest_staged l LEFT JOIN job_status_codes c ON l.job_status_code = c.status_code
+GROUP BY l.job_number""")

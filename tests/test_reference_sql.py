@@ -67,6 +67,7 @@ CASES = {
     "status_history_scd2": (jobs.status_history_scd2, history.STATUS_HISTORY_SCD2_SQL),
     "top_tax_lots": (jobs.top_tax_lots, history.TOP_TAX_LOTS_SQL),
     "tax_lot_address_variants": (jobs.tax_lot_address_variants, history.TAX_LOT_ADDRESS_VARIANTS_SQL),
+    "job_number_rollup": (jobs.job_number_rollup, history.JOB_NUMBER_ROLLUP_SQL),
     "latest_version_per_job": (jobs.latest_version_per_job, merge.LATEST_VERSION_PER_JOB_SQL),
     "high_water_filter": (jobs.high_water_filter, merge.HIGH_WATER_FILTER_SQL),
     "merge_upsert": (jobs.merge_upsert, merge.MERGE_UPSERT_SQL),
