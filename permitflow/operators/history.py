@@ -169,7 +169,7 @@ def tax_lot_counts(staged: DataFrame) -> DataFrame:
 def top_tax_lots(staged: DataFrame, n: int = TOP_LOTS) -> DataFrame:
     """Lots whose distinct filings reach the n-th largest value, ties at the cut kept.
 
-    The cut is found with a distributed top-n, one scalar reaches the driver,
+    The cut is found with a distributed top-n, one scalar reaches Spark's driver,
     and ranks come from the histogram of the kept values, which has at most
     n rows; no step sorts all lots in one task.
     """

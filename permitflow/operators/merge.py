@@ -50,7 +50,7 @@ def version_order(columns: Sequence[str], key: str) -> list[str]:
 def high_water_mark(target: DataFrame | None, column: str = "load_timestamp", default: str | None = EMPTY_MARK):
     """Greatest value of `column` in `target`, resolved to a Python value.
 
-    Only one scalar reaches the driver. An empty or missing target gives
+    Only one scalar reaches Spark's driver. An empty or missing target gives
     `default`.
     """
     if target is None:

@@ -150,7 +150,7 @@ def rows_per_part(df: DataFrame, cap_bytes: int = CSV_CAP_BYTES) -> int:
     """Rows per part so that header plus rows stays within the cap.
 
     A row's estimate is its fields joined by commas plus a line end, in
-    UTF-8 bytes; only the widest row's estimate reaches the driver.
+    UTF-8 bytes; only the widest row's estimate reaches Spark's driver.
     """
     text = _as_text(df)
     header = sum(len(c.encode("utf-8")) + 1 for c in text.columns)
