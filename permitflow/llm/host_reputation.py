@@ -75,16 +75,15 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = stored(known.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad_pages")), "host-outcomes")
     levels = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)})
 
-    def summed(key: str | None) -> DataFrame:
-        sums = [F.sum("pages").alias("level_pages"), F.sum("bad_pages").alias("level_bad")]
-        return levels.groupBy(*([key] if key else [])).agg(*sums)
+    sums = [F.sum("pages").alias("level_pages"), F.sum("bad_pages").alias("level_bad")]
 
     def shrunk(bad: Column, pages: Column, above: Column) -> Column:
         return (bad + PRIOR_PAGES * above) / (pages + PRIOR_PAGES)
 
-    overall = summed(None).select(((F.col("level_bad") + 1) / (F.col("level_pages") + 2)).alias("overall"))
-    suffixes = summed("suffix").join(F.broadcast(overall)).select("suffix", shrunk(F.col("level_bad"), F.col("level_pages"), F.col("overall")).alias("suffix_rate"))
-    domains = levels.groupBy("domain", "suffix").agg(F.sum("pages").alias("level_pages"), F.sum("bad_pages").alias("level_bad"))
+    total = levels.agg(*sums).first()
+    overall = F.lit(((total.level_bad or 0) + 1) / ((total.level_pages or 0) + 2))
+    suffixes = levels.groupBy("suffix").agg(*sums).select("suffix", shrunk(F.col("level_bad"), F.col("level_pages"), overall).alias("suffix_rate"))
+    domains = levels.groupBy("domain", "suffix").agg(*sums)
     domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("level_bad"), F.col("level_pages"), F.col("suffix_rate")).alias("domain_rate"))
     rate = shrunk(F.col("bad_pages"), F.col("pages"), F.col("domain_rate"))
     deviation = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("pages") + PRIOR_PAGES + 1))
