@@ -14,7 +14,11 @@ from permitflow.llm.compression_quality import compression_quality
 from permitflow.llm.decontamination import benchmark_hits, hit_words, is_contaminated
 from permitflow.llm.host_reputation import UrlRule, filter_urls, host_reputation, page_outcomes
 from permitflow.llm.page_text import page_text
+from permitflow.llm.personal_data import KINDS, described_spans, fit_span_judge, personal_data
+from permitflow.llm.sampled_pieces import sampled_pieces
+from permitflow.llm.shingle_join import Likeness, shingle_components
 from permitflow.llm.token_counts import default_model, token_counts
+from permitflow.llm.toxicity import fit_toxicity, toxicity
 
 URL_RULES = [
     UrlRule("net", "/", "block"),
@@ -69,3 +73,29 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages")
     outcomes = page_outcomes(pages, table(spark, folder, "documents"), table(spark, folder, "labels"))
     return filter_urls(pages, host_reputation(outcomes), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles, directly or over others."""
+    found = shingle_components(table(spark, folder, "documents"), Likeness(words=3, part=90))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity grade of every document, from the labelled ones, and which count as toxic."""
+    docs = table(spark, folder, "documents")
+    return toxicity(docs, fit_toxicity(docs, table(spark, folder, "labels"))).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: strict finds counted by kind, and all spans to redact."""
+    docs = table(spark, folder, "documents")
+    found = personal_data(docs, fit_span_judge(docs))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(described_spans("base").cast("binary"), 256).alias("base_sha256"), described_spans("spans").alias("spans"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different random segmentations of every document into vocabulary pieces."""
+    return sampled_pieces(table(spark, folder, "documents"), default_model()).withColumnRenamed("id", "doc_id")

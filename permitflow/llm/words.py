@@ -115,6 +115,13 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray  # running sums that hashes are taken from
+
+    def prefixes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words have `size` bytes or more, and the hash of that many of their first bytes."""
+        which = np.flatnonzero(self.ends - self.starts >= size)
+        begin = self.starts[which]
+        return which, mixed((self.sums[begin + size] - self.sums[begin]) * _powers[1][begin] + np.uint64(size))
 
     def of(self, i: int) -> np.ndarray:
         return self.hashes[self.first[i] : self.first[i + 1]]
@@ -138,7 +145,7 @@ def words_of(chunk: TextChunk, alphabet: Alphabet) -> Words:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(values[data] * up[:n], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, chunk.bounds))
+    return Words(hashes, starts, ends, np.searchsorted(starts, chunk.bounds), sums)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
