@@ -8,7 +8,11 @@ from permitflow.llm import stages
 from permitflow.llm.storage import stored
 
 STAGES = [
+    ("drop toxic documents", stages.drop_toxic),
+    ("keep one of near copies", stages.keep_one_of_near_copies),
     ("drop contaminated documents", stages.drop_contaminated),
+    ("redact personal data", stages.redact_personal_data),
+    ("sample segmentations", stages.sample_segmentations),
 ]
 
 
