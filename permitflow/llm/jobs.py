@@ -15,6 +15,7 @@ from permitflow.llm.decontamination import benchmark_hits, hit_words, is_contami
 from permitflow.llm.host_reputation import UrlRule, filter_urls, host_reputation, page_outcomes
 from permitflow.llm.page_text import page_text
 from permitflow.llm.personal_data import KINDS, described_spans, fit_span_judge, personal_data
+from permitflow.llm.repeated_passages import repeated_passages
 from permitflow.llm.sampled_pieces import sampled_pieces
 from permitflow.llm.shingle_join import Likeness, shingle_components
 from permitflow.llm.token_counts import default_model, token_counts
@@ -99,3 +100,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two different random segmentations of every document into vocabulary pieces."""
     return sampled_pieces(table(spark, folder, "documents"), default_model()).withColumnRenamed("id", "doc_id")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that a document shares with another, with their words' places."""
+    return repeated_passages(table(spark, folder, "documents")).select(F.col("id").alias("doc_id"), F.col("other_id").alias("other_doc_id"), "spans")
