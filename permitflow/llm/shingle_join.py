@@ -1,8 +1,8 @@
 """Near-duplicate texts: all pairs of texts whose word shingles are alike enough, as components.
 
 The join is exact. Two sets with a Jaccard similarity of at least t differ in a
-bounded number of shingles. The shingles are dealt by hash into one class more
-than that, so at least one class holds the same combination in both texts.
+bounded number of shingles. The shingles are dealt by hash into more classes than
+that, so at least one class holds the same combination in both texts.
 Texts are indexed by these combinations, whose length grows with the text's: a
 combination is rare even where each of its shingles is frequent, as in licences
 and quoted passages, so unrelated texts hardly ever meet. Texts that share a
@@ -27,7 +27,6 @@ from permitflow.llm.components import components
 from permitflow.llm.storage import sized, stored
 from permitflow.llm.words import BASE, SPACED_FOLDED, mixed, shingles, text_chunks, words_of
 
-SPARE_CLASSES = 1
 BLOCK_SHINGLES = 2_000_000  # in one block of a cluster, about 100 MB while it is verified
 
 
@@ -63,8 +62,9 @@ def combinations(items: np.ndarray, like: Likeness) -> np.ndarray:
 
     A text is indexed for each band that a linked text of its size or more can
     lie in; a pair meets in the larger one's band. Empty classes agree without
-    telling anything: with a spare class, only texts with several of them need
-    to be indexed by these too.
+    telling anything. There are spare classes, so that linked texts agree on
+    more than a text is likely to leave empty; only a text that leaves more is
+    indexed by its empty classes too.
     """
     keys = []
     spread = mixed(items)
@@ -72,12 +72,13 @@ def combinations(items: np.ndarray, like: Likeness) -> np.ndarray:
         differences = like.most_differences(bound)
         if not differences:
             continue  # linked sets of this size are equal
-        classes = differences + 1 + SPARE_CLASSES
+        spare = 2 + differences // 5
+        classes = differences + 1 + spare
         dealt = (items % np.uint64(classes)).astype(np.int64)
         sums = np.zeros(classes, np.uint64)
         np.add.at(sums, dealt, spread)
         held = np.bincount(dealt, minlength=classes) > 0
-        if classes - held.sum() > SPARE_CLASSES:
+        if classes - held.sum() > spare:
             held[:] = True
         salt = np.arange(classes, dtype=np.uint64) * np.uint64(BASE) + np.uint64(bound)
         keys.append(mixed(sums + mixed(salt))[held])
