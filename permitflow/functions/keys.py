@@ -11,22 +11,23 @@ from pyspark.sql import functions as F
 
 from permitflow.functions._col import as_col
 
-# Text written in place of a NULL part, and the separator between parts.
-NULL_PART = "_dbt_utils_surrogate_key_null_"
-KEY_SEPARATOR = "-"
-
 LOCATION_COLUMNS = ("borough", "block", "lot", "house_number", "street_name", "latitude", "longitude")
+COORDINATES = ("latitude", "longitude")
 JOB_TYPE_COLUMNS = ("job_type_code", "building_type", "existing_occupancy", "proposed_occupancy")
 
 
 def surrogate_key(*columns) -> Column:
-    """MD5 hex of the parts as text joined by '-', NULL parts replaced by a marker."""
-    parts = [F.coalesce(as_col(c).cast("string"), F.lit(NULL_PART)) for c in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    """MD5 hex of the parts, each as its length, a colon and its text; a NULL part is `n`.
+
+    The lengths tell where each part ends, so different parts never read alike.
+    """
+    texts = [as_col(c).cast("string") for c in columns]
+    return F.md5(F.concat(*(F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("n")) for t in texts)))
 
 
 def location_key() -> Column:
-    return surrogate_key(*LOCATION_COLUMNS)
+    """Key of an address with coordinates; adding zero makes -0.0 the 0.0 that grouping takes it for."""
+    return surrogate_key(*(F.col(c) + F.lit(0.0) if c in COORDINATES else c for c in LOCATION_COLUMNS))
 
 
 def job_type_key() -> Column:

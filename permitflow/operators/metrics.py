@@ -193,15 +193,13 @@ def metric_by(reporting: DataFrame, metric: str, dimensions: Sequence[str] = ("b
 
 
 def adhoc_sql(
-    spark: SparkSession, reporting: DataFrame, statement: str, view_names: Sequence[str] = ("reporting", "job_site_performance")
+    spark: SparkSession, reporting: DataFrame, statement: str, view_name: str = "reporting"
 ) -> DataFrame:
     """Run a caller-supplied Spark SQL statement over the reporting table.
 
-    The table is registered as temporary views under `view_names`, so the
-    statement may name it either way.
+    The table is registered as a temporary view under `view_name`.
     """
-    for v in view_names:
-        reporting.createOrReplaceTempView(v)
+    reporting.createOrReplaceTempView(view_name)
     return spark.sql(statement)
 
 

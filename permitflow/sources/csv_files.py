@@ -54,11 +54,17 @@ def _fields(record):
     return F.transform(raw, _unquote)
 
 
+def _records():
+    """The records of `body`; the last one counts with or without a line end."""
+    ended = F.when(F.endswith("body", F.lit("\n")) | (F.col("body") == ""), F.col("body")).otherwise(F.concat("body", F.lit("\n")))
+    return F.regexp_extract_all(ended, F.lit(RECORD_PATTERN), 1)
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of each file: file name, record number (0 = header), text."""
     return files.select(
         "file_name",
-        F.posexplode(F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 1)).alias("record_no", "record"),
+        F.posexplode(_records()).alias("record_no", "record"),
     )
 
 
@@ -71,7 +77,7 @@ def ingest_csv_bodies(files: DataFrame, load_ts=None, columns=RAW_TEXT_COLUMNS)
     as the file's records before they are exploded, so no join is needed.
     """
     per_file = files.select(
-        "file_name", F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 1).alias("records")
+        "file_name", _records().alias("records")
     ).select("file_name", "records", _fields(F.try_element_at("records", F.lit(1))).alias("header"))
     data = (
         per_file.select("file_name", "header", F.posexplode("records").alias("record_no", "record"))

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from permitflow.sources import csv_files
 from permitflow.sources.csv_files import export_csv_parts, ingest_csv, ingest_csv_bodies, read_csv_parts, rows_per_part
 from permitflow.sources.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS
 from rows import raw_frame, raw_row
@@ -117,3 +118,10 @@ def test_export_parts_hold_cap_and_round_trip(spark, scratch):
         ]
     )
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_last_record_needs_no_line_end(spark):
+    files = spark.createDataFrame([("a", "x,y\n1,2\n3,4"), ("b", "x,y\r\n5,6\r\n"), ("c", "x,y"), ("d", "")], "file_name string, body string")
+    found = csv_files.ingest_csv_bodies(files, columns=["x", "y"])
+    assert sorted((r.x, r.y) for r in found.accepted.collect()) == [("1", "2"), ("3", "4"), ("5", "6")]
+    assert found.quarantined.collect() == []

@@ -47,5 +47,5 @@ def test_metric_names_and_synonyms(spark):
 
 def test_adhoc_sql_names_the_table(spark):
     rep = spark.createDataFrame([("1", "QUEENS", True)], "job_id string, borough string, is_at_risk boolean")
-    out = metrics.adhoc_sql(spark, rep, "SELECT borough, count(*) AS n FROM job_site_performance GROUP BY borough")
+    out = metrics.adhoc_sql(spark, rep, "SELECT borough, count(*) AS n FROM reporting GROUP BY borough")
     assert [tuple(r) for r in out.collect()] == [("QUEENS", 1)]

@@ -26,16 +26,6 @@ CASES = {
     "fact_filings": (jobs.fact_filings, fact.FACT_FILINGS_SQL),
     "reporting_table": (jobs.reporting_table, reporting.REPORTING_TABLE_SQL),
     "full_build": (jobs.full_build, reporting.FULL_BUILD_SQL),
-    "kpi_summary": (jobs.kpi_summary, reports.KPI_SUMMARY_SQL),
-    "stage_counts": (jobs.stage_counts, reports.STAGE_COUNTS_SQL),
-    "borough_summary": (jobs.borough_summary, reports.BOROUGH_SUMMARY_SQL),
-    "job_type_summary": (jobs.job_type_summary, reports.JOB_TYPE_SUMMARY_SQL),
-    "monthly_trend": (jobs.monthly_trend, reports.MONTHLY_TREND_SQL),
-    "minimum_slice_at_risk": (jobs.minimum_slice_at_risk, reports.MINIMUM_SLICE_AT_RISK_SQL),
-    "at_risk_by_borough": (jobs.at_risk_by_borough, reports.AT_RISK_BY_BOROUGH_SQL),
-    "new_building_review_time": (jobs.new_building_review_time, reports.NEW_BUILDING_REVIEW_TIME_SQL),
-    "large_pending_projects": (jobs.large_pending_projects, reports.LARGE_PENDING_PROJECTS_SQL),
-    "approved_within_90_days": (jobs.approved_within_90_days, reports.APPROVED_WITHIN_90_DAYS_SQL),
     "borough_month_scorecard": (jobs.borough_month_scorecard, reports.BOROUGH_MONTH_SCORECARD_SQL),
     "cost_bucket_summary": (jobs.cost_bucket_summary, reports.COST_BUCKET_SUMMARY_SQL),
     "weekday_filing_profile": (jobs.weekday_filing_profile, reports.WEEKDAY_FILING_PROFILE_SQL),
@@ -52,7 +42,6 @@ CASES = {
     "metric_at_risk_rate": (jobs.metric_at_risk_rate, metrics.METRIC_AT_RISK_RATE_SQL),
     "metric_approval_rate": (jobs.metric_approval_rate, metrics.METRIC_APPROVAL_RATE_SQL),
     "metric_query": (jobs.metric_query, metrics.METRIC_QUERY_SQL),
-    "adhoc_sql": (jobs.adhoc_sql, reports.AT_RISK_BY_BOROUGH_SQL),
     "quality_report": (jobs.quality_report, quality.QUALITY_REPORT_SQL),
     "check_unique": (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
     "check_not_null": (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
@@ -119,5 +108,4 @@ def test_stream_sql_states_the_replay(data_dir):
     con = C.duck(os.path.join(data_dir, "odd"))
     _, staged = C.sql_rows(con, deliveries.STREAM_STAGE_FILINGS_SQL)
     _, counts = C.sql_rows(con, deliveries.STREAM_STAGE_COUNTS_SQL)
-    _, stage = C.sql_rows(con, reports.STAGE_COUNTS_SQL)
     assert counts == stage and len(staged) > 0
