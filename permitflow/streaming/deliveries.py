@@ -1,7 +1,9 @@
 """Structured Streaming jobs over arriving filing deliveries.
 
-Deliveries land as Parquet files in a folder; `delivery_stream` reads them
-one file per micro-batch, oldest first. Each job is a `foreachBatch`
+A delivery lands as a folder of any number of Parquet files and is then
+announced by one small marker file that names the folder. `delivery_stream`
+reads the markers, one per micro-batch and oldest first, and the whole
+folder is handed to the job, so a delivery is never split. Each job is a
 handler that keeps its state in a `Warehouse`: a micro-batch's outputs are
 written to new folders and committed under the batch id, so a batch that
 Spark runs again after a restart (same id, same rows) finds its commit and
@@ -11,6 +13,8 @@ the last committed batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,25 +30,34 @@ from permitflow.plans.warehouse import Warehouse, later
 from permitflow.session import RunSettings
 from permitflow.sources.schemas import ENRICHED_COLUMNS, RAW_COLUMNS, RAW_FILINGS_SCHEMA
 
+ARRIVALS = "arrivals"  # folder of the markers
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw filing rows of the delivery files under `landing`, as a stream.
 
-    Files are taken oldest first, `files_per_batch` per micro-batch; one
-    file per delivery gives one micro-batch per delivery.
-    """
+def announce(spark: SparkSession, landing: str, delivery: str) -> None:
+    """Tell the streams over `landing` that all files of the folder `delivery` are there."""
+    marker = spark.createDataFrame([(delivery,)], "delivery string").coalesce(1)
+    marker.write.mode("append").text(os.path.join(landing, ARRIVALS))
+
+
+def delivery_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The folders of the deliveries announced under `landing`, one per micro-batch, oldest first."""
     return (
-        spark.readStream.schema(RAW_FILINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .parquet(landing)
+        spark.readStream.schema("delivery string")
+        .option("maxFilesPerTrigger", 1)
+        .text(os.path.join(landing, ARRIVALS))
     )
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> StreamingQuery:
-    """Process every available micro-batch with `handler`, then stop."""
+    """Give `handler` the raw rows of every announced delivery, then stop."""
+    spark = stream.sparkSession
+
+    def arrived(markers: DataFrame, batch_id: int) -> None:
+        folders = [r["delivery"] for r in markers.collect()]
+        handler(spark.read.schema(RAW_FILINGS_SCHEMA).parquet(*folders), batch_id)
+
     q = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(arrived)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -1,11 +1,12 @@
-"""Streams over landed delivery files: one batch per delivery, restarts, replays."""
+"""Streams over landed deliveries of several files: one batch per delivery, restarts, replays."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import time
 
+from permitflow.operators.enrich import enrich_filings
+from permitflow.operators.staging import stage_filings
 from permitflow.plans.build import replay
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import RunSettings
@@ -37,12 +38,11 @@ def _rows():
 
 
 def _land(spark, rows, landing, run, order):
-    df = raw_frame(spark, [r for r in rows if r[19] == run]).coalesce(1)
-    path = os.path.join(landing, f"delivery={order}")
-    df.write.parquet(path)
-    t = time.time() - 1000 + order
-    for f in os.listdir(path):
-        os.utime(os.path.join(path, f), (t, t))
+    """A delivery of three files."""
+    path = os.path.join(landing, f"delivery-{order}")
+    raw_frame(spark, [r for r in rows if r[19] == run]).repartition(3).write.parquet(path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 3
+    S.announce(spark, landing, path)
 
 
 def test_stream_resumes_after_stop_and_matches_replay(spark, scratch):
@@ -87,3 +87,35 @@ def test_monitor_counts_late_and_resent_rows(spark, scratch):
     assert first["rows"] == 6 and first["null_ids"] == 1 and first["late_rows"] == 0
     # The "late" row keeps an old load time in every later run, and repeats the same content.
     assert second["late_rows"] == 1 and second["resent_rows"] == 1
+
+
+def test_streams_stage_and_alert_like_the_replay(spark, scratch):
+    rows, lookup, settings = _rows(), read_status_codes(spark), RunSettings()
+    landing = os.path.join(scratch, "landing")
+    for i, run in enumerate(RUNS):
+        _land(spark, rows, landing, run, i)
+
+    def streamed(name, make):
+        handler = make(Warehouse(spark, os.path.join(scratch, name)))
+        S.run_available(S.delivery_stream(spark, landing), handler, os.path.join(scratch, f"{name}-ckpt"))
+        return handler
+
+    staged = streamed("staging", lambda wh: S.StagingLoader(spark, wh, lookup, settings)).table("staging")
+    # The first delivery whole; of the later ones four rows each, without the late row and the one without an id.
+    assert staged.groupBy("dob_run_date").count().orderBy("dob_run_date").collect() == [(RUNS[0], 6), (RUNS[1], 4), (RUNS[2], 4)]
+    replayed = replay(spark, raw_frame(spark, rows), lookup, Warehouse(spark, os.path.join(scratch, "r")), settings, tables=("staging",))[-1]
+    assert sorted(map(repr, staged.collect())) == sorted(map(repr, replayed.table("staging").collect()))
+
+    risky = {}
+    for run in RUNS:
+        raw = raw_frame(spark, [r for r in rows if r[19] == run])
+        found = enrich_filings(stage_filings(raw, settings.run_ts), lookup, settings.run_ts).filter("job_id is not null and is_at_risk")
+        for r in found.collect():
+            risky.setdefault(r["job_id"], run)
+    alerts = streamed("alerts", lambda wh: S.AtRiskAlerts(spark, wh, lookup, settings)).table()
+    assert {r["job_id"]: r["first_run"].strftime("%m/%d/%Y") for r in alerts.collect()} == risky
+    assert risky
+
+    counts = streamed("counts", lambda wh: S.StageCounts(spark, wh, lookup, settings)).table()
+    ids = {r[0] for r in rows}
+    assert sum(r["job_count"] for r in counts.collect()) == len(ids - {None}) + sum(r[0] is None for r in rows)
