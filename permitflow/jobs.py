@@ -108,45 +108,47 @@ def incremental_build_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replayed_states(spark, folder, "replay")[-1].table("reporting")
 
 
-def prior_and_next_run(spark: SparkSession, folder: str, name: str) -> tuple[BuildState, BuildState]:
-    """A full build over all deliveries but the last, then one incremental run over all rows."""
+def last_run(spark: SparkSession, folder: str, table: str) -> BuildState:
+    """A full build over all deliveries but the last, then one incremental run over all rows.
+
+    Both write `table` and the layers it is made from, no others.
+    """
     s = run_settings(spark)
     raw, earlier, last = last_delivery_split(spark, folder)
     lookup = status_lookup(spark, folder)
-    wh = Warehouse(spark, fresh_folder(spark, name))
-    prior = build_all(spark, earlier, lookup, wh, s, seq=0, run_key="prior")
-    nxt = incremental_run(spark, prior, raw, lookup, s, seq=1, run_key=last.strftime("%Y%m%d"))
-    return prior, nxt
+    wh = Warehouse(spark, fresh_folder(spark, f"{table}_increment"))
+    prior = build_all(spark, earlier, lookup, wh, s, seq=0, run_key="prior", tables=(table,))
+    return incremental_run(spark, prior, raw, lookup, s, seq=1, run_key=last.strftime("%Y%m%d"), tables=(table,))
 
 
 def stage_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the last delivery's incremental run appended to staging."""
-    _, nxt = prior_and_next_run(spark, folder, "stage_increment")
-    return nxt.wh.read(nxt.state["staging"][-1]["path"])
+    run = last_run(spark, folder, "staging")
+    return run.wh.read(run.state["staging"][-1]["path"])
 
 
 def enrich_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Rows the last delivery's incremental run appended to the enriched table."""
-    _, nxt = prior_and_next_run(spark, folder, "enrich_increment")
-    return nxt.wh.read(nxt.state["enriched"][-1]["path"])
+    run = last_run(spark, folder, "enriched")
+    return run.wh.read(run.state["enriched"][-1]["path"])
 
 
 def dim_location_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The location dimension after the last delivery's merge."""
-    _, nxt = prior_and_next_run(spark, folder, "dim_location_increment")
-    return nxt.table("dim_location")
+    run = last_run(spark, folder, "dim_location")
+    return run.table("dim_location")
 
 
 def dim_job_type_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The job-type dimension after the last delivery's merge."""
-    _, nxt = prior_and_next_run(spark, folder, "dim_job_type_increment")
-    return nxt.table("dim_job_type")
+    run = last_run(spark, folder, "dim_job_type")
+    return run.table("dim_job_type")
 
 
 def fact_increment(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after the last delivery's upsert."""
-    _, nxt = prior_and_next_run(spark, folder, "fact_increment")
-    return nxt.table("fact")
+    run = last_run(spark, folder, "fact")
+    return run.table("fact")
 
 
 def high_water_filter(spark: SparkSession, folder: str) -> DataFrame:
