@@ -91,7 +91,9 @@ def merge_upsert(target: DataFrame, batch: DataFrame, key: str, sync: bool = Fal
     if sync:
         target = sync_schema(target, batch)
     keys = batch.select(key).filter(F.col(key).isNotNull())
-    kept = target.join(keys, on=key, how="left_anti")
+    # Rows without a key stay out of the join, where they would all go to one task.
+    kept = target.filter(F.col(key).isNotNull()).join(keys, on=key, how="left_anti")
+    kept = kept.unionByName(target.filter(F.col(key).isNull()))
     return kept.unionByName(batch.select(*target.columns) if not sync else batch)
 
 

@@ -65,7 +65,9 @@ class Warehouse:
         """
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(self.root, "runs", "*")).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         seen: dict[int, dict] = {}
         for r in sorted(rows, key=lambda r: (r["seq"], r["run_key"])):

@@ -107,7 +107,9 @@ def ingest_csv_bodies(files: DataFrame, load_ts=None, columns=RAW_TEXT_COLUMNS)
 def ingest_csv(spark: SparkSession, paths, load_ts=None, columns=RAW_TEXT_COLUMNS) -> Ingested:
     """Read CSV files (UTF-8, header, gzip allowed) into raw filing rows.
 
-    Every column is read as text against the declared schema. Spark's reader
+    Every column is read as text against the declared schema. A file whose
+    header names other columns, or the same in another order, fails the read
+    instead of loading values into the wrong columns. Spark's reader
     marks records with another field count as corrupt; those are
     quarantined with their file and text.
     """
@@ -118,6 +120,7 @@ def ingest_csv(spark: SparkSession, paths, load_ts=None, columns=RAW_TEXT_COLUMN
     df = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")

@@ -9,6 +9,7 @@ import gzip
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from permitflow.sources import csv_files
@@ -125,3 +126,13 @@ def test_last_record_needs_no_line_end(spark):
     found = csv_files.ingest_csv_bodies(files, columns=["x", "y"])
     assert sorted((r.x, r.y) for r in found.accepted.collect()) == [("1", "2"), ("3", "4"), ("5", "6")]
     assert found.quarantined.collect() == []
+
+
+def test_file_with_other_column_order_is_refused(spark, scratch):
+    names = [RAW_TEXT_COLUMNS[1], RAW_TEXT_COLUMNS[0], *RAW_TEXT_COLUMNS[2:]]
+    for name, header in (("right", HEADER), ("swapped", ",".join(names))):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(header + "\n" + _record(job_s1_no="7"))
+    assert [r["job_s1_no"] for r in ingest_csv(spark, os.path.join(scratch, "right.csv")).accepted.collect()] == ["7"]
+    with pytest.raises(Exception, match="header"):
+        ingest_csv(spark, os.path.join(scratch, "swapped.csv")).accepted.collect()
