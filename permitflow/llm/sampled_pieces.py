@@ -18,10 +18,12 @@ import math
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -276,6 +278,12 @@ class Sampler:
         return wide
 
 
+@lru_cache(1)
+def _sampler(scores: Broadcast, samples: int) -> Sampler:
+    """One per Python worker, so that its next tasks find the lattices of earlier ones."""
+    return Sampler(scores.value, samples)
+
+
 def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text", seed_col: str | None = None) -> DataFrame:
     """Per input row: id and `segmentations`, up to `samples` different ones in the order drawn.
 
@@ -292,7 +300,7 @@ def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = Sampler(shared.value, samples)
+        sampler = _sampler(shared, samples)
         for batch in batches:
             for begin, end, _ in text_chunks(batch.column(2), CHUNK_BYTES):
                 texts = [t or "" for t in batch.column(2).slice(begin, end - begin).to_pylist()]
