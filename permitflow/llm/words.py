@@ -157,3 +157,11 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(n):
         out = out * np.uint64(BASE) + words[k : len(words) - n + 1 + k]
     return mixed(out)
+
+
+def stretches(items: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of `size` items that begins at one of the places `first`."""
+    up, down = _power_tables(len(items) + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * up[: len(items)], out=sums[1:])
+    return mixed((sums[first + size] - sums[first]) * down[first])
