@@ -35,25 +35,55 @@ CACHED_TRANSITIONS = 6_000_000  # about 150 MB
 CHUNK_BYTES = 1 << 18
 
 
+BYTE_WEIGHT = 1e-9  # of a character outside the vocabulary
+CODE_BITS = 21  # of a code point
+
+
 @dataclass(frozen=True)
 class PieceScores:
-    """(weight, id) of every piece, and (0, -1) of every other beginning of one; a space for the vocabulary's mark."""
+    """The vocabulary as a tree of characters, with a space for its mark; node 0 is the root.
 
-    pieces: dict[str, tuple[float, int]]
+    `steps` holds node << CODE_BITS | character, sorted, and `nodes` where each
+    leads. A node that ends a piece has the piece's weight and id, others weight 0.
+    """
+
+    steps: np.ndarray
+    nodes: np.ndarray
+    weights: np.ndarray
+    ids: np.ndarray
     bytes_at: int
-    longest: int
 
     @classmethod
     def load(cls, path: str) -> PieceScores:
         """A merge vocabulary has ranks, not probabilities: by Zipf's law these fall with the rank."""
-        ranks = PieceVocabulary.load(path).ranks
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        ids = {p: model.piece_to_id(p.replace(" ", SPACE_MARK)) for p in ranks}
-        beginnings = {p[:k]: (0.0, -1) for p in ranks for k in range(1, len(p))}
-        return cls(beginnings | {p: (1 / (10 + i), i) for p, i in ids.items()}, model.piece_to_id("<0x00>"), max(map(len, ranks)))
-
-
-BYTE_WEIGHT = 1e-9  # of a character outside the vocabulary
+        ids = {p: model.piece_to_id(p.replace(" ", SPACE_MARK)) for p in PieceVocabulary.load(path).ranks}
+        beginnings = sorted({p[:k] for p in ids for k in range(len(p) + 1)})
+        number = {p: i for i, p in enumerate(beginnings)}
+        steps = np.array([number[p[:-1]] << CODE_BITS | ord(p[-1]) for p in beginnings[1:]], np.int64)
+        order = np.argsort(steps)
+        weights = np.array([1 / (10 + ids[p]) if p in ids else 0.0 for p in beginnings])
+        return cls(steps[order], order + 1, weights, np.array([ids.get(p, -1) for p in beginnings]), model.piece_to_id("<0x00>"))
+
+    def pieces_in(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(first place, end, weight, id) of every piece in the text that ends by its first place's `ends`.
+
+        A character that is no piece counts as one, with the id -1 - character.
+        """
+        at, node, size, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(at):
+            step = node << CODE_BITS | codes[at + size]
+            k = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[k] == step
+            at, node, size = at[known], self.nodes[k[known]], size + 1
+            whole = self.weights[node] > 0
+            found.append((at[whole], at[whole] + size, self.weights[node[whole]], self.ids[node[whole]]))
+            if size == 1:
+                odd = np.setdiff1d(np.arange(len(codes)), at[whole], assume_unique=True)
+                found.append((odd, odd + 1, np.full(len(odd), BYTE_WEIGHT), -1 - codes[odd]))
+            on = at + size < ends[at]
+            at, node = at[on], node[on]
+        return tuple(np.concatenate(x) for x in zip(*found))
 
 
 @dataclass
@@ -74,50 +104,33 @@ class Lattices:
     chance: array = field(default_factory=lambda: array("d"))
     states: int = 0
 
-    def add(self, run: str) -> int:
-        """Build the lattice of a run; returns its first state."""
-        pieces, n, state = self.scores.pieces, len(run), self.states
-        below = [1.0] * (n + 1)  # total weight from each place to the end, up to a common factor
-        steps: list[list[tuple[float, int, int]]] = [[] for _ in range(n)]
-        for at in range(n - 1, -1, -1):
-            own, total = steps[at], 0.0
-            for end in range(at + 1, n + 1):
-                found = pieces.get(run[at:end])
-                if found is None:
-                    break
-                if found[0]:
-                    weight = found[0] * below[end]
-                    total += weight
-                    own.append((weight, found[1], end))
-            if not own or own[0][2] > at + 1:
-                weight = BYTE_WEIGHT * below[at + 1]
-                total += weight
-                own.append((weight, -1 - ord(run[at]), at + 1))
-            below[at] = total
-            if total < 1e-200:
-                for k in range(at, min(n, at + self.scores.longest) + 1):
-                    below[k] *= 1e200
-                steps[at] = [(w * 1e200, p, e) for w, p, e in own]
-        low, reach, follow, chance, at_first = [], [], [], [], len(self.reach)
-        for own in steps:
-            own.sort(reverse=True)
-            total, reached = sum([s[0] for s in own]), 0.0
-            low.append(at_first + len(reach))
-            for weight, _, end in own:
-                share = weight / total
-                reached += share
-                reach.append(reached)
-                follow.append(state + end if end < n else -1)
-                chance.append(share)
-            reach[-1] = 1.0
-        self.low.extend(low)
-        self.reach.extend(reach)
-        self.piece.extend([s[1] for own in steps for s in own])
-        self.follow.extend(follow)
-        self.chance.extend(chance)
-        self.first[run] = state
-        self.states += n
-        return state
+    def add(self, runs: list[str]) -> None:
+        """Build the lattices of different new runs, all at once."""
+        if not runs:
+            return
+        sizes = np.array([len(r) for r in runs])
+        codes = np.frombuffer("".join(runs).encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.cumsum(sizes)
+        run_end = np.repeat(ends, sizes)
+        at, end, weight, piece = self.scores.pieces_in(codes, run_end)
+        share = _shares(at, end, weight, run_end, np.repeat(np.arange(len(runs)), sizes))
+        order = np.lexsort((-piece, -share, at))
+        end, share, piece = end[order], share[order], piece[order]
+        count = np.bincount(at, minlength=len(codes))
+        low = np.cumsum(count) - count
+        reach = share.copy()
+        for k in range(1, int(count.max())):
+            later = low[count > k] + k
+            reach[later] += reach[later - 1]
+        reach[low + count - 1] = 1.0
+        follow = np.where(end < np.repeat(run_end, count), end + self.states, -1)
+        self.low.frombytes((low + len(self.reach)).astype(np.int32).tobytes())
+        self.reach.frombytes(reach.tobytes())
+        self.chance.frombytes(share.tobytes())
+        self.piece.frombytes(piece.astype(np.int32).tobytes())
+        self.follow.frombytes(follow.astype(np.int32).tobytes())
+        self.first.update(zip(runs, (ends - sizes + self.states).tolist()))
+        self.states += len(codes)
 
     def clear(self) -> None:
         self.first, self.states = {}, 0
@@ -125,6 +138,35 @@ class Lattices:
         self.reach, self.chance = array("d"), array("d")
 
 
+def _shares(at: np.ndarray, end: np.ndarray, weight: np.ndarray, run_end: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """Probability of each transition among those of its place, by the total weight of all ways on to its run's end.
+
+    Places equally far from their run's end are computed together, from the
+    ends on. Totals are kept as fraction and exponent, so long runs don't underflow.
+    """
+    left = run_end - np.arange(len(run_end))
+    order = np.lexsort((at, left[at]))
+    at, weight = at[order], weight[order]
+    to = end[order] + run[at]  # each run has one place more, its end
+    begins = np.flatnonzero(np.diff(at, prepend=-1))
+    places, counts = at[begins], np.diff(begins, append=len(at))
+    levels = np.cumsum(np.bincount(left[places]))
+    fraction, exponent = np.ones(len(run_end) + int(run[-1]) + 1), np.zeros(len(run_end) + int(run[-1]) + 1, np.int64)
+    share, edges = np.empty(len(at)), np.append(begins, len(at))
+    for i, j in zip(levels[:-1].tolist(), levels[1:].tolist()):
+        a, b = edges[i], edges[j]
+        own, count, ways = places[i:j] + run[places[i:j]], counts[i:j], to[a:b]
+        base = exponent[own + 1]
+        part = np.ldexp(weight[a:b] * fraction[ways], exponent[ways] - np.repeat(base, count))
+        total = np.add.reduceat(part, begins[i:j] - a)
+        share[a:b] = part / np.repeat(total, count)
+        fraction[own], more = np.frexp(total)
+        exponent[own] = base + more
+    out = np.empty(len(at))
+    out[order] = share
+    return out
+
+
 def uniform(seed: np.ndarray, counter: np.ndarray | int) -> np.ndarray:
     """Numbers in (0, 1) that depend on the seed and the counter alone."""
     x = mixed(seed + np.asarray(counter, np.uint64) * np.uint64(BASE))
@@ -163,12 +205,10 @@ class Sampler:
         self.low = self.reach = self.piece = self.follow = self.chance = None  # arrays can't grow while NumPy looks at them
         if len(lattices.reach) > CACHED_TRANSITIONS:
             lattices.clear()
-        first, add = lattices.first, lattices.add
-        starts, sizes = [], []
-        for text in texts:
-            runs = runs_of(text)
-            starts += [s if (s := first.get(r)) is not None else add(r) for r in runs]
-            sizes.append(len(runs))
+        found = [runs_of(text) for text in texts]
+        sizes = [len(runs) for runs in found]
+        lattices.add(list({r for runs in found for r in runs}.difference(lattices.first)))
+        starts = [lattices.first[r] for runs in found for r in runs]
         self.reach, self.chance, self.low = np.frombuffer(lattices.reach), np.frombuffer(lattices.chance), np.frombuffer(lattices.low, np.int32)
         self.piece, self.follow = np.frombuffer(lattices.piece, np.int32), np.frombuffer(lattices.follow, np.int32)
         state = np.array(starts, np.int64)
