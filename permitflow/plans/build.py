@@ -203,11 +203,11 @@ def incremental_run(
     """One incremental load of `source` against the tables `prior` left.
 
     Every mark used is the one `prior` recorded, resolved before anything is
-    written. The staging batch, the enriched batch, the merged dimensions
-    and the merged fact are written together, each from this run's batch
-    plan (they depend on the prior tables only, never on each other's
-    output); the reporting table and the new marks follow, and the manifest
-    is written last. The staging mark is the greatest staged load time; the
+    written. The staging batch is written first, the only step that reads
+    `source`. The enriched batch, the merged dimensions and the merged fact
+    are then written together from it and the prior tables; the reporting
+    table and the new marks follow, and the manifest is written last. The
+    staging mark is the greatest staged load time; the
     enriched, dimension and fact marks are each their own table's greatest
     load time.
     """
@@ -224,8 +224,9 @@ def incremental_run(
         keep = [e["path"] for e in old[name] if e["max_ts"] is not None and (mark is None or e["max_ts"] > mark)]
         return batch if not keep else wh.read(keep).unionByName(batch)
 
-    staged_batch = stage_increment(source, marks.get("staging") or EMPTY_MARK, ts)
-    frames: dict[str, DataFrame] = {"staging": staged_batch}
+    staged_path = wh.write(stage_increment(source, marks.get("staging") or EMPTY_MARK, ts), "staging")
+    staged_batch = wh.read(staged_path)
+    frames: dict[str, DataFrame] = {}
     want_enriched = any(t in tables for t in ALL_TABLES if t != "staging")
     if want_enriched:
         em = marks.get("enriched")
@@ -245,8 +246,8 @@ def incremental_run(
             m = marks.get("fact")
             frames["fact"] = fact_increment(above("enriched", m, enriched_batch), prior.table("fact"), mark=m or EMPTY_MARK)
     written = _write_all(wh, frames)
-    st["staging"] = old["staging"] + [{"path": written["staging"], "max_ts": None}]
-    pending = {"staging": max_timestamp_text(wh.read(written["staging"]))}
+    st["staging"] = old["staging"] + [{"path": staged_path, "max_ts": None}]
+    pending = {"staging": max_timestamp_text(staged_batch)}
     if want_enriched:
         st["enriched"] = old["enriched"] + [{"path": written["enriched"], "max_ts": None}]
         pending["enriched"] = max_timestamp_text(wh.read(written["enriched"]))
@@ -274,10 +275,21 @@ def incremental_run(
     return state
 
 
+def delivery_texts(raw: DataFrame) -> dict:
+    """Run dates, oldest first, each with the few spellings it is delivered in."""
+    d = run_date("dobrundate")
+    spelled = F.collect_set(F.when(d.isNotNull(), F.col("dobrundate")))
+    return {r["d"]: r["texts"] for r in raw.groupBy(d.alias("d")).agg(spelled.alias("texts")).orderBy("d").collect()}
+
+
 def delivery_runs(raw: DataFrame) -> list:
     """Distinct delivery run dates, oldest first (one small list per delivery)."""
-    rows = raw.select(run_date("dobrundate").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
+    return list(delivery_texts(raw))
+
+
+def one_delivery(raw: DataFrame, d, texts: Sequence[str]) -> DataFrame:
+    """Rows of run date `d`, by its spellings as delivered, so that the scan can skip other deliveries."""
+    return raw.filter(run_date("dobrundate").isNull()) if d is None else raw.filter(F.col("dobrundate").isin(*texts))
 
 
 def run_key_of(d) -> str:
@@ -302,12 +314,10 @@ def replay(
     grow, so it would be rejected again. `stop_after` ends the replay after
     that many runs (for resuming later).
     """
-    runs = delivery_runs(raw)
     done = {r["seq"]: r for r in wh.runs()}
     states: list[BuildState] = []
     state: BuildState | None = None
-    rd = run_date("dobrundate")
-    for i, d in enumerate(runs):
+    for i, (d, texts) in enumerate(delivery_texts(raw).items()):
         if stop_after is not None and i >= stop_after:
             break
         key = run_key_of(d)
@@ -317,7 +327,7 @@ def replay(
             state = BuildState(wh, done[i]["state"], key)
             states.append(state)
             continue
-        delivery = raw.filter(rd == F.lit(d)) if d is not None else raw.filter(rd.isNull())
+        delivery = one_delivery(raw, d, texts)
         if state is None:
             state = full_build(spark, delivery, lookup, wh, settings, seq=i, run_key=key, tables=tables)
         else:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from permitflow import jobs
+from permitflow.plans.build import delivery_texts, one_delivery
+from permitflow.sources.tables import run_date
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -55,3 +59,11 @@ def test_dimension_scan_reads_only_its_columns(spark, data_dir):
         assert c in scan
     for c in ("street_name", "initial_cost", "pre_filing_date"):
         assert c not in scan
+
+
+def test_one_delivery_is_read_by_a_pushed_filter(spark, data_dir):
+    raw = jobs.raw_filings(spark, os.path.join(data_dir, "sf0.001"))
+    day, texts = list(delivery_texts(raw).items())[-1]
+    delivery = one_delivery(raw, day, texts)
+    assert re.search(r"PushedFilters: \[[^]]*\(dobrundate,", _plan(delivery))
+    assert delivery.count() == raw.filter(run_date("dobrundate") == F.lit(day)).count() > 0
