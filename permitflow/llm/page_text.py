@@ -4,7 +4,9 @@ Every text node lies under a path of open elements. Article text shares a few
 paths that hold long, punctuated runs of text, while menus, notices and footers
 lie under other paths with short ones. Text length and punctuation are averaged
 per path, smoothed along the page, multiplied, and held against a threshold.
-The names on a path weigh in: an article passes, a menu or a form doesn't.
+What a page marks as its article adds to the ratio, by the share of the text it
+holds, so teasers marked as articles don't outweigh the text. Menus and footers
+are left out, and lists of links count little.
 """
 
 from __future__ import annotations
@@ -39,11 +41,15 @@ TOKEN = re.compile(
     r"|<[a-zA-Z/!?][^>]*+\Z",
     re.S | re.I,
 )
+OWN_PAGE = re.compile(r"\bhref\s*=\s*[\"']?#", re.I)
 LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
 
 SMOOTHING = 0.25  # weight of each neighbouring node's path ratio
-THRESHOLD = 0.5  # of the page's mean fused ratio, weighted by text length
+THRESHOLD = 0.5  # of the page's mean weighted ratio, by text length
+CONTENT_WEIGHT = 2.0  # mean ratios added to text in articles, if they hold all of the page's text
+PENALTY = 0.05  # what is left of the ratio of a list of links
+LINK_LIST = 3  # blocks of a path, mostly links, that make a list
 
 
 @dataclass
@@ -54,6 +60,7 @@ class TextBlock:
     text: str
     furniture: bool
     content: bool
+    linked: int  # characters in links to other pages
 
 
 def _labelled(attributes: str) -> tuple[str, bool]:
@@ -67,22 +74,29 @@ def text_blocks(source: str) -> list[TextBlock]:
     open_tags: list[tuple[str, str, bool, bool]] = []  # name, step of the path, furniture, content
     out: list[TextBlock] = []
     parts: list[str] = []
-    at = 0
+    at = linked = 0
+    in_link = False
 
     def end_block() -> None:
+        nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
             furniture, content = (open_tags[-1][2], open_tags[-1][3]) if open_tags else (False, False)
-            out.append(TextBlock(tuple(t[1] for t in open_tags), text, furniture, content))
+            out.append(TextBlock(tuple(t[1] for t in open_tags), text, furniture, content, linked))
+        linked = 0
 
     for m in TOKEN.finditer(source):
         parts.append(source[at : m.start()])
+        if in_link:
+            linked += len(parts[-1].strip())
         at = m.end()
         if not m[3]:
             continue
         name = m[3].lower()
-        if name == "br":
+        if name == "a":
+            in_link = not m[2] and not OWN_PAGE.search(m[4])
+        elif name == "br":
             parts.append(" ")
         step, labelled = _labelled(m[4]) if "=" in m[4] else ("", False)
         if name in INLINE and not labelled:
@@ -125,21 +139,33 @@ def path_ratios(blocks: list[TextBlock]) -> list[float]:
     return [t * p for t, p in zip(texts, punctuation)]
 
 
+def block_weights(blocks: list[TextBlock]) -> list[float]:
+    """What is left of each block's ratio: lists of links count little."""
+    length: dict[tuple[str, ...], int] = defaultdict(int)
+    linked: dict[tuple[str, ...], int] = defaultdict(int)
+    nodes: dict[tuple[str, ...], int] = defaultdict(int)
+    for b in blocks:
+        length[b.path] += len(b.text)
+        linked[b.path] += b.linked
+        nodes[b.path] += 1
+    return [PENALTY if nodes[b.path] >= LINK_LIST and 2 * linked[b.path] > length[b.path] else 1.0 for b in blocks]
+
+
 def main_text(source: str) -> str:
     """The article's text: white space in a block as one space, blocks joined by one space."""
     blocks = [b for b in text_blocks(source) if not b.furniture]
-    if any(b.content for b in blocks):
-        blocks = [b for b in blocks if b.content]  # the page says where its article is
-        return " ".join(b.text for b in blocks)
     if not blocks:
         return ""
-    ratios = path_ratios(blocks)
-    total = sum(len(b.text) for b in blocks)
-    least = THRESHOLD * sum(r * len(b.text) for r, b in zip(ratios, blocks)) / total
     by_path: dict[tuple[str, ...], float] = defaultdict(float)
-    for r, b in zip(ratios, blocks):
+    for r, b in zip(path_ratios(blocks), blocks):
         by_path[b.path] = max(by_path[b.path], r)
-    return " ".join(b.text for b in blocks if by_path[b.path] >= least)
+    weights = block_weights(blocks)
+    sizes = [w * len(b.text) for w, b in zip(weights, blocks)]
+    mean = sum(by_path[b.path] * n for b, n in zip(blocks, sizes)) / sum(sizes)
+    added = CONTENT_WEIGHT * mean * sum(n for b, n in zip(blocks, sizes) if b.content) / sum(sizes)
+    ratios = [w * (by_path[b.path] + added * b.content) for w, b in zip(weights, blocks)]
+    least = THRESHOLD * sum(r * len(b.text) for r, b in zip(ratios, blocks)) / sum(len(b.text) for b in blocks)
+    return " ".join(b.text for r, b in zip(ratios, blocks) if r >= least)
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -23,6 +23,18 @@ def test_paths_tell_text_from_furniture():
     assert main_text(page) == " ".join(f"{SENTENCE} {i}." for i in range(5))
 
 
+def test_marked_teasers_dont_outweigh_the_text():
+    body = "".join(f"<p>{SENTENCE} {SENTENCE} {i}.</p>" for i in range(9))
+    teasers = "".join(f"<article><h3><a href='/{i}'>Story {i}</a></h3><p>Short teaser</p></article>" for i in range(4))
+    assert main_text(f"<body><div>{body}</div><div>{teasers}</div></body>") == " ".join(f"{SENTENCE} {SENTENCE} {i}." for i in range(9))
+
+
+def test_lists_of_links_in_the_article_are_left_out():
+    links = "".join(f"<li><a href='/{i}'>Another story of the harbour, number {i}</a></li>" for i in range(6))
+    page = f"<main><h1>Title</h1><p>{SENTENCE}</p><ol><li>one</li><li>two</li><li>three</li></ol><p>{SENTENCE}</p><ul class='x'>{links}</ul></main>"
+    assert main_text(page) == f"Title {SENTENCE} one two three {SENTENCE}"
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<nav>x</nav>") == main_text("<!-- never closed <p>x</p>") == ""
     assert main_text("<article><p>cut off <a href='x") == "cut off"
