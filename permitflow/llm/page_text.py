@@ -6,7 +6,8 @@ lie under other paths with short ones. Text length and punctuation are averaged
 per path, smoothed along the page, multiplied, and held against a threshold.
 What a page marks as its article adds to the ratio, by the share of the text it
 holds, so teasers marked as articles don't outweigh the text. Menus and footers
-are left out, and lists of links count little.
+are left out. Lists of links, forms and elements labelled as furniture count
+little, but a form or label around most of the page's text says nothing about it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose end tags are often left out: each is closed by the next of its kind or by a new block.
 SELF_CLOSING = {"p": None, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
 CONTENT = frozenset(["article", "main"])
-FURNITURE = frozenset("head nav header footer aside form button select menu dialog fieldset".split())
+FURNITURE = frozenset("head nav header footer aside button select menu dialog".split())
+FORMS = frozenset(["form", "fieldset"])
 # Words of class, id and role values that mark furniture of a page.
 FURNITURE_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related replies share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
@@ -48,7 +50,8 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？؟،]")
 SMOOTHING = 0.25  # weight of each neighbouring node's path ratio
 THRESHOLD = 0.5  # of the page's mean weighted ratio, by text length
 CONTENT_WEIGHT = 2.0  # mean ratios added to text in articles, if they hold all of the page's text
-PENALTY = 0.05  # what is left of the ratio of a list of links
+PENALTY = 0.05  # what is left of the ratio of a list of links, a form or what is labelled as furniture
+MARKED = 5  # how much text in articles counts against other text, when a label or form holds most of a page
 LINK_LIST = 3  # blocks of a path, mostly links, that make a list
 
 
@@ -61,6 +64,7 @@ class TextBlock:
     furniture: bool
     content: bool
     linked: int  # characters in links to other pages
+    doubtful: bool  # in a form or a labelled element that holds no more than half of the page's text, where articles weigh more
 
 
 def _labelled(attributes: str) -> tuple[str, bool]:
@@ -71,7 +75,9 @@ def _labelled(attributes: str) -> tuple[str, bool]:
 
 def text_blocks(source: str) -> list[TextBlock]:
     """Blocks of text in page order, tolerant of tags that are unclosed or cut off."""
-    open_tags: list[tuple[str, str, bool, bool]] = []  # name, step of the path, furniture, content
+    open_tags: list[tuple[str, str, bool, bool, int]] = []  # name, step of the path, furniture, content, innermost suspect
+    above_suspect, held = [0], [0]  # per form or labelled element: the one around it, and its text's weighted length; 0 is the page
+    suspects: list[int] = []  # per block
     out: list[TextBlock] = []
     parts: list[str] = []
     at = linked = 0
@@ -82,8 +88,10 @@ def text_blocks(source: str) -> list[TextBlock]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            furniture, content = (open_tags[-1][2], open_tags[-1][3]) if open_tags else (False, False)
-            out.append(TextBlock(tuple(t[1] for t in open_tags), text, furniture, content, linked))
+            furniture, content, suspect = open_tags[-1][2:] if open_tags else (False, False, 0)
+            out.append(TextBlock(tuple(t[1] for t in open_tags), text, furniture, content, linked, False))
+            suspects.append(suspect)
+            held[suspect] += 0 if furniture else len(text) * (MARKED if content else 1)
         linked = 0
 
     for m in TOKEN.finditer(source):
@@ -111,12 +119,21 @@ def text_blocks(source: str) -> list[TextBlock]:
             continue
         while open_tags and open_tags[-1][0] in SELF_CLOSING and ((closes := SELF_CLOSING[open_tags[-1][0]]) is None or name in closes):
             open_tags.pop()
-        above = open_tags[-1] if open_tags else ("", "", False, False)
+        above = open_tags[-1] if open_tags else ("", "", False, False, 0)
         content = above[3] or name in CONTENT
-        furniture = above[2] or labelled or (name in FURNITURE and not (name == "header" and above[3]))
-        open_tags.append((name, f"{name}.{step}" if step else name, furniture, content))
+        furniture = above[2] or (name in FURNITURE and not (name == "header" and above[3]))
+        suspect = above[4]
+        if labelled or name in FORMS:
+            above_suspect.append(suspect)
+            held.append(0)
+            suspect = len(held) - 1
+        open_tags.append((name, f"{name}.{step}" if step else name, furniture, content, suspect))
     parts.append(source[at:])
     end_block()
+    for k in range(len(held) - 1, 0, -1):
+        held[above_suspect[k]] += held[k]
+    for b, k in zip(out, suspects):
+        b.doubtful = k > 0 and 2 * held[k] <= held[0]
     return out
 
 
@@ -140,7 +157,7 @@ def path_ratios(blocks: list[TextBlock]) -> list[float]:
 
 
 def block_weights(blocks: list[TextBlock]) -> list[float]:
-    """What is left of each block's ratio: lists of links count little."""
+    """What is left of each block's ratio: lists of links and doubtful blocks count little."""
     length: dict[tuple[str, ...], int] = defaultdict(int)
     linked: dict[tuple[str, ...], int] = defaultdict(int)
     nodes: dict[tuple[str, ...], int] = defaultdict(int)
@@ -148,7 +165,7 @@ def block_weights(blocks: list[TextBlock]) -> list[float]:
         length[b.path] += len(b.text)
         linked[b.path] += b.linked
         nodes[b.path] += 1
-    return [PENALTY if nodes[b.path] >= LINK_LIST and 2 * linked[b.path] > length[b.path] else 1.0 for b in blocks]
+    return [PENALTY if b.doubtful or nodes[b.path] >= LINK_LIST and 2 * linked[b.path] > length[b.path] else 1.0 for b in blocks]
 
 
 def main_text(source: str) -> str:

@@ -35,6 +35,13 @@ def test_lists_of_links_in_the_article_are_left_out():
     assert main_text(page) == f"Title {SENTENCE} one two three {SENTENCE}"
 
 
+def test_labels_and_forms_around_the_text_dont_remove_it():
+    text = f"<p>{SENTENCE}</p><p>{SENTENCE}</p>"
+    for start, end in (("<body class='no-sidebar'>", "</body>"), ("<div id='header-and-content'>", "</div>"), ("<article class='has-share-buttons'>", "</article>"), ("<form>", "</form>")):
+        page = f"{start}{text}<div class='share'>Send it on.</div>{end}<div class='cookie-notice'><p>We use cookies.</p></div>"
+        assert main_text(page) == f"{SENTENCE} {SENTENCE}"
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<nav>x</nav>") == main_text("<!-- never closed <p>x</p>") == ""
     assert main_text("<article><p>cut off <a href='x") == "cut off"
