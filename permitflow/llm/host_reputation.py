@@ -4,7 +4,8 @@ Each labelled page is a trial of its host: good or bad. Few hosts have many
 labelled pages, so a host's rate of bad pages is shrunk towards that of its
 registered domain, which is shrunk towards that of its suffix, and that towards
 the rate of all pages. Each step is a beta-binomial posterior whose prior has
-the mean of the level above. A url is blocked where even the lower bound of the
+the mean of the level above. A host without labelled pages has the rate of the
+nearest level that has some. A url is blocked where even the lower bound of the
 posterior rate is too high.
 """
 
@@ -56,6 +57,11 @@ def registered_domain(host: Column) -> Column:
     return F.substring_index(host, ".", -2)
 
 
+def public_suffix(host: Column) -> Column:
+    """The last label of a host name."""
+    return F.substring_index(host, ".", -1)
+
+
 def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     """Struct of the longest rule that fits (name, verdict), or null."""
     found = F.lit(None).cast("struct<name:string,verdict:string>")
@@ -64,16 +70,24 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return found
 
 
+def bad_floor(rate: Column, pages: Column) -> Column:
+    """Lower bound of the posterior rate of a host with so many labelled pages."""
+    bound = rate - BOUND_DEVIATIONS * F.sqrt(rate * (1 - rate) / (pages + PRIOR_PAGES + 1))
+    return F.when(bound < 0, 0.0).otherwise(bound)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Per host with labelled pages: `pages`, `bad_pages`, posterior `bad_rate` and its lower bound `bad_floor`.
 
-    `outcomes` has host and bad (boolean), one row per labelled page; rows
-    with a null in either are left out. Pages are summed per host before any
-    shuffle, so a host with most of the pages costs no more than another.
+    The levels above follow: `domain`, `domain_rate`, `suffix`, `suffix_rate`
+    and `overall_rate`. `outcomes` has host and bad (boolean), one row per
+    labelled page; rows with a null in either are left out. Pages are summed per
+    host before any shuffle, so a host with most of the pages costs no more than
+    another.
     """
     known = outcomes.filter(F.col("host").isNotNull() & F.col("bad").isNotNull())
     hosts = stored(known.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad_pages")), "host-outcomes")
-    levels = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1)})
+    levels = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))})
 
     sums = [F.sum("pages").alias("level_pages"), F.sum("bad_pages").alias("level_bad")]
 
@@ -84,23 +98,31 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     overall = F.lit(((total.level_bad or 0) + 1) / ((total.level_pages or 0) + 2))
     suffixes = levels.groupBy("suffix").agg(*sums).select("suffix", shrunk(F.col("level_bad"), F.col("level_pages"), overall).alias("suffix_rate"))
     domains = levels.groupBy("domain", "suffix").agg(*sums)
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("level_bad"), F.col("level_pages"), F.col("suffix_rate")).alias("domain_rate"))
-    rate = shrunk(F.col("bad_pages"), F.col("pages"), F.col("domain_rate"))
-    deviation = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("pages") + PRIOR_PAGES + 1))
-    rated = levels.join(domains, "domain").withColumn("bad_rate", rate)
-    return rated.select("host", "pages", "bad_pages", "bad_rate", F.greatest(F.lit(0.0), F.col("bad_rate") - BOUND_DEVIATIONS * deviation).alias("bad_floor"))
+    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("level_bad"), F.col("level_pages"), F.col("suffix_rate")).alias("domain_rate"), "suffix_rate")
+    rated = levels.join(domains, "domain").withColumn("bad_rate", shrunk(F.col("bad_pages"), F.col("pages"), F.col("domain_rate")))
+    return rated.select("host", "pages", "bad_pages", "bad_rate", bad_floor(F.col("bad_rate"), F.col("pages")).alias("bad_floor"), "domain", "domain_rate", "suffix", "suffix_rate", overall.alias("overall_rate"))
 
 
 def filter_urls(pages: DataFrame, reputation: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Per input row: id, `host`, `path`, `rule` that fits, `verdict`, and the host's `bad_rate` and `bad_floor`.
 
-    The longest rule decides; without one, the host's reputation does. Hosts
-    without labelled pages, and urls that are null or have no `://`, are
-    allowed unless a rule says otherwise.
+    The longest rule decides; without one, the host's reputation does. A host
+    without labelled pages is judged as one with none yet in its registered
+    domain, or else its suffix, or else among all hosts. Urls that are null or
+    have no `://` are allowed unless a rule says otherwise, and so is every url
+    if no page at all is labelled.
     """
     url = F.col("url")
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select("id", url_host(url).alias("host"), url_path(url).alias("path"))
-    rated = rows.join(sized(stored(reputation, "host-reputation"), 200_000), "host", "left")
+    known = stored(reputation, "host-reputation")
+    rated = rows.join(sized(known.select("host", "bad_rate", "bad_floor"), 200_000), "host", "left")
+    rated = rated.withColumns({"domain": registered_domain(F.col("host")), "suffix": public_suffix(F.col("host"))})
+    for level in ("domain", "suffix"):
+        rates = stored(known.groupBy(level).agg(F.first(f"{level}_rate").alias(f"{level}_rate")), f"{level}-reputation")
+        rated = rated.join(sized(rates, 200_000), level, "left")
+    first = known.select("overall_rate").first()
+    above = F.when(F.col("host") != "", F.coalesce("domain_rate", "suffix_rate", F.lit(first and first.overall_rate).cast("double")))
+    rated = rated.withColumns({"bad_rate": F.coalesce("bad_rate", above), "bad_floor": F.coalesce("bad_floor", bad_floor(above, F.lit(0)))})
     rule = matching_rule(rules, F.col("host"), F.col("path"))
     by_host = F.when(F.col("bad_floor") > MOST_BAD, "block").otherwise("allow")
     return rated.withColumn("found", rule).select("id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "bad_rate", "bad_floor")

@@ -39,6 +39,16 @@ def test_few_pages_lean_on_the_domain(spark):
     assert all(0 <= r.bad_floor < r.bad_rate for r in rates.values())
 
 
+def test_hosts_without_labelled_pages_lean_on_the_nearest_level(spark):
+    rows = [(f"h{i % 9}.bad.com", True) for i in range(300)] + [("good.com", False)] * 900 + [("a.worse.xyz", True)] * 200
+    known = host_reputation(spark.createDataFrame(rows, "host string, bad boolean"))
+    hosts = {"new.bad.com": "block", "bad.com": "block", "new.good.com": "allow", "other.com": "allow", "other.xyz": "block", "other.org": "allow"}
+    pages = spark.createDataFrame([(h, f"http://{h}/x") for h in hosts] + [(None, None)], "page_id string, url string")
+    found = {r.id: r for r in filter_urls(pages, known, []).collect()}
+    assert {h: r.verdict for h, r in found.items()} == hosts | {None: "allow"}
+    assert found["other.org"].bad_rate == pytest.approx(501 / 1402) and found[None].bad_rate is None
+
+
 def test_pages_take_the_labels_of_their_text(spark, documents):
     docs = documents([(1, "Good  text\nhere & there"), (2, "Bad text"), (3, None), (4, "Bad text")])
     labels = spark.createDataFrame([(1, 1, 0), (2, 1, 1), (4, 0, 0), (3, 0, 0)], "doc_id long, quality int, toxic int")
