@@ -14,7 +14,7 @@ from permitflow.llm.compression_quality import compression_quality
 from permitflow.llm.decontamination import benchmark_hits, hit_words, is_contaminated
 from permitflow.llm.host_reputation import UrlRule, filter_urls, host_reputation, page_outcomes
 from permitflow.llm.page_text import page_text
-from permitflow.llm.personal_data import KINDS, described_spans, fit_span_judge, personal_data
+from permitflow.llm.personal_data import KINDS, described_spans, found_personal_data
 from permitflow.llm.repeated_passages import repeated_passages
 from permitflow.llm.sampled_pieces import sampled_pieces
 from permitflow.llm.shingle_join import Likeness, shingle_components
@@ -91,7 +91,7 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: strict finds counted by kind, and all spans to redact."""
     docs = table(spark, folder, "documents")
-    found = personal_data(docs, fit_span_judge(docs))
+    found = found_personal_data(docs)
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(described_spans("base").cast("binary"), 256).alias("base_sha256"), described_spans("spans").alias("spans"))

@@ -3,8 +3,8 @@
 Strict patterns with checks (number ranges, check digits) find email addresses,
 ip addresses, card and phone numbers. Generators with looser patterns propose
 more spans, which may overlap. Boosted trees score each by its format and the
-text around it, and a threshold per kind, calibrated on held-out candidates,
-decides which are taken. Everything runs as Spark expressions on whole texts.
+text around it, and a threshold per kind, calibrated on all candidates, decides
+which are taken. Everything runs as Spark expressions on whole texts.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ LOOSE_NUMBER = r"\(?[0-9](?:[ ().\/-]{0,2}[0-9]){6,18}+(?![0-9])"
 LOCAL_NUMBER = r"(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .\/-]{1,2}[0-9]{3,4}[ .\/-][0-9]{3,4}(?![0-9])"
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_CANDIDATES = 20_000
+SAMPLE_CANDIDATES = 5_000  # different ones of each kind that the trees are fitted on
 TREES, DEPTH = 12, 3
-PRECISION = 0.95  # least share of right spans among held-out candidates above the threshold
+PRECISION = 0.95  # least share of right spans among candidates above the threshold
 CONTEXT = 24  # characters of text looked at before a span
 
 SPAN = "struct<start:int,end:int,text:string,before:string>"
@@ -178,36 +178,53 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def fit_span_judge(docs: DataFrame, sample: int = SAMPLE_CANDIDATES, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge:
-    """Fit the trees on at most `sample` candidates of the first documents read.
+    """Fit the trees on about `sample` different candidates of each kind, and the thresholds on all candidates.
 
     A candidate counts as right if a strict span covers most of it. The trees
     don't see what made the strict pattern match, so they learn the look and
     surroundings of personal data, and find it where the strict form is broken.
-    The threshold of a kind is the least score above which `PRECISION` of the
-    held-out candidates are right; without one, the kind takes no candidates.
+    The threshold of a kind is the least score above which `PRECISION` of its
+    candidates are right; without one, the kind takes no candidates.
     """
-    spans = _candidates(docs, id_col, text_col).filter(F.size("proposed") > 0)
-    one = spans.select("base", F.explode("proposed").alias("c"))
+    return _fitted(_candidates(docs, id_col, text_col), sample)
+
+
+def _fitted(candidates: DataFrame, sample: int = SAMPLE_CANDIDATES) -> SpanJudge:
+    one = candidates.select("base", F.explode("proposed").alias("c"))
     right = F.exists("base", lambda b: (F.least(b["end"], F.col("c.end")) - F.greatest(b["start"], F.col("c.start"))) * 2 > F.col("c.end") - F.col("c.start"))
-    rows = one.select("c.kind", right.cast("double").alias("label"), *(F.col("c.numbers")[i].alias(f"n{i}") for i in range(13))).limit(sample)
-    rows = stored(rows.withColumn("held_out", F.rand(7) < 0.3), "span-candidates")
-    if rows.filter("not held_out").select("label").distinct().count() < 2:
+    rows = one.select("c.kind", right.cast("double").alias("label"), "c.numbers")
+    # Equal candidates become one row with their number, so many copies of a text don't fill the sample.
+    rows = stored(rows.groupBy("kind", "label", "numbers").agg(F.count("*").alias("times")), "span-candidates")
+    sizes = {(r.kind, r.label): r["count"] for r in rows.groupBy("kind", "label").count().collect()}
+    if len({label for _, label in sizes}) < 2:
         return SpanJudge()
+    part = F.lit(0.0)
+    for kind in KINDS:
+        part = F.when(F.col("kind") == kind, sample / max(1, sum(n for (k, _), n in sizes.items() if k == kind))).otherwise(part)
+    place = F.pmod(F.xxhash64("kind", "label", "numbers"), F.lit(1 << 20)) / (1 << 20)
+    chosen = rows.filter(place < part).select("label", F.log1p("times").alias("weight"), *(F.col("numbers")[i].alias(f"n{i}") for i in range(13)))
+    chosen = chosen.coalesce(1).sortWithinPartitions(*chosen.columns)
     assembled = VectorAssembler(inputCols=[f"n{i}" for i in range(13)], outputCol="features")
-    model = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(assembled.transform(rows.filter("not held_out")).coalesce(1))
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(assembled.transform(chosen))
     judge = SpanJudge([(w, t.toDebugString) for w, t in zip(model.treeWeights, model.trees)])
-    numbers = F.array(*(F.col(f"n{i}") for i in range(13)))
-    scores = rows.filter("held_out").select("kind", "label", F.round(judge.score(numbers), 6).alias("score")).groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).collect()
+    scored = rows.select("kind", "label", "times", F.round(judge.score(F.col("numbers")), 6).alias("score"))
+    scores = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("times")).alias("right"), F.sum("times").alias("all")).collect()
     thresholds = {}
     for kind in KINDS:
         right_above = all_above = 0.0
         for r in sorted((r for r in scores if r.kind == kind), key=lambda r: -r.score):
             right_above, all_above = right_above + r.right, all_above + r["all"]
             if right_above >= PRECISION * all_above:
-                thresholds[kind] = r.score
+                thresholds[kind] = r.score - 1e-6  # scores are rounded here
     return SpanJudge(judge.trees, thresholds)
 
 
+def found_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`personal_data` by a judge fitted on the same documents, whose texts are searched only once."""
+    candidates = stored(_candidates(docs, id_col, text_col), "located-spans")
+    return _judged(candidates, _fitted(candidates))
+
+
 def personal_data(docs: DataFrame, judge: SpanJudge, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per input row: id, `base` spans by strict patterns, and all `spans`, as (kind, start, end).
 
@@ -216,7 +233,10 @@ def personal_data(docs: DataFrame, judge: SpanJudge, id_col: str = "doc_id", tex
     kind's threshold, no strict span overlaps it, and no better candidate does.
     A null text counts as empty. Ids may be null or repeated.
     """
-    rows = _candidates(docs, id_col, text_col)
+    return _judged(_candidates(docs, id_col, text_col), judge)
+
+
+def _judged(rows: DataFrame, judge: SpanJudge) -> DataFrame:
     least = F.lit(float("inf"))
     scored = F.transform("proposed", lambda c: F.struct(judge.score(c["numbers"]).alias("score"), c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")))
 

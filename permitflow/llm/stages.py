@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.llm.decontamination import benchmark_hits, hit_words, is_contaminated
-from permitflow.llm.personal_data import fit_span_judge, personal_data, redacted
+from permitflow.llm.personal_data import found_personal_data, redacted
 from permitflow.llm.sampled_pieces import sampled_pieces
 from permitflow.llm.shingle_join import Likeness, shingle_components
 from permitflow.llm.storage import sized, stored
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the text by its kind in brackets; n_chars follows the text."""
-    found = personal_data(_whole_rows(docs), fit_span_judge(docs), id_col="row")
+    found = found_personal_data(_whole_rows(docs), id_col="row")
     text = redacted(F.col("id.text"), F.col("spans"))
     changed = {"text": text, "n_chars": F.when(F.size("spans") > 0, F.length(text).cast("long")).otherwise(F.col("id.n_chars"))}
     return found.select(*(changed.get(c, F.col("id")[c]).alias(c) for c in docs.columns))

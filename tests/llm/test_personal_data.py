@@ -58,6 +58,15 @@ def test_judge_adds_broken_forms(documents, judge):
     assert rows == {1: (0, "phone:5:19"), 2: (0, "email:9:32"), 3: (0, ""), 4: (0, ""), 5: (1, "phone:0:17")}
 
 
+def test_a_kind_behind_many_others_gets_its_threshold(documents):
+    rows = [(i, f"call +1 (017) 555-{i:04} or in {i:04}/5678/90") for i in range(300)] + [(i, f"write to x{i}@mail.example.com today") for i in range(300, 310)]
+    judges = [fit_span_judge(documents(r).coalesce(1), sample=50) for r in (rows, rows[::-1])]
+    assert {"email", "phone"} <= set(judges[0].thresholds)
+    assert judges[0].thresholds == judges[1].thresholds
+    rules = [[(weight, text.split("\n", 1)[1]) for weight, text in j.trees] for j in judges]
+    assert rules[0] == rules[1]
+
+
 def test_redaction(documents, judge):
     docs = documents([(1, "é a@b.cd, 10.0.0.1"), (2, "none"), (3, None)])
     found = personal_data(docs, judge).join(docs, F.col("id") == F.col("doc_id"))
