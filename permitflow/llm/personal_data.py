@@ -138,7 +138,7 @@ def tree_expression(description: str, numbers: Column) -> Column:
 
 def _number_kind(span: Column) -> Column:
     digits = F.length(_digits(span["text"]))
-    return F.when(span["text"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").when(digits >= 13, "card").otherwise("phone")
+    return F.when(span["text"].rlike(r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$"), "ip").when(digits >= 13, "card").otherwise("phone")
 
 
 def _located(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
@@ -151,6 +151,31 @@ def _located(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return rows.drop(*(f"{k}_{x}" for k in patterns for x in ("found", "between")))
 
 
+def _disproved(kind: Column, span: Column) -> Column:
+    """Whether a candidate can't be what it was proposed as.
+
+    Addresses don't end in a digit or a single letter, or run over the end of a
+    sentence. Parts of longer words, amounts, dates, decimals and numbers with two
+    slashes are no phone or card numbers.
+    """
+    text = span["text"]
+    address = text.rlike(r"[0-9]$|[^A-Za-z0-9][A-Za-z]$|[A-Za-z0-9]\. [A-Z]")
+    number = span["before"].rlike(r"[\w$€£]$") | text.rlike(r"/.*/|^[0-9]+\.[0-9]+$|^(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]")
+    return F.when(kind == "email", address).when(kind == "ip", ~_valid_ip(span)).when(kind == "card", number).otherwise(number | ~F.length(_digits(text)).between(7, 15))
+
+
+def _loosened(kind: str, span: Column) -> list[Column]:
+    """Looser ways to write a strict span, as the generators find them."""
+    text = span["text"]
+    if kind == "email":
+        name, host = F.substring_index(text, "@", 1), F.substring_index(text, "@", -1)
+        return [F.concat(name, F.lit(" (at) "), F.replace(host, F.lit("."), F.lit(" (dot) "))), F.concat(name, F.lit("[at]"), F.replace(host, F.lit("."), F.lit("[dot]"))), F.concat(name, F.lit(" @ "), host)]
+    if kind == "phone":
+        local = F.regexp_replace(text, r"^\+[0-9]{1,3}[ .-]*", "")
+        return [local, F.trim(F.regexp_replace(local, "[^0-9]+", " "))]
+    return [F.regexp_replace(text, "[ -]", ".")] if kind == "card" else []
+
+
 def _is_kind(kind: str) -> Callable[[Column], Column]:
     return lambda span: span["kind"] == kind
 
@@ -160,7 +185,7 @@ def _apart(a: Column, b: Column) -> Column:
 
 
 def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, `base` spans with their kind, and `proposed` spans with kind and features."""
+    """id, `base` spans with their kind, `proposed` spans with kind, features and whether a check disproves them, and `loosened` base spans with kind and features."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = _located(rows, {k: p for k, (p, _) in STRICT.items()} | {"loose_email": LOOSE_EMAIL, "loose_number": LOOSE_NUMBER, "local_number": LOCAL_NUMBER}).drop("text")
 
@@ -170,19 +195,28 @@ def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def described(kind: str | Callable[[Column], Column]) -> Callable[[Column], Column]:
         name = kind if callable(kind) else lambda span: F.lit(kind)
-        return lambda span: F.struct(name(span).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.array(*features(span)).alias("numbers"))
+        return lambda span: F.struct(name(span).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), F.array(*features(span)).alias("numbers"), F.coalesce(_disproved(name(span), span), F.lit(False)).alias("disproved"))
+
+    def loosened(kind: str) -> Callable[[Column], Column]:
+        written = lambda span: [F.struct(text.alias("text"), span["before"].alias("before")) for text in _loosened(kind, span)]
+        return lambda span: F.array(*(F.struct(F.lit(kind).alias("kind"), F.array(*features(s)).alias("numbers")) for s in written(span)))
 
     base = F.concat(*(F.transform(F.filter(k, valid), kind_of(k)) for k, (_, valid) in STRICT.items()))
-    proposed = F.concat(F.transform("loose_email", described("email")), F.transform("loose_number", described(_number_kind)), F.transform("local_number", described("phone")))
-    return rows.select("id", base.alias("base"), proposed.alias("proposed"))
+    # A wrong check digit doesn't show in a number's looks, so the trees couldn't tell.
+    numbers = F.filter("loose_number", lambda span: (_number_kind(span) != "card") | _valid_card(span))
+    proposed = F.concat(F.transform("loose_email", described("email")), F.transform(numbers, described(_number_kind)), F.transform("local_number", described("phone")))
+    loose = F.concat(*(F.flatten(F.transform(F.filter(k, STRICT[k][1]), loosened(k))) for k in ("email", "card", "phone")))
+    return rows.select("id", base.alias("base"), proposed.alias("proposed"), loose.alias("loosened"))
 
 
 def fit_span_judge(docs: DataFrame, sample: int = SAMPLE_CANDIDATES, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge:
     """Fit the trees on about `sample` different candidates of each kind, and the thresholds on all candidates.
 
-    A candidate counts as right if a strict span covers most of it. The trees
-    don't see what made the strict pattern match, so they learn the look and
-    surroundings of personal data, and find it where the strict form is broken.
+    A candidate counts as right if a strict span covers most of it, and as wrong
+    if a check disproves it; others don't count. Strict spans written in looser
+    forms are right, too. The trees don't see what made the strict pattern match,
+    so they learn the look and surroundings of personal data, and find it where
+    the strict form is broken.
     The threshold of a kind is the least score above which `PRECISION` of its
     candidates are right; without one, the kind takes no candidates.
     """
@@ -192,7 +226,8 @@ def fit_span_judge(docs: DataFrame, sample: int = SAMPLE_CANDIDATES, id_col: str
 def _fitted(candidates: DataFrame, sample: int = SAMPLE_CANDIDATES) -> SpanJudge:
     one = candidates.select("base", F.explode("proposed").alias("c"))
     right = F.exists("base", lambda b: (F.least(b["end"], F.col("c.end")) - F.greatest(b["start"], F.col("c.start"))) * 2 > F.col("c.end") - F.col("c.start"))
-    rows = one.select("c.kind", right.cast("double").alias("label"), "c.numbers")
+    rows = one.select("c.kind", F.when(right, 1.0).when(F.col("c.disproved"), 0.0).alias("label"), "c.numbers").filter("label is not null")
+    rows = rows.unionByName(candidates.select(F.explode("loosened").alias("c")).select("c.kind", F.lit(1.0).alias("label"), "c.numbers"))
     # Equal candidates become one row with their number, so many copies of a text don't fill the sample.
     rows = stored(rows.groupBy("kind", "label", "numbers").agg(F.count("*").alias("times")), "span-candidates")
     sizes = {(r.kind, r.label): r["count"] for r in rows.groupBy("kind", "label").count().collect()}

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from permitflow.llm.personal_data import SpanJudge, described_spans, fit_span_judge, personal_data, redacted
+from permitflow.llm.personal_data import SpanJudge, described_spans, fit_span_judge, found_personal_data, personal_data, redacted
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -67,6 +67,13 @@ def test_a_kind_behind_many_others_gets_its_threshold(documents):
     assert rules[0] == rules[1]
 
 
+def test_spelt_out_forms_in_the_fitted_texts_are_taken(documents):
+    strict = [(i, f"write to ann{i}@mail.example.com or call +1 (017) 555-{i:04} now, not {i:04}/5678/90; card 4111 1111 1111 1111, not 4111 1111 1111 1112") for i in range(60)]
+    loose = [(i, f"write to bob{i} (at) mail (dot) example (dot) com today, or call (017) 555-{i:04} now; card 4111.1111.1111.1111") for i in range(60, 260)]
+    found = found_personal_data(documents(strict + loose)).filter("id >= 60").select(F.transform("spans", lambda s: s["kind"]).alias("kinds")).collect()
+    assert [r.kinds for r in found] == [["email", "card", "phone"]] * 200
+
+
 def test_redaction(documents, judge):
     docs = documents([(1, "é a@b.cd, 10.0.0.1"), (2, "none"), (3, None)])
     found = personal_data(docs, judge).join(docs, F.col("id") == F.col("doc_id"))
