@@ -11,6 +11,7 @@ test the Spark plans against.
 from __future__ import annotations
 
 from permitflow.functions.keys import COORDINATES, JOB_TYPE_COLUMNS, LOCATION_COLUMNS
+from permitflow.functions.rules import COST_TIERS, JOB_TYPE_DESCRIPTIONS, OTHER_JOB_TYPE
 from permitflow.session import PERIOD_AS_OF, PERIOD_RUN_TS
 from permitflow.sources.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
 
@@ -61,6 +62,12 @@ def staged_select(source: str) -> str:
     FROM {source}"""
 
 
+# The highest tier whose lower bound a cost reaches; a missing cost is in the top tier, one below zero in the lowest.
+_TIER_NAMES = ", ".join(f"'{tier}'" for tier, *_ in COST_TIERS)
+_TIERS_REACHED = " + ".join(f"CAST(s.initial_cost >= {least} AS INTEGER)" for _, _, least, _ in COST_TIERS[1:])
+COST_TIER_SQL = f"[{_TIER_NAMES}][coalesce(1 + {_TIERS_REACHED}, {len(COST_TIERS)})]"
+
+
 def enriched_select(staged: str, extra: str = "") -> str:
     """Enriched rows of a staged relation; `extra` carries more staged columns along."""
     days = "CAST(date_diff('day', s.filing_date, s.latest_action_date) AS INTEGER)"
@@ -73,10 +80,7 @@ def enriched_select(staged: str, extra: str = "") -> str:
         {days} AS days_in_review,
         CAST(date_diff('day', s.filing_date, s.approval_date) AS INTEGER) AS days_to_approval,
         coalesce(c.is_active = TRUE AND {days} > 180, FALSE) AS is_at_risk,
-        CASE WHEN s.initial_cost < 100000 THEN '<100K'
-             WHEN s.initial_cost < 500000 THEN '100K-500K'
-             WHEN s.initial_cost < 2000000 THEN '500K-2M'
-             ELSE '2M+' END AS cost_bucket,
+        {COST_TIER_SQL} AS cost_bucket,
         s.load_timestamp, {RUN_TS_SQL} AS update_timestamp{extra}
     FROM {staged} s LEFT JOIN job_status_codes c ON s.job_status_code = c.status_code"""
 
@@ -102,10 +106,9 @@ def dim_location_select(enriched: str) -> str:
     FROM {enriched} GROUP BY {cols}"""
 
 
-# Work type labels; any other code, or none, is `Other`.
-WORK_TYPE_LABELS_SQL = """MAP {'NB': 'New Building', 'A1': 'Major Alteration', 'A2': 'Minor Alteration',
-        'A3': 'Minor Alteration', 'DM': 'Demolition'}"""
-WORK_TYPE_SQL = f"coalesce(({WORK_TYPE_LABELS_SQL})[job_type_code], 'Other')"
+# The label table, written out as a SQL map; codes that it lacks get the label for other work.
+_WORK_LABELS = ", ".join(f"'{code}': '{label}'" for code, label in JOB_TYPE_DESCRIPTIONS)
+WORK_TYPE_SQL = f"coalesce((MAP {{{_WORK_LABELS}}})[job_type_code], '{OTHER_JOB_TYPE}')"
 
 
 def dim_job_type_select(enriched: str) -> str:
@@ -149,10 +152,8 @@ DIM_DATE_SELECT = f"""SELECT CAST(d AS DATE) AS date_key, CAST(d AS DATE) AS dat
         CAST(date_trunc('year', d) AS DATE) AS year_start_date
     FROM range(DATE '2000-01-01', {CALENDAR_END_SQL}, INTERVAL 1 DAY) t(d)"""
 
-DIM_COST_BUCKET_SELECT = """SELECT * FROM (VALUES
-        ('<100K', 1, 0, 100000), ('100K-500K', 2, 100000, 500000),
-        ('500K-2M', 3, 500000, 2000000), ('2M+', 4, 2000000, NULL))
-    t(cost_bucket, sort_order, min_cost, max_cost)"""
+_TIER_ROWS = ", ".join(f"('{tier}', {rank}, {least}, {'NULL' if below is None else below})" for tier, rank, least, below in COST_TIERS)
+DIM_COST_BUCKET_SELECT = f"SELECT * FROM (VALUES {_TIER_ROWS}) t(cost_bucket, sort_order, min_cost, max_cost)"
 
 # The whole full build as named relations.
 FULL_BUILD_CTES = f"""staged AS ({staged_select('job_filings')}),

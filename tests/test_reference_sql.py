@@ -103,9 +103,12 @@ def test_replay_matches_reference_sql(spark, data_dir, name):
     _check(spark, os.path.join(data_dir, "sf0.001"), job, sql)
 
 
-def test_stream_sql_states_the_replay(data_dir):
-    """The stream statements agree with the replay statements they restate."""
-    con = C.duck(os.path.join(data_dir, "odd"))
-    _, staged = C.sql_rows(con, deliveries.STREAM_STAGE_FILINGS_SQL)
-    _, counts = C.sql_rows(con, deliveries.STREAM_STAGE_COUNTS_SQL)
-    assert counts == stage and len(staged) > 0
+def test_stream_sql_states_the_batch_results(spark, data_dir):
+    """Streamed stage counts end where a full build does, and every filing in the streamed fact was staged."""
+    folder = os.path.join(data_dir, "odd")
+    con = C.duck(folder)
+    cols, counts = C.sql_rows(con, deliveries.STREAM_STAGE_COUNTS_SQL)
+    assert counts == C.spark_rows(jobs.stage_counts(spark, folder), cols)
+    (staged, staged_rows), (fact, fact_rows) = (C.sql_rows(con, sql) for sql in (deliveries.STREAM_STAGE_FILINGS_SQL, deliveries.STREAM_FACT_UPSERT_SQL))
+    ids = {r[staged.index("job_id")] for r in staged_rows}
+    assert fact_rows and {r[fact.index("job_id")] for r in fact_rows} <= ids
