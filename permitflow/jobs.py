@@ -26,6 +26,7 @@ from permitflow.operators.merge import high_water_mark, latest_per_key, merge_up
 from permitflow.operators.reporting import reporting_from_latest
 from permitflow.operators.reporting import reporting_table as star_reporting
 from permitflow.operators.staging import stage_filings as stage_rows
+from permitflow.plans import monthly_fact
 from permitflow.plans.build import BuildState, delivery_runs, full_build as build_all, incremental_run, replay
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import fresh_folder, run_settings
@@ -108,6 +109,16 @@ def incremental_build_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replayed_states(spark, folder, "replay")[-1].table("reporting")
 
 
+def monthly_fact_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every delivery into a fact stored by filing month; return what each merge did to each month."""
+    runs = replayed_states(spark, folder, "monthly_fact_runs", tables=("staging", "enriched"))
+    wh = Warehouse(spark, fresh_folder(spark, "monthly_fact"))
+    table = monthly_fact.merge_runs(wh, [(r.run_key, wh.read(r.state["enriched"][-1]["path"])) for r in runs])
+    dates = F.array(*[F.to_date(F.lit(r.run_key), "yyyyMMdd") for r in runs])
+    history = monthly_fact.merge_history(wh, table)
+    return history.select(dates[F.col("merge")].alias("run_date"), *history.columns[1:])
+
+
 def last_run(spark: SparkSession, folder: str, table: str) -> BuildState:
     """A full build over all deliveries but the last, then one incremental run over all rows.
 

@@ -13,6 +13,7 @@ import pytest
 import compare as C
 from permitflow import jobs
 from permitflow.operators import dims, enrich, fact, history, merge, metrics, quality, reporting, reports, staging
+from permitflow.plans import monthly_fact
 from permitflow.streaming import deliveries
 
 CASES = {
@@ -71,6 +72,7 @@ CASES = {
 REPLAY_CASES = {
     "incremental_build_replay": (jobs.incremental_build_replay, reporting.INCREMENTAL_BUILD_REPLAY_SQL),
     "replay_full_reconciliation": (jobs.replay_full_reconciliation, reporting.REPLAY_FULL_RECONCILIATION_SQL),
+    "monthly_fact_merge": (jobs.monthly_fact_merge, monthly_fact.MONTHLY_FACT_MERGE_SQL),
     "run_snapshots_at_risk": (jobs.run_snapshots_at_risk, reporting.RUN_SNAPSHOTS_AT_RISK_SQL),
 }
 
