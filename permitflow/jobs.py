@@ -16,8 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.operators import approx, history, metrics, models, quality, reports
+from permitflow.operators import approx, backlog, history, metrics, models, quality, reports, survival, tax_lots
 from permitflow.operators import dims as dims_ops
+from permitflow.operators import map_layers as layers
 from permitflow.operators.enrich import enrich_filings as enrich_rows
 from permitflow.operators.fact import fact_filings as fact_rows_full
 from permitflow.operators.fact import latest_enriched
@@ -315,6 +316,11 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
     return reports.map_points(full_build_reporting(spark, folder))
 
 
+def map_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every geolocated job, summed up in map cells at three zoom levels."""
+    return layers.map_layers(full_build_reporting(spark, folder))
+
+
 def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
     """Run the six dashboard result sets over one stored reporting table.
 
@@ -529,6 +535,17 @@ def status_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(wh.write(hist.sortWithinPartitions("job_id", "valid_from"), "status_history"))
 
 
+def filing_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that changed from one delivered version of a filing to the next, written as a table."""
+    wh = Warehouse(spark, fresh_folder(spark, "change_log"))
+    return wh.read(wh.write(history.filing_change_log(staged_rows(spark, folder)), "change_log"))
+
+
+def stage_duration_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How long filings stay in each stage, and how many go on to approval, by month of entry."""
+    return history.stage_duration_trend(enriched_rows(spark, folder))
+
+
 def job_number_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The filings under each job number, rolled up."""
     return history.job_number_rollup(latest_version_per_job(spark, folder), status_lookup(spark, folder))
@@ -544,6 +561,34 @@ def tax_lot_address_variants(spark: SparkSession, folder: str) -> DataFrame:
     return history.tax_lot_address_variants(staged_rows(spark, folder))
 
 
+def tax_lot_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per real tax lot, whatever the spellings it is delivered in."""
+    return tax_lots.tax_lot_register(latest_enriched(enriched_rows(spark, folder)))
+
+
+def site_projects(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings of a tax lot that run at the same time, as one building project."""
+    return tax_lots.site_projects(latest_enriched(enriched_rows(spark, folder)))
+
+
+# ---------------------------------------------------------------- approval times
+
+
+def approval_survival_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of filings still unapproved after any number of days, by job type."""
+    return survival.approval_survival(full_build_reporting(spark, folder))
+
+
+def approval_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings under review that should be approved within 30, 90, 180 and 365 days."""
+    return survival.approval_forecast(full_build_reporting(spark, folder))
+
+
+def review_backlog_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings that wait for approval, and those that join and leave the queue, by borough and month."""
+    return backlog.review_backlog_trend(full_build_reporting(spark, folder), run_settings(spark).as_of)
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.parsing import is_decimal_text, parse_cost, parse_us_date
 from permitflow.operators.build_sql import STAGED_ORDER, cost_sql, date_sql, over_full_build
-from permitflow.sources.schemas import RAW_COLUMNS
+from permitflow.operators.merge import version_order
+from permitflow.sources.schemas import RAW_COLUMNS, STAGED_COLUMNS
 
 TOP_LOTS = 20
 TAX_LOT = ("borough", "block", "lot")
+APPROVED_STAGES = ("APPROVED", "PERMIT_ISSUED", "COMPLETED")
+# Columns whose changes are logged: all that describe the filing, not its delivery.
+COMPARED = tuple(c for c in STAGED_COLUMNS if c not in ("job_id", "dob_run_date", "load_timestamp", "update_timestamp"))
 
 
 def job_version_history(staged: DataFrame) -> DataFrame:
@@ -98,6 +102,56 @@ def status_history_scd2(enriched: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def stage_duration_trend(enriched: DataFrame) -> DataFrame:
+    """Per stage and month of entry: stays, those still open, those followed by approval, and their length.
+
+    A stay lasts from the version that enters a stage to the next one in another
+    stage. Lengths are calendar days of ended stays; the median is exact.
+    """
+    in_time = Window.partitionBy("job_id").orderBy("load_timestamp")
+    versions = _versions(enriched).select(
+        "job_id", "load_timestamp", "stage_group", F.lag("stage_group").over(in_time).alias("before"), F.row_number().over(in_time).alias("nth")
+    )
+    entered = versions.filter((F.col("nth") == 1) | ~F.col("stage_group").eqNullSafe(F.col("before")))
+    stays = entered.select(
+        "stage_group",
+        F.to_date("load_timestamp").alias("since"),
+        F.to_date(F.lead("load_timestamp").over(in_time)).alias("until"),
+        F.lead("stage_group").over(in_time).alias("next_stage"),
+    )
+    days = F.datediff("until", "since")
+    return stays.groupBy("stage_group", F.trunc("since", "month").alias("entered_month")).agg(
+        F.count("*").alias("stays"),
+        F.count_if(F.col("until").isNull()).alias("open_stays"),
+        F.count_if(F.col("next_stage").isin(*APPROVED_STAGES)).alias("approved_next"),
+        F.avg(days).alias("avg_days"),
+        F.median(days).alias("median_days"),
+    )
+
+
+def _value_text(column: str):
+    """A staged value as text: coordinates with six decimals, all else as Spark writes it."""
+    value = F.col(column)
+    return (value.cast("decimal(12,6)") if column in ("latitude", "longitude") else value).cast("string")
+
+
+def filing_change_log(staged: DataFrame) -> DataFrame:
+    """One row per value that differs between a filing's version and the one before.
+
+    A filing's rows with one load time are copies; if they differ, the one that counts
+    as the latest elsewhere stands for the version, which is the greatest by the same column order.
+    """
+    order = version_order(STAGED_COLUMNS, "job_id")
+    dated = staged.filter("job_id is not null and load_timestamp is not null")
+    versions = dated.groupBy("job_id", "load_timestamp").agg(F.max(F.struct(*[c for c in order if c != "load_timestamp"])).alias("v"))
+    versions = versions.select("job_id", "load_timestamp", "v.*").select("job_id", "load_timestamp", F.struct(*[_value_text(c).alias(c) for c in COMPARED]).alias("now"))
+    in_time = Window.partitionBy("job_id").orderBy("load_timestamp")
+    pairs = versions.withColumn("was", F.lag("now").over(in_time)).filter("was is not null")
+    values = [F.struct(F.lit(c).alias("column_name"), F.col("was")[c].alias("old_value"), F.col("now")[c].alias("new_value")) for c in COMPARED]
+    changed = F.filter(F.array(*values), lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return pairs.select("job_id", F.col("load_timestamp").alias("changed_at"), F.inline(changed))
+
+
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """Contents delivered more than once, equal in all columns but the run date."""
     content = [c for c in RAW_COLUMNS if c != "dobrundate"]
@@ -251,6 +305,30 @@ SELECT job_id, load_timestamp AS valid_from, job_status_code, stage_group,
     lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) AS valid_to,
     lead(load_timestamp) OVER (PARTITION BY job_id ORDER BY load_timestamp) IS NULL AS is_current
 FROM starts""")
+STAGE_DURATION_TREND_SQL = over_full_build(", " + _VERSIONS_SQL + """,
+marked AS (SELECT *, lag(stage_group) OVER w AS before, row_number() OVER w AS nth
+    FROM versions WINDOW w AS (PARTITION BY job_id ORDER BY load_timestamp)),
+stays AS (SELECT stage_group, load_timestamp::DATE AS since, lead(load_timestamp::DATE) OVER w AS until, lead(stage_group) OVER w AS next_stage
+    FROM marked WHERE nth = 1 OR before IS DISTINCT FROM stage_group WINDOW w AS (PARTITION BY job_id ORDER BY load_timestamp))
+SELECT stage_group, date_trunc('month', since)::DATE AS entered_month, count(*) AS stays, count(*) FILTER (WHERE until IS NULL) AS open_stays,
+    count(*) FILTER (WHERE next_stage IN ('APPROVED', 'PERMIT_ISSUED', 'COMPLETED')) AS approved_next,
+    avg(until - since) AS avg_days, median(until - since) AS median_days
+FROM stays GROUP BY 1, 2""")
+
+
+def _text_sql(c: str) -> str:
+    return f"format('{{:.6f}}', {c})" if c.endswith("itude") else f"CAST({c} AS VARCHAR)"
+
+
+FILING_CHANGE_LOG_SQL = over_full_build(f""", kept AS (
+    SELECT * FROM staged WHERE job_id IS NOT NULL AND load_timestamp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY job_id, load_timestamp ORDER BY {STAGED_ORDER}) = 1),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY load_timestamp) AS nth FROM kept)
+""" + " UNION ALL ".join(
+    f"""SELECT job_id, b.load_timestamp AS changed_at, '{c}' AS column_name, {_text_sql('a.' + c)} AS old_value, {_text_sql('b.' + c)} AS new_value
+    FROM ordered a JOIN ordered b USING (job_id) WHERE b.nth = a.nth + 1 AND {_text_sql('a.' + c)} IS DISTINCT FROM {_text_sql('b.' + c)}"""
+    for c in COMPARED
+))
 DUPLICATE_DELIVERIES_SQL = """SELECT job_s1_no, load_timestamp, count(*) AS copies, count(DISTINCT dobrundate) AS runs,
     min(CAST(strptime(dobrundate, '%m/%d/%Y') AS DATE)) AS first_run
 FROM job_filings

@@ -12,7 +12,7 @@ import pytest
 
 import compare as C
 from permitflow import jobs
-from permitflow.operators import dims, enrich, fact, history, merge, metrics, quality, reporting, reports, staging
+from permitflow.operators import backlog, dims, enrich, fact, history, map_layers, merge, metrics, quality, reporting, reports, staging, survival, tax_lots
 from permitflow.plans import monthly_fact
 from permitflow.streaming import deliveries
 
@@ -58,6 +58,14 @@ CASES = {
     "top_tax_lots": (jobs.top_tax_lots, history.TOP_TAX_LOTS_SQL),
     "tax_lot_address_variants": (jobs.tax_lot_address_variants, history.TAX_LOT_ADDRESS_VARIANTS_SQL),
     "job_number_rollup": (jobs.job_number_rollup, history.JOB_NUMBER_ROLLUP_SQL),
+    "filing_change_log": (jobs.filing_change_log, history.FILING_CHANGE_LOG_SQL),
+    "stage_duration_trend": (jobs.stage_duration_trend, history.STAGE_DURATION_TREND_SQL),
+    "tax_lot_register": (jobs.tax_lot_register, tax_lots.TAX_LOT_REGISTER_SQL),
+    "site_projects": (jobs.site_projects, tax_lots.SITE_PROJECTS_SQL),
+    "approval_survival_by_type": (jobs.approval_survival_by_type, survival.APPROVAL_SURVIVAL_SQL),
+    "approval_forecast": (jobs.approval_forecast, survival.APPROVAL_FORECAST_SQL),
+    "review_backlog_trend": (jobs.review_backlog_trend, backlog.REVIEW_BACKLOG_TREND_SQL),
+    "map_layers": (jobs.map_layers, map_layers.MAP_LAYERS_SQL),
     "latest_version_per_job": (jobs.latest_version_per_job, merge.LATEST_VERSION_PER_JOB_SQL),
     "high_water_filter": (jobs.high_water_filter, merge.HIGH_WATER_FILTER_SQL),
     "merge_upsert": (jobs.merge_upsert, merge.MERGE_UPSERT_SQL),
