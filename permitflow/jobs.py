@@ -27,7 +27,7 @@ from permitflow.operators.merge import high_water_mark, latest_per_key, merge_up
 from permitflow.operators.reporting import reporting_from_latest
 from permitflow.operators.reporting import reporting_table as star_reporting
 from permitflow.operators.staging import stage_filings as stage_rows
-from permitflow.plans import monthly_fact
+from permitflow.plans import monthly_fact, report_set
 from permitflow.plans.build import BuildState, delivery_runs, full_build as build_all, incremental_run, replay
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import fresh_folder, run_settings
@@ -338,6 +338,14 @@ def dashboard_load(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def stored_report_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the reporting table once, write all ten reports from it, and return the figures of eight."""
+    wh = Warehouse(spark, fresh_folder(spark, "report_set"))
+    settings = run_settings(spark)
+    state = build_all(spark, raw_filings(spark, folder), status_lookup(spark, folder), wh, settings)
+    return report_set.as_figures(report_set.stored_report_set(wh, state.table("reporting"), settings.as_of), settings.as_of)
+
+
 def minimum_slice_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Which borough has the most at-risk jobs, straight from the raw filings."""
     return reports.at_risk_by_borough(latest_enriched(enriched_rows(spark, folder)))

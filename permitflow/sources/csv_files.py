@@ -1,16 +1,13 @@
 """CSV ingest and export of raw filings.
 
-Ingest comes in two forms. `ingest_csv` reads CSV files with Spark's CSV
-reader. `ingest_csv_bodies` takes a table of whole files (name, body),
-splits each body into records and fields with JVM regular expressions,
-and maps fields by the file's own header; each file is one row, so files
-spread over tasks and no file's records are gathered anywhere else.
-Either way, records whose field count is not the schema's are quarantined
-with their file name and text, and accepted rows get the load time.
-
-Export writes gzip CSV parts with a header in each, sized by an estimate
-of uncompressed bytes: rows per part are set from the widest row so that
-no part's estimate exceeds the cap unless a single row does.
+A CSV file is one row with its name and whole text, so files spread over
+tasks and no file's records are gathered anywhere else. JVM regular
+expressions split it into records and fields, and its own header says which
+column a field belongs to, whatever the order. Records that the header or the quoting
+rules don't fit are quarantined with their file name and whole text; nothing is skipped.
+
+Export writes gzip CSV parts with a header in each, kept under a cap on
+estimated uncompressed bytes.
 """
 
 from __future__ import annotations
@@ -18,7 +15,6 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +22,10 @@ from pyspark.sql import types as T
 from permitflow.functions.audit import audit_stamp
 from permitflow.sources.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS
 
-# One record: runs of plain characters, quoted sections (which may hold
-# commas, doubled quotes and line breaks) or commas, up to a line end
-# outside quotes (LF or CR LF). Possessive quantifiers keep the matcher
-# from backtracking on long fields.
-RECORD_PATTERN = r'((?:[^",\r\n]++|"(?:[^"]++|"")*+"|,)*+)\r?\n'
+# A record with its line end (LF or CR LF, or the end of the text). Quoted sections may hold
+# commas, doubled quotes and line breaks. If a quote is never closed, all the rest is one record.
+# Possessive quantifiers keep the matcher from backtracking on long fields.
+RECORD_PATTERN = r'(?s)(?!\z)(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+")*+(?:\r?\n|\z)|.++'
 # One field after its leading comma: a quoted section or plain text.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
@@ -49,100 +44,53 @@ def _unquote(field):
     return F.nullif(text, F.lit(""))
 
 
-def _fields(record):
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+def _written_fields(record):
+    """Fields as written, with their quotes."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def _records():
-    """The records of `body`; the last one counts with or without a line end."""
-    ended = F.when(F.endswith("body", F.lit("\n")) | (F.col("body") == ""), F.col("body")).otherwise(F.concat("body", F.lit("\n")))
-    return F.regexp_extract_all(ended, F.lit(RECORD_PATTERN), 1)
+    """The records of `body` without their line ends; the last one counts with or without one."""
+    found = F.regexp_extract_all("body", F.lit(RECORD_PATTERN), F.lit(0))
+    return F.transform(found, lambda record: F.regexp_replace(record, r"\r?\n\z", ""))
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each file: file name, record number (0 = header), text."""
-    return files.select(
-        "file_name",
-        F.posexplode(_records()).alias("record_no", "record"),
-    )
+    """One row per record: file name, the header's fields, record number (0 = header), text and fields as written."""
+    split = files.select("file_name", _records().alias("records"))
+    header = F.transform(_written_fields(F.try_element_at("records", F.lit(1))), _unquote)
+    return split.select("file_name", header.alias("header"), F.posexplode("records").alias("record_no", "record")).withColumn("written", _written_fields(F.col("record")))
 
 
 def ingest_csv_bodies(files: DataFrame, load_ts=None, columns=RAW_TEXT_COLUMNS) -> Ingested:
     """Parse whole CSV files held as text into raw filing rows.
 
-    `files` has columns file_name and body. Columns are named by each file's
-    header; an empty field is NULL and all other text is kept exactly.
-    Header-only files yield nothing. The header is read from the same row
-    as the file's records before they are exploded, so no join is needed.
+    `files` has columns file_name and body. An empty field is NULL and all other text
+    is kept exactly. Header-only files yield nothing. A record is accepted if it has a field
+    per column, each plain or wholly quoted, and if its file's header names every column.
     """
-    per_file = files.select(
-        "file_name", _records().alias("records")
-    ).select("file_name", "records", _fields(F.try_element_at("records", F.lit(1))).alias("header"))
-    data = (
-        per_file.select("file_name", "header", F.posexplode("records").alias("record_no", "record"))
-        .filter(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    n = len(columns)
-    ok = F.size("fields") == F.lit(n)
-    accepted = data.filter(ok).select(
-        *[
-            F.when(F.array_position("header", c) > 0, F.try_element_at("fields", F.array_position("header", c).cast("int")))
-            .alias(c)
-            for c in columns
-        ],
+    data = split_records(files).filter("record_no > 0")
+    # Fields and commas add up to the record unless some text is neither plain nor quoted.
+    whole = F.length(F.array_join("written", ",")) == F.length("record")
+    named = F.size(F.array_except(F.array(*[F.lit(c) for c in columns]), "header")) == 0
+    fits = (F.size("written") == len(columns)) & (F.size("header") == len(columns)) & whole & named
+    accepted = data.filter(fits).withColumn("fields", F.transform("written", _unquote)).select(
+        *[F.get("fields", F.array_position("header", c).cast("int") - 1).alias(c) for c in columns],
         F.col("file_name").alias("source_file"),
         audit_stamp(load_ts).alias("load_timestamp"),
     )
-    quarantined = data.filter(~ok).select(
-        F.col("file_name").alias("source_file"),
-        "record_no",
-        "record",
-        F.size("fields").alias("field_count"),
-    )
+    quarantined = data.filter(~fits).select(F.col("file_name").alias("source_file"), "record_no", "record", F.size("written").alias("field_count"))
     return Ingested(accepted, quarantined)
 
 
 def ingest_csv(spark: SparkSession, paths, load_ts=None, columns=RAW_TEXT_COLUMNS) -> Ingested:
     """Read CSV files (UTF-8, header, gzip allowed) into raw filing rows.
 
-    Every column is read as text against the declared schema. A file whose
-    header names other columns, or the same in another order, fails the read
-    instead of loading values into the wrong columns. Spark's reader
-    marks records with another field count as corrupt; those are
-    quarantined with their file and text.
+    A file is read whole by one task, which suits files of up to some hundred
+    megabytes, such as `export_csv_parts` writes.
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType(), True) for c in columns] + [T.StructField("_record", T.StringType(), True)]
-    )
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_record")
-        .csv(paths)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    accepted = df.filter(F.col("_record").isNull()).select(
-        *columns, "source_file", audit_stamp(load_ts).alias("load_timestamp")
-    )
-    # Spark does not run a query over raw CSV that reads the corrupt-record
-    # column alone (as a count of quarantined rows would), so the parse is
-    # kept once, in memory and on disk, and both outputs read from it.
-    quarantined = df.filter(F.col("_record").isNotNull()).select(
-        "source_file",
-        F.lit(None).cast("int").alias("record_no"),
-        F.col("_record").alias("record"),
-        F.lit(None).cast("int").alias("field_count"),
-        *columns,
-    )
-    return Ingested(accepted, quarantined)
+    files = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
+    return ingest_csv_bodies(files, load_ts, columns)
 
 
 def _as_text(df: DataFrame) -> DataFrame:
@@ -155,42 +103,41 @@ def _as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def rows_per_part(df: DataFrame, cap_bytes: int = CSV_CAP_BYTES) -> int:
-    """Rows per part so that header plus rows stays within the cap.
-
-    A row's estimate is its fields joined by commas plus a line end, in
-    UTF-8 bytes; only the widest row's estimate reaches Spark's driver.
-    """
-    text = _as_text(df)
-    header = sum(len(c.encode("utf-8")) + 1 for c in text.columns)
-    width = F.octet_length(F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in text.columns])) + F.lit(1)
-    widest = text.agg(F.max(width).alias("w")).collect()[0]["w"] or 1
-    return max(1, (cap_bytes - header) // widest)
-
-
 def export_csv_parts(df: DataFrame, path: str, cap_bytes: int = CSV_CAP_BYTES) -> str:
-    """Write `df` as gzip CSV parts under `path`, each with the header.
+    """Write `df` as gzip CSV parts under `path`, each with the header and within the cap.
 
-    Text is written exactly: the writer's default trimming of leading and
-    trailing spaces is turned off.
+    A row's estimate is its fields joined by commas plus a line end, in UTF-8
+    bytes. Rows per part follow from the widest row, so rows more than twice as wide as
+    the average are written apart, by their own average: one huge row doesn't make
+    all parts small. Only these two numbers reach Spark's driver.
 
     Each task writes its own parts, so the export runs in parallel; gzip
     parts are not splittable on read, so keeping many parts keeps reads
-    parallel too.
+    parallel too. Text is written exactly: the writer's trimming is turned off.
     """
-    n = rows_per_part(df, cap_bytes)
-    (
-        _as_text(df)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", n)
-        .csv(path)
-    )
-    return path
+    text = _as_text(df)
+    header = sum(len(c.encode("utf-8")) + 1 for c in text.columns)
+    width = F.octet_length(F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in text.columns])) + F.lit(1)
+    written = 0
+    while True:
+        rest = text.filter(width > written)
+        average, widest = rest.agg(F.avg(width), F.max(width)).first()
+        widest = widest or 1
+        upto = min(widest, int(2 * (average or 1)))
+        (
+            rest.filter(width <= upto)
+            .write.mode("append" if written else "errorifexists")
+            .option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("compression", "gzip")
+            .option("maxRecordsPerFile", max(1, (cap_bytes - header) // upto))
+            .csv(path)
+        )
+        if upto >= widest:
+            return path
+        written = upto
 
 
 def read_csv_parts(spark: SparkSession, path: str, columns=RAW_COLUMNS) -> DataFrame:

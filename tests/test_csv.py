@@ -9,11 +9,10 @@ import gzip
 import io
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from permitflow.sources import csv_files
-from permitflow.sources.csv_files import export_csv_parts, ingest_csv, ingest_csv_bodies, read_csv_parts, rows_per_part
+from permitflow.sources.csv_files import export_csv_parts, ingest_csv, ingest_csv_bodies, read_csv_parts
 from permitflow.sources.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS
 from rows import raw_frame, raw_row
 
@@ -83,7 +82,7 @@ def test_ingest_table_bodies_matches_python_csv(spark, data_dir):
     assert got.quarantined.count() == bad
 
 
-def test_ingest_files_with_spark_reader(spark, scratch):
+def test_ingest_files(spark, scratch):
     for name, body in _bodies():
         with open(os.path.join(scratch, name), "w", newline="") as f:
             f.write(body)
@@ -103,14 +102,12 @@ def test_export_parts_hold_cap_and_round_trip(spark, scratch):
     parts = sorted(glob.glob(os.path.join(path, "*.csv.gz")))
     assert len(parts) > 3
     header = ",".join(RAW_COLUMNS)
-    per = rows_per_part(df, cap)
     for p in parts:
         text = gzip.open(p, "rt", encoding="utf-8", newline="").read()
         assert text.startswith(header + "\n")
         recs = list(csv.reader(io.StringIO(text, newline="")))[1:]
         est = len(header.encode()) + 1 + sum(len(",".join(r).encode()) + 1 for r in recs)
         assert est <= cap or len(recs) == 1
-        assert len(recs) <= per
     back = read_csv_parts(spark, path)
     want = df.select(
         *[
@@ -128,11 +125,39 @@ def test_last_record_needs_no_line_end(spark):
     assert found.quarantined.collect() == []
 
 
-def test_file_with_other_column_order_is_refused(spark, scratch):
+def test_one_wide_row_does_not_multiply_the_parts(spark, scratch):
+    usual = [raw_row(job_s1_no=str(i)) for i in range(400)]
+    df = raw_frame(spark, [*usual, raw_row(job_s1_no="wide", street_name="W" * 20_000), raw_row(job_s1_no="wider", street_name="W" * 50_000)]).coalesce(1)
+    export_csv_parts(df, os.path.join(scratch, "parts"), 60_000)
+    assert len(glob.glob(os.path.join(scratch, "parts", "*.csv.gz"))) <= 10
+    assert read_csv_parts(spark, os.path.join(scratch, "parts")).count() == 402
+
+
+def test_columns_follow_each_files_header(spark, scratch):
     names = [RAW_TEXT_COLUMNS[1], RAW_TEXT_COLUMNS[0], *RAW_TEXT_COLUMNS[2:]]
-    for name, header in (("right", HEADER), ("swapped", ",".join(names))):
+    for name, header in (("right", HEADER), ("swapped", ",".join(names)), ("unknown", HEADER.replace("borough", "district"))):
         with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
-            f.write(header + "\n" + _record(job_s1_no="7"))
-    assert [r["job_s1_no"] for r in ingest_csv(spark, os.path.join(scratch, "right.csv")).accepted.collect()] == ["7"]
-    with pytest.raises(Exception, match="header"):
-        ingest_csv(spark, os.path.join(scratch, "swapped.csv")).accepted.collect()
+            f.write(header + "\n" + _record(job_s1_no="7", job_no="8"))
+    found = ingest_csv(spark, os.path.join(scratch, "*.csv"))
+    assert {(os.path.basename(r.source_file), r.job_s1_no, r.job_no) for r in found.accepted.collect()} == {("right.csv", "7", "8"), ("swapped.csv", "8", "7")}
+    assert [os.path.basename(r.source_file) for r in found.quarantined.collect()] == ["unknown.csv"]
+
+
+def test_malformed_text_is_kept(spark):
+    """Made-up records that break the quoting rules: all their text is in quarantine, none in the rows."""
+    bodies = {
+        "unclosed": ('x,y\n1,2\n"3,4\n5,6\n', [("1", "2")], ['"3,4\n5,6']),
+        "stray quote": ('x,y\n12" pipe,3"\n"a"b,1\n7,8\n', [("7", "8")], ['12" pipe,3"', '"a"b,1']),
+        "lone carriage return": ("x,y\r\na\rb,c\r\n", [("a\rb", "c")], []),
+        "empty line": ("x,y\n\n1,2\n", [("1", "2")], [""]),
+        "field count": ("x,y\n1\n1,2,3\n", [], ["1", "1,2,3"]),
+    }
+    files = spark.createDataFrame([(name, body) for name, (body, _, _) in bodies.items()], "file_name string, body string")
+    found = ingest_csv_bodies(files, columns=["x", "y"])
+    rows, kept = ({name: [] for name in bodies} for _ in range(2))
+    for r in found.accepted.collect():
+        rows[r.source_file].append((r.x, r.y))
+    for r in found.quarantined.orderBy("record_no").collect():
+        kept[r.source_file].append(r.record)
+    assert rows == {name: want for name, (_, want, _) in bodies.items()}
+    assert kept == {name: want for name, (_, _, want) in bodies.items()}
