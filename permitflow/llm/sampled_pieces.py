@@ -31,12 +31,13 @@ from permitflow.llm.token_counts import RUNS, SPACE_MARK, PieceVocabulary
 from permitflow.llm.words import BASE, mixed, text_chunks
 
 SAMPLES = 2
-CACHED_TRANSITIONS = 6_000_000  # about 150 MB
+CACHED_TRANSITIONS = 3_000_000  # about 75 MB, and as much again for the runs they belong to
 CHUNK_BYTES = 1 << 18
 
 
 BYTE_WEIGHT = 1e-9  # of a character outside the vocabulary
 CODE_BITS = 21  # of a code point
+FIXED_POINT = 2.0**32  # units of summed logarithms
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class PieceScores:
         return cls(steps[order], order + 1, weights, np.array([ids.get(p, -1) for p in beginnings]), model.piece_to_id("<0x00>"))
 
     def pieces_in(self, codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(first place, end, weight, id) of every piece in the text that ends by its first place's `ends`.
+        """(first place, end, weight, id) of every piece in the text that ends by its first place's `ends`, in order of places, long pieces first.
 
         A character that is no piece counts as one, with the id -1 - character.
         """
@@ -83,7 +84,9 @@ class PieceScores:
                 found.append((odd, odd + 1, np.full(len(odd), BYTE_WEIGHT), -1 - codes[odd]))
             on = at + size < ends[at]
             at, node = at[on], node[on]
-        return tuple(np.concatenate(x) for x in zip(*found))
+        at, *rest = (np.concatenate(x) for x in zip(*reversed(found)))
+        order = np.argsort(at, kind="stable")
+        return at[order], *(x[order] for x in rest)
 
 
 @dataclass
@@ -91,8 +94,8 @@ class Lattices:
     """Lattices of runs as flat arrays of transitions.
 
     A transition leads from a state (a place in a run) over one piece to the
-    next state, -1 at the end. A state's transitions begin at `low`, the likely
-    ones first; `reach` holds their cumulative probability.
+    next state, -1 at the end. A state's transitions begin at `low`, those over long
+    pieces first, as these are likely; `reach` holds their cumulative probability.
     """
 
     scores: PieceScores
@@ -114,8 +117,6 @@ class Lattices:
         run_end = np.repeat(ends, sizes)
         at, end, weight, piece = self.scores.pieces_in(codes, run_end)
         share = _shares(at, end, weight, run_end, np.repeat(np.arange(len(runs)), sizes))
-        order = np.lexsort((-piece, -share, at))
-        end, share, piece = end[order], share[order], piece[order]
         count = np.bincount(at, minlength=len(codes))
         low = np.cumsum(count) - count
         reach = share.copy()
@@ -145,7 +146,8 @@ def _shares(at: np.ndarray, end: np.ndarray, weight: np.ndarray, run_end: np.nda
     ends on. Totals are kept as fraction and exponent, so long runs don't underflow.
     """
     left = run_end - np.arange(len(run_end))
-    order = np.lexsort((at, left[at]))
+    far = left[at]
+    order = np.argsort(far.astype(np.uint16) if far.max() < 1 << 16 else far, kind="stable")  # small numbers sort in linear time
     at, weight = at[order], weight[order]
     to = end[order] + run[at]  # each run has one place more, its end
     begins = np.flatnonzero(np.diff(at, prepend=-1))
@@ -220,15 +222,11 @@ class Sampler:
         searches = [Search(seed[i : i + 1], int(bounds[i + 1]), float(limits[i])) for i in range(len(texts))]
         going, runs, taken = searches, *self._walk(np.arange(len(state)), state, run_seed, 0)
         for draw in range(self.samples):
-            later = []
             cuts = np.searchsorted(runs, [s.end for s in going])
-            for search, a, b in zip(going, [0, *cuts[:-1]], cuts):
-                path = runs[a:b], taken[a:b]
-                if search.head:
-                    path = tuple(np.concatenate(x) for x in zip(search.head, path))
-                self._open(search, *path, draw)
-                if draw < self.samples - 1 and search.nodes:
-                    later.append((search, *self._next(search, state, draw)))
+            paths = [(runs[a:b], taken[a:b]) for a, b in zip([0, *cuts[:-1]], cuts)]
+            paths = [tuple(np.concatenate(x) for x in zip(s.head, path)) if s.head else path for s, path in zip(going, paths)]
+            self._open(going, paths, draw)
+            later = [(s, *self._next(s, state, draw)) for s in going if s.nodes] if draw < self.samples - 1 else []
             going = [x[0] for x in later]
             if not going:
                 break
@@ -255,26 +253,46 @@ class Sampler:
         order = np.argsort(runs, kind="stable")
         return runs[order], taken[order]
 
-    def _open(self, search: Search, runs: np.ndarray, taken: np.ndarray, draw: int) -> None:
-        """Note a segmentation, and the nodes that leave it where it was drawn anew."""
-        chance, begin = self.chance[taken], search.begin
-        logs = np.log(chance)
-        total = np.cumsum(logs)
-        search.found.append((runs, taken, float(total[-1]) if len(total) else 0.0))
-        rest = 1.0 - chance[begin:]
-        if search.used:
-            rest[0] -= self.chance[list(search.used)].sum()
-        free = np.flatnonzero(rest > 1e-12)
+    def _open(self, searches: list[Search], paths: list[tuple[np.ndarray, np.ndarray]], draw: int) -> None:
+        """Note each search's new segmentation, and the best nodes that leave it where it was drawn anew.
+
+        Logarithms are added up as whole numbers, so that a text's sums don't depend on the texts before it.
+        """
+        sizes = np.array([len(taken) for _, taken in paths])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        chance = self.chance[np.concatenate([taken for _, taken in paths])]
+        logs = np.rint(np.log(chance) * FIXED_POINT).astype(np.int64)
+        total = np.concatenate([[0], np.cumsum(logs)])
+        for search, path, log in zip(searches, paths, ((total[ends] - total[starts]) / FIXED_POINT).tolist()):
+            search.found.append((*path, log))
+
+        rest = 1.0 - chance
+        begin = np.array([s.begin for s in searches])
+        for i, search in enumerate(searches):
+            if search.used:
+                rest[starts[i] + begin[i]] -= self.chance[list(search.used)].sum()
+        owner = np.repeat(np.arange(len(searches)), sizes)
+        step = np.arange(len(chance)) - starts[owner]
+        free = np.flatnonzero((rest > 1e-12) & (step >= begin[owner]))
         if not len(free):
             return
-        mass = (total - logs)[begin:][free] + np.log(rest[free])
-        u = uniform(mixed(search.seed + np.uint64(draw + 2)), free)
-        values = mass - np.log(np.exp(np.minimum(mass - search.limit, 50.0)) - np.log(u))  # Gumbel, given that it is under the limit
-        wanted = min(self.samples - draw, len(values))
-        for k in np.argpartition(-values, wanted - 1)[:wanted]:
-            step = begin + int(free[k])
-            used = (*search.used, int(taken[step])) if step == begin else (int(taken[step]),)
-            heapq.heappush(search.nodes, (-float(values[k]), draw, step, used))
+        owner, step = owner[free], step[free]
+        mass = (total[free] - total[starts][owner]) / FIXED_POINT + np.log(rest[free])
+        seeds = mixed(np.concatenate([s.seed for s in searches]) + np.uint64(draw + 2))
+        limits = np.array([s.limit for s in searches])
+        # Gumbel values, given that they are under the limits.
+        values = mass - np.log(np.exp(np.minimum(mass - limits[owner], 50.0)) - np.log(uniform(seeds[owner], step - begin[owner])))
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        counts = np.diff(first, append=len(owner))
+        for _ in range(self.samples - draw):
+            best = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, first), counts))
+            best = best[(np.diff(owner[best], prepend=-1) > 0) & (values[best] > -np.inf)]
+            for i, at, value in zip(owner[best].tolist(), step[best].tolist(), values[best].tolist()):
+                search, piece = searches[i], int(paths[i][1][at])
+                used = (*search.used, piece) if at == search.begin else (piece,)
+                heapq.heappush(search.nodes, (-value, draw, at, used))
+            values[best] = -np.inf
 
     def _next(self, search: Search, state: np.ndarray, draw: int) -> tuple[np.ndarray, np.ndarray]:
         """Take the best open node and one of its unused transitions; returns the runs and states left to walk."""
@@ -324,15 +342,16 @@ def _sampler(scores: Broadcast, samples: int) -> Sampler:
     return Sampler(scores.value, samples)
 
 
-def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str = "text", seed_col: str | None = None) -> DataFrame:
+def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str | None = "text", seed_col: str | None = None) -> DataFrame:
     """Per input row: id and `segmentations`, up to `samples` different ones in the order drawn.
 
     Each has `pieces` (ids), `log_chance` (of the segmentation) and `log_drawn`
     (of being among those drawn). The id, or `seed_col`, seeds the draws: equal
     ids and texts give equal segmentations on every run. A text with fewer segmentations has
-    them all; an empty or null text has one, without pieces.
+    them all; an empty or null text has one, without pieces. If `text_col` is None, the id is a whole
+    row, and its own field `text` is segmented, so that the text travels once.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"), *([F.col(text_col).alias("text")] if text_col else []))
     shared = docs.sparkSession.sparkContext.broadcast(PieceScores.load(model_path))
     kind = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_chance", pa.float64()), ("log_drawn", pa.float64())]))
 
@@ -342,8 +361,9 @@ def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = _sampler(shared, samples)
         for batch in batches:
-            for begin, end, _ in text_chunks(batch.column(2), CHUNK_BYTES):
-                texts = [t or "" for t in batch.column(2).slice(begin, end - begin).to_pylist()]
+            column = batch.column(2) if text_col else batch.column(0).field("text")
+            for begin, end, _ in text_chunks(column, CHUNK_BYTES):
+                texts = [t or "" for t in column.slice(begin, end - begin).to_pylist()]
                 found = sampler.segment(texts, batch.column(1).slice(begin, end - begin).to_numpy())
                 each = [s for own in found for s in own]
                 pieces = lists(pa.array(np.concatenate([*(s[0] for s in each), np.zeros(0, np.int32)]).astype(np.int32)), [len(s[0]) for s in each])

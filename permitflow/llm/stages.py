@@ -58,7 +58,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def sample_segmentations(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add two different random segmentations of each text, seeded by its doc_id."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    found = sampled_pieces(rows, default_model(), id_col="row", seed_col="doc_id")
-    return found.select("id.*", "segmentations")
+    """Add two different random segmentations of each text, seeded by its doc_id; they replace a column of that name."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id")
+    found = sampled_pieces(rows, default_model(), id_col="row", text_col=None, seed_col="doc_id")
+    return found.select(*(F.col("id")[c].alias(c) for c in docs.columns if c != "segmentations"), "segmentations")
