@@ -226,4 +226,5 @@ def _cluster_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, like:
         kept = links > 0
         return pa.table({"node": nodes[kept], "root": nodes[component[kept]], "links": links[kept]})
 
-    return pairs.groupBy("root", "i", "j").applyInArrow(verified, "node long, root long, links long")
+    # Without this, Spark would keep the deal by root, with all blocks of a cluster in one task.
+    return pairs.repartition("root", "i", "j").groupBy("root", "i", "j").applyInArrow(verified, "node long, root long, links long")
