@@ -8,6 +8,10 @@ What a page marks as its article adds to the ratio, by the share of the text it
 holds, so teasers marked as articles don't outweigh the text. Menus and footers
 are left out. Lists of links, forms and elements labelled as furniture count
 little, but a form or label around most of the page's text says nothing about it.
+Reader comments are left out however long they are.
+
+The paths that pass name the elements that hold the article. Headings, lists, tables and
+code right inside these belong to it too, however short they are.
 """
 
 from __future__ import annotations
@@ -30,15 +34,21 @@ SELF_CLOSING = {"p": None, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]
 CONTENT = frozenset(["article", "main"])
 FURNITURE = frozenset("head nav header footer aside button select menu dialog".split())
 FORMS = frozenset(["form", "fieldset"])
+WHOLE_PAGE = frozenset(["html", "body", "main", "article"])
+# Elements that structure a text, unlike those that lay out a page.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 pre code ul ol li dl dt dd blockquote table caption thead tbody tfoot tr td th figure figcaption".split())
 # Words of class, id and role values that mark furniture of a page.
 FURNITURE_LABELS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted related replies share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that mark reader comments, on any element but those around a whole page or article.
+COMMENT_LABELS = frozenset("comment comments commentlist disqus replies".split())
 
+# A quote opens an attribute's value only right after its equals sign.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|iframe|svg|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)/?>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*+>"
     r"|<[a-zA-Z/!?][^>]*+\Z",
     re.S | re.I,
@@ -67,10 +77,10 @@ class TextBlock:
     doubtful: bool  # in a form or a labelled element that holds no more than half of the page's text, where articles weigh more
 
 
-def _labelled(attributes: str) -> tuple[str, bool]:
-    """The class, id and role words, and whether one of them marks furniture."""
+def _labelled(attributes: str) -> tuple[str, bool, bool]:
+    """The class, id and role words, and whether one of them marks furniture, and comments."""
     words = [w for m in LABELS.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-    return ".".join(words), not FURNITURE_LABELS.isdisjoint(words)
+    return ".".join(words), not FURNITURE_LABELS.isdisjoint(words), not COMMENT_LABELS.isdisjoint(words)
 
 
 def text_blocks(source: str) -> list[TextBlock]:
@@ -106,7 +116,7 @@ def text_blocks(source: str) -> list[TextBlock]:
             in_link = not m[2] and not OWN_PAGE.search(m[4])
         elif name == "br":
             parts.append(" ")
-        step, labelled = _labelled(m[4]) if "=" in m[4] else ("", False)
+        step, labelled, comments = _labelled(m[4]) if "=" in m[4] else ("", False, False)
         if name in INLINE and not labelled:
             continue
         end_block()
@@ -121,7 +131,7 @@ def text_blocks(source: str) -> list[TextBlock]:
             open_tags.pop()
         above = open_tags[-1] if open_tags else ("", "", False, False, 0)
         content = above[3] or name in CONTENT
-        furniture = above[2] or (name in FURNITURE and not (name == "header" and above[3]))
+        furniture = above[2] or (name in FURNITURE and not (name == "header" and above[3])) or (comments and name not in WHOLE_PAGE)
         suspect = above[4]
         if labelled or name in FORMS:
             above_suspect.append(suspect)
@@ -168,6 +178,14 @@ def block_weights(blocks: list[TextBlock]) -> list[float]:
     return [PENALTY if b.doubtful or nodes[b.path] >= LINK_LIST and 2 * linked[b.path] > length[b.path] else 1.0 for b in blocks]
 
 
+def _holder(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The element that lays out the part of the page which a text element is in."""
+    end = len(path)
+    while end and path[end - 1].split(".")[0] in TEXT:
+        end -= 1
+    return path[:end]
+
+
 def main_text(source: str) -> str:
     """The article's text: white space in a block as one space, blocks joined by one space."""
     blocks = [b for b in text_blocks(source) if not b.furniture]
@@ -182,7 +200,11 @@ def main_text(source: str) -> str:
     added = CONTENT_WEIGHT * mean * sum(n for b, n in zip(blocks, sizes) if b.content) / sum(sizes)
     ratios = [w * (by_path[b.path] + added * b.content) for w, b in zip(weights, blocks)]
     least = THRESHOLD * sum(r * len(b.text) for r, b in zip(ratios, blocks)) / sum(len(b.text) for b in blocks)
-    return " ".join(b.text for r, b in zip(ratios, blocks) if r >= least)
+    passed = [r >= least for r in ratios]
+    holders = {_holder(b.path) for ok, b in zip(passed, blocks) if ok}
+    titles = [b for b in blocks if b.path and b.path[-1].split(".")[0] == "h1"]
+    title = titles[0] if len(titles) == 1 else None
+    return " ".join(b.text for ok, w, b in zip(passed, weights, blocks) if ok or w == 1 and (b is title or _holder(b.path) in holders and _holder(b.path) != b.path))
 
 
 def page_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -42,6 +42,31 @@ def test_labels_and_forms_around_the_text_dont_remove_it():
         assert main_text(page) == f"{SENTENCE} {SENTENCE}"
 
 
+def test_comments_are_left_out_however_long():
+    comments = "".join(f"<div class='comment'><p>{SENTENCE} {SENTENCE} I agree, {i}.</p></div>" for i in range(12))
+    for page in (
+        f"<body class='comments-open'><article><p>{SENTENCE}</p></article><div id='comments'>{comments}</div></body>",
+        f"<body><article><p>{SENTENCE}</p><section class='comments'>{comments}</section></article></body>",
+        f"<body><div><p>{SENTENCE}</p></div>{comments}</body>",
+    ):
+        assert main_text(page) == SENTENCE
+
+
+def test_unmarked_pages_keep_titles_code_and_short_lists():
+    article = f"<p>{SENTENCE} {SENTENCE}</p><p>{SENTENCE}</p><pre>boats = 3</pre><ul><li>rope</li><li>oars</li></ul><p>{SENTENCE}</p>"
+    want = f"On boats {SENTENCE} {SENTENCE} {SENTENCE} boats = 3 rope oars {SENTENCE}"
+    menu = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>News</a></li><li><a href='/c'>About</a></li></ul>"
+    assert main_text(f"<body><div>{menu}</div><div class='text'><h1>On boats</h1>{article}</div><div>Terms</div></body>") == want
+    assert main_text(f"<body><div>{menu}</div><h1>On boats</h1><div class='text'>{article}</div><div>Terms</div></body>") == want
+
+
+def test_attributes_are_read_as_browsers_do():
+    rest = f"<p>{SENTENCE}</p><p>{SENTENCE}</p>"
+    assert main_text(f"<article><p>One.</p><img alt=it's>{rest}</article>") == f"One. {SENTENCE} {SENTENCE}"
+    assert main_text(f'<article><p class="x>{SENTENCE}</p></article>') == SENTENCE
+    assert main_text(f"<article><p title='a > b' data-x = \"1>0\">{SENTENCE}</p></article>") == SENTENCE
+
+
 def test_broken_and_empty_pages():
     assert main_text("") == main_text("<nav>x</nav>") == main_text("<!-- never closed <p>x</p>") == ""
     assert main_text("<article><p>cut off <a href='x") == "cut off"
