@@ -1,7 +1,9 @@
 """Quality rule: reject texts that compress too well or hardly at all.
 
-zstandard's compressed size over the original size is low for repetitive text
-and high for noise. Both limits depend on length, since short texts compress
+Repetitive text compresses to few bytes per character, and noise to nearly as many
+bytes as it had. The lower limit counts characters, as letters of two or three bytes
+would otherwise pass for repetition; the upper one counts bytes, as one sign of such a
+script can hold a whole word. Both limits depend on length, since short texts compress
 less. A text is judged as a whole and in fixed chunks, so that a long text of
 repetitive parts fails even where the parts differ from each other.
 """
@@ -18,17 +20,18 @@ from pyspark.sql import functions as F
 
 from permitflow.llm.words import SPACED, shingles, text_chunks, words_of
 
-# From this many bytes on: least and greatest compressed share. Set a little outside
-# what texts labelled as good reach at each length; texts under 100 bytes always pass.
+# From this many characters on: least compressed bytes per character, greatest compressed share of
+# the bytes. Licences, package readmes and other documentation lie inside, but for about one
+# in a hundred (tables, change logs); texts under 100 characters always pass.
 BANDS = [
     (100, 0.40, 1.20),
-    (250, 0.50, 0.88),
-    (500, 0.475, 0.80),
-    (1_000, 0.455, 0.72),
-    (2_000, 0.44, 0.68),
-    (4_000, 0.42, 0.65),
-    (8_000, 0.40, 0.65),
-    (20_000, 0.30, 0.65),
+    (250, 0.40, 0.90),
+    (500, 0.33, 0.80),
+    (1_000, 0.24, 0.72),
+    (2_000, 0.22, 0.68),
+    (4_000, 0.19, 0.65),
+    (8_000, 0.15, 0.65),
+    (20_000, 0.12, 0.65),
 ]
 CHUNK = 4_096
 MOST_BAD_CHUNKS = 0.5
@@ -38,16 +41,22 @@ SYMBOLS = b"#*$%&|<>"
 SCHEMA = "id {id}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double, bad_chunk_share double, in_band boolean"
 
 
-def within_band(n_bytes: int, ratio: float, bands: list[tuple[int, float, float]] = BANDS) -> bool:
-    """Whether a text of this length may have this compressed share."""
+def within_band(characters: int, n_bytes: int, compressed: int, bands: list[tuple[int, float, float]] = BANDS) -> bool:
+    """Whether a text of this length may compress to this size."""
     fits = True
     for least, low, high in bands:
-        if n_bytes < least:
+        if characters < least:
             break
-        fits = low <= ratio <= high
+        fits = low * characters <= compressed <= high * n_bytes
     return fits
 
 
+def fits_band(text: np.ndarray, packer: zstandard.ZstdCompressor) -> tuple[int, bool]:
+    """Compressed size of UTF-8 bytes, and whether it is within the band."""
+    size = len(packer.compress(text))
+    return size, within_band(int(np.count_nonzero((text & 0xC0) != 0x80)), len(text), size)
+
+
 def repeated_words(words: np.ndarray) -> int:
     """Words inside any 3-word window that is found twice or more in the text."""
     if len(words) < 4:
@@ -68,12 +77,16 @@ def measure_text(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[int, fl
     repeats = len(lines) - len(set(lines))
     if not text:
         return repeats, None, 0.0, True
-    ratio = len(packer.compress(text)) / len(text)
+    data = np.frombuffer(text, np.uint8)
+    size, fits = fits_band(data, packer)
     bad = 0.0
-    if len(text) >= 2 * CHUNK:  # whole chunks only: a short rest has no fair ratio of its own
-        parts = [text[i : i + CHUNK] for i in range(0, len(text) - CHUNK + 1, CHUNK)]
-        bad = sum(not within_band(CHUNK, len(packer.compress(p)) / CHUNK) for p in parts) / len(parts)
-    return repeats, ratio, bad, within_band(len(text), ratio) and bad <= MOST_BAD_CHUNKS
+    if len(data) > CHUNK:
+        starts = range(0, len(data) - CHUNK + 1, CHUNK)
+        parts = [data[i : i + CHUNK] for i in starts]
+        if len(data) % CHUNK:  # the end, as a whole chunk that overlaps the last
+            parts.append(data[-CHUNK:])
+        bad = sum(not fits_band(part, packer)[1] for part in parts) / len(parts)
+    return repeats, size / len(data), bad, fits and bad <= MOST_BAD_CHUNKS
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
