@@ -178,7 +178,7 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
                 )
 
     index = stored(rows.mapInArrow(indexed, f"id {kind}, text_key long, n_shingles long, node long, keys array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-index")
-    sets = index.filter("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("row").alias("row"), F.min("text_key").alias("text_key"))
+    sets = index.filter("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("row").alias("row"), F.min("text_key").alias("text_key"), F.min_by("id", "text_key").alias("text_id"), F.min("n_shingles").alias("size"))
     sets = stored(sets, "shingle-sets")
     copied = stored(sets.filter("copies > 1").select("node", F.col("row").alias("first_row")), "copied-sets")
     extra = stored(index.select("node", "row").join(sized(copied), "node").filter("row <> first_row").select("row"), "copies")
@@ -203,22 +203,26 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
 def _cluster_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, like: Likeness) -> DataFrame:
     """`node`, `root` and `links` of every text that verification links to another."""
     members = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(members.join(sets.select("node", "copies", "text_key"), "node"), "cluster-members")
+    members = stored(members.join(sets.select("node", "copies", "text_key", "text_id", "size"), "node"), "cluster-members")
+    blocks = members.groupBy("root").agg((1 + F.floor(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = stored(members.drop("size").join(blocks, "root"), "cluster-blocks")
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_shingle_sets(batch.column(3), like.words))
             binary = pa.array([s.tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array([len(s) for s in sets], pa.int64()), binary], names=["root", "node", "copies", "size", "shingles"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(4), binary], names=["root", "node", "copies", "blocks", "shingles"])
 
-    texts = rows.join(sized(members, 300_000), "text_key").select("root", "node", "copies", "text")
-    found = stored(texts.mapInArrow(shingled, "root long, node long, copies long, size long, shingles binary").dropDuplicates(["node"]), "cluster-sets")
-    blocks = found.groupBy("root").agg((1 + F.floor(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    dealt = found.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # One row stands for each set, so copies are neither read again nor sent on; shingles are shuffled once.
+    named = sized(members, 300_000).withColumnRenamed("text_key", "key")
+    texts = rows.join(named, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("text_id"))).select("root", "node", "copies", "text", "blocks")
+    found = texts.mapInArrow(shingled, "root long, node long, copies long, blocks int, shingles binary")
+    dealt = found.repartition("root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = dealt.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "copies", "shingles")
 
     def verified(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table.column("node").to_numpy(), return_index=True)[1])  # repeated rows
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")]
         nodes, block = table.column("node").to_numpy(), table.column("block").to_numpy()
         part = block if table.column("i")[0].as_py() != table.column("j")[0].as_py() else None
