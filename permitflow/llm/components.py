@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.llm.storage import stored
+from permitflow.llm.storage import Scratch
 
 
 def _state(edges: DataFrame) -> tuple[int, int]:
@@ -22,16 +22,19 @@ def components(edges: DataFrame) -> DataFrame:
     hot node's edges are reduced per task before the shuffle, and Spark splits
     its partition in the join. Each round is written to shared storage.
     """
-    edges = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    rounds = Scratch()
+    edges = rounds.stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = _state(edges)
     while before[0]:
+        last, rounds = rounds, Scratch()
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = stored(large, "edges")
+        large = last.stored(large, "edges")
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(least)
-        edges = stored(small.filter("a <> b").distinct(), "edges")
+        edges = rounds.stored(small.filter("a <> b").distinct(), "edges")
+        last.drop()
         after = _state(edges)
         if after == before:
             break

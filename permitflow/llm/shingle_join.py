@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from permitflow.llm.components import components
-from permitflow.llm.storage import sized, stored
+from permitflow.llm.storage import Scratch, sized, stored
 from permitflow.llm.words import BASE, SPACED_FOLDED, mixed, shingles, text_chunks, words_of
 
 BLOCK_SHINGLES = 2_000_000  # in one block of a cluster, about 100 MB while it is verified
@@ -177,16 +177,21 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
                     names=["id", "text_key", "n_shingles", "node", "keys"],
                 )
 
-    index = stored(rows.mapInArrow(indexed, f"id {kind}, text_key long, n_shingles long, node long, keys array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-index")
+    whole = Scratch()
+    keyed = whole.stored(rows.mapInArrow(indexed, f"id {kind}, text_key long, n_shingles long, node long, keys array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
+    index = stored(keyed.drop("keys"), "shingle-index")
     sets = index.filter("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("row").alias("row"), F.min("text_key").alias("text_key"), F.min_by("id", "text_key").alias("text_id"), F.min("n_shingles").alias("size"))
     sets = stored(sets, "shingle-sets")
-    copied = stored(sets.filter("copies > 1").select("node", F.col("row").alias("first_row")), "copied-sets")
-    extra = stored(index.select("node", "row").join(sized(copied), "node").filter("row <> first_row").select("row"), "copies")
-    keys = index.join(sized(extra), "row", "left_anti").select("node", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
-    meeting = stored(keys.join(sized(shared), "key"), "meeting-texts")
+    copied = whole.stored(sets.filter("copies > 1").select("node", F.col("row").alias("first_row")), "copied-sets")
+    extra = whole.stored(index.select("node", "row").join(sized(copied), "node").filter("row <> first_row").select("row"), "copies")
+    keys = keyed.join(sized(extra), "row", "left_anti").select("node", F.explode("keys").alias("key"))
+    shared = whole.stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    met = Scratch()
+    meeting = met.stored(keys.join(sized(shared), "key"), "meeting-texts")
+    whole.drop()
     first = meeting.groupBy("key").agg(F.min("node").alias("b"))
     clusters = components(meeting.join(first, "key").select(F.col("node").alias("a"), "b"))
+    met.drop()
     links = stored(_cluster_links(rows, sets, clusters, like), "links")
 
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

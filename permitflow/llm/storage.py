@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,15 +14,59 @@ from permitflow.session import fresh_folder
 BROADCAST_ROWS = 1_000_000
 
 
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries started within the block drop their shuffle files as soon as they end."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, None)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_KEY)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    spark: SparkSession = df.sparkSession
+    with _shuffles_freed(spark):
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """`df` written as Parquet in a new folder of shared storage, and read again.
 
-    The rows survive lost executors and later steps don't compute them again.
+    The rows survive lost executors and later steps don't compute them again,
+    so the shuffle files behind them are freed at once.
     """
-    spark: SparkSession = df.sparkSession
-    folder = fresh_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _written(df, fresh_folder(df.sparkSession, name))
+
+
+class Scratch:
+    """Stored tables that are needed only until a later table is stored.
+
+    `drop` removes the folders that this object has written, and no others.
+    Results that outlive it must be `stored` before.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[tuple[SparkSession, str]] = []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        folder = fresh_folder(df.sparkSession, name)
+        self._folders.append((df.sparkSession, folder))
+        return _written(df, folder)
+
+    def drop(self) -> None:
+        while self._folders:
+            spark, folder = self._folders.pop()
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
