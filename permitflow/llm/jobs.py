@@ -98,7 +98,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two different random segmentations of every document into vocabulary pieces."""
+    """Two different random segmentations of every document into vocabulary pieces, each decoded again and compared."""
     return sampled_pieces(table(spark, folder, "documents"), default_model()).withColumnRenamed("id", "doc_id")
 
 

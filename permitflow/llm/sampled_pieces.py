@@ -342,18 +342,34 @@ def _sampler(scores: Broadcast, samples: int) -> Sampler:
     return Sampler(scores.value, samples)
 
 
+def piece_bytes(model_path: str) -> list[bytes]:
+    """What each piece id stands for, with spaces for their mark; ids of single bytes stand for these."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    table = [model.id_to_piece(i).replace(SPACE_MARK, " ").encode() for i in range(model.get_piece_size())]
+    first = model.piece_to_id("<0x00>")
+    table[first : first + 256] = [bytes([i]) for i in range(256)]
+    return table
+
+
+def decoded_text(pieces: list[int], table: list[bytes]) -> str:
+    """The text of a sequence of piece ids, by the table of `piece_bytes`."""
+    return b"".join(map(table.__getitem__, pieces)).decode(errors="replace").removeprefix(" ")
+
+
 def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_col: str = "doc_id", text_col: str | None = "text", seed_col: str | None = None) -> DataFrame:
     """Per input row: id and `segmentations`, up to `samples` different ones in the order drawn.
 
-    Each has `pieces` (ids), `log_chance` (of the segmentation) and `log_drawn`
-    (of being among those drawn). The id, or `seed_col`, seeds the draws: equal
+    Each has `pieces` (ids), `log_chance` (of the segmentation), `log_drawn`
+    (of being among those drawn) and `restored`: whether decoding the pieces gives back
+    the text, which fails only for texts that hold the vocabulary's own mark for spaces. The id, or `seed_col`, seeds the draws: equal
     ids and texts give equal segmentations on every run. A text with fewer segmentations has
     them all; an empty or null text has one, without pieces. If `text_col` is None, the id is a whole
     row, and its own field `text` is segmented, so that the text travels once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(seed_col or id_col).alias("key"), *([F.col(text_col).alias("text")] if text_col else []))
     shared = docs.sparkSession.sparkContext.broadcast(PieceScores.load(model_path))
-    kind = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_chance", pa.float64()), ("log_drawn", pa.float64())]))
+    meanings = docs.sparkSession.sparkContext.broadcast(piece_bytes(model_path))
+    kind = pa.list_(pa.struct([("pieces", pa.list_(pa.int32())), ("log_chance", pa.float64()), ("log_drawn", pa.float64()), ("restored", pa.bool_())]))
 
     def lists(values: pa.Array, sizes: list[int]) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
@@ -367,28 +383,21 @@ def sampled_pieces(docs: DataFrame, model_path: str, samples: int = SAMPLES, id_
                 found = sampler.segment(texts, batch.column(1).slice(begin, end - begin).to_numpy())
                 each = [s for own in found for s in own]
                 pieces = lists(pa.array(np.concatenate([*(s[0] for s in each), np.zeros(0, np.int32)]).astype(np.int32)), [len(s[0]) for s in each])
-                structs = pa.StructArray.from_arrays([pieces, pa.array([s[1] for s in each], pa.float64()), pa.array([s[2] for s in each], pa.float64())], fields=list(kind.value_type))
+                restored = [decoded_text(s[0].tolist(), meanings.value) == text for text, own in zip(texts, found) for s in own]
+                structs = pa.StructArray.from_arrays([pieces, pa.array([s[1] for s in each], pa.float64()), pa.array([s[2] for s in each], pa.float64()), pa.array(restored, pa.bool_())], fields=list(kind.value_type))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), lists(structs, [len(s) for s in found])], names=["id", "segmentations"])
 
     id_kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sampled, f"id {id_kind}, segmentations array<struct<pieces:array<int>,log_chance:double,log_drawn:double>>")
-
-
-def decoded_text(pieces: list[int], names: list[str], bytes_at: int) -> str:
-    """The text of a sequence of piece ids; names[i] is piece i with spaces, and ids from `bytes_at` are bytes."""
-    data = b"".join(bytes([p - bytes_at]) if bytes_at <= p < bytes_at + 256 else names[p].encode() for p in pieces)
-    return data.decode(errors="replace").removeprefix(" ")
+    return rows.mapInArrow(sampled, f"id {id_kind}, segmentations array<struct<pieces:array<int>,log_chance:double,log_drawn:double,restored:boolean>>")
 
 
 def decoded_pieces(rows: DataFrame, model_path: str, id_col: str = "id", pieces_col: str = "pieces") -> DataFrame:
     """Per input row: id and `text` of an array of piece ids; null gives an empty text."""
-    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    names = [model.id_to_piece(i).replace(SPACE_MARK, " ") for i in range(model.get_piece_size())]
-    shared = rows.sparkSession.sparkContext.broadcast((names, model.piece_to_id("<0x00>")))
+    shared = rows.sparkSession.sparkContext.broadcast(piece_bytes(model_path))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [decoded_text(p.as_py() or [], *shared.value) for p in batch.column(1)]
+            decoded = [decoded_text(p.as_py() or [], shared.value) for p in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(decoded, pa.string())], names=["id", "text"])
 
     chosen = rows.select(F.col(id_col).alias("id"), F.col(pieces_col).alias("pieces"))

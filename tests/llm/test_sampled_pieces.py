@@ -22,7 +22,7 @@ def test_round_trip(documents, model_path):
     for r in found:
         assert 1 <= len(r.segmentations) <= 3
         assert len({tuple(s.pieces) for s in r.segmentations}) == len(r.segmentations)
-        assert all(s.log_drawn <= 0 for s in r.segmentations)
+        assert all(s.log_drawn <= 0 and s.restored for s in r.segmentations)
     each = rows.select("id", F.explode("segmentations.pieces").alias("pieces"))
     texts = {(r.id, r.text) for r in decoded_pieces(each, model_path).collect()}
     assert texts == {(i, t or "") for i, t in docs}
@@ -31,6 +31,12 @@ def test_round_trip(documents, model_path):
     assert sampled_pieces(documents([]), model_path).collect() == []
 
 
+def test_texts_that_do_not_come_back_are_told(documents, model_path):
+    """The vocabulary's mark for spaces decodes to a space."""
+    rows = sampled_pieces(documents([(1, "one\u2581two"), (2, "one two")]), model_path).collect()
+    assert {r.id: {s.restored for s in r.segmentations} for r in rows} == {1: {False}, 2: {True}}
+
+
 @pytest.mark.parametrize("samples", [2, 3])
 def test_draws_follow_sampling_without_replacement(model_path, samples):
     sampler, n = Sampler(PieceScores.load(model_path), samples), 6000
