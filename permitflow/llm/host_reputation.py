@@ -4,7 +4,8 @@ Each labelled page is a trial of its host: good or bad. Few hosts have many
 labelled pages, so a host's rate of bad pages is shrunk towards that of its
 registered domain, which is shrunk towards that of its suffix, and that towards
 the rate of all pages. Each step is a beta-binomial posterior whose prior has
-the mean of the level above. A host without labelled pages has the rate of the
+the mean of the level above. How much that prior weighs is fitted to the data: the
+more the rates within a level differ by more than chance, the less it weighs. A host without labelled pages has the rate of the
 nearest level that has some. A url is blocked where even the lower bound of the
 posterior rate is too high.
 """
@@ -18,11 +19,15 @@ from pyspark.sql import functions as F
 
 from permitflow.llm.storage import sized, stored
 
-PRIOR_PAGES = 10.0  # how many labelled pages the level above counts for
+LEAST_PRIOR, MOST_PRIOR = 1.0, 1000.0  # labelled pages that the level above may count for
+PRIOR_PAGES = 10.0  # the same where no level has two labelled pages to tell from
 BOUND_DEVIATIONS = 1.645  # 95 % of the posterior lies above the bound
 MOST_BAD = 0.5  # greatest lower bound of the bad-page rate that is allowed
 
 _URL = "(?s)^.*?://([^/?#]*)([^?#]*)"
+# Suffixes under which anyone registers names: one label, a general one below a country's, or a site host.
+_SUFFIX = r"(?:(?:ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}|blogspot\.com|github\.io|netlify\.app|pages\.dev|wordpress\.com|[^.]+)"
+_NUMERIC = r"^(?:[0-9]+(?:\.[0-9]+){3}|\[.*\])$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,14 +57,21 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def _name(host: Column) -> Column:
+    """The host without user, port and final dot."""
+    return F.regexp_replace(host, r"^.*@|\.?(?::[0-9]*)?$", "")
+
+
 def registered_domain(host: Column) -> Column:
-    """The last two labels of a host name."""
-    return F.substring_index(host, ".", -2)
+    """The public suffix and the label before it; a numeric address is its own."""
+    name = _name(host)
+    return F.when(name.rlike(_NUMERIC), name).otherwise(F.regexp_extract(name, rf"(?:^|\.)((?:[^.]+\.)?{_SUFFIX})$", 1))
 
 
 def public_suffix(host: Column) -> Column:
-    """The last label of a host name."""
-    return F.substring_index(host, ".", -1)
+    """What names are registered under, such as `com` or `co.uk`; empty for numeric addresses."""
+    name = _name(host)
+    return F.when(name.rlike(_NUMERIC), "").otherwise(F.regexp_extract(name, rf"(?:^|\.)({_SUFFIX})$", 1))
 
 
 def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
@@ -70,17 +82,32 @@ def matching_rule(rules: list[UrlRule], host: Column, path: Column) -> Column:
     return found
 
 
-def bad_floor(rate: Column, pages: Column) -> Column:
-    """Lower bound of the posterior rate of a host with so many labelled pages."""
-    bound = rate - BOUND_DEVIATIONS * F.sqrt(rate * (1 - rate) / (pages + PRIOR_PAGES + 1))
+def bad_floor(rate: Column, pages: Column, prior: Column) -> Column:
+    """Lower bound of the posterior rate of a host with so many labelled pages and a prior of that weight."""
+    bound = rate - BOUND_DEVIATIONS * F.sqrt(rate * (1 - rate) / (pages + prior + 1))
     return F.when(bound < 0, 0.0).otherwise(bound)
 
 
+def fitted_prior(groups: DataFrame, bad: str, pages: str, above: str) -> float:
+    """Pages that the level above counts for, from how far the groups' bad pages stray from its rate.
+
+    In a beta-binomial, the variance exceeds that of independent pages by a
+    factor of 1 + (pages - 1) / (prior + 1); sums over all groups give the prior.
+    """
+    n, rate = F.col(pages), F.col(above)
+    chance = n * rate * (1 - rate)
+    row = groups.agg(F.sum((F.col(bad) - n * rate) ** 2 - chance).alias("excess"), F.sum(chance * (n - 1)).alias("most")).first()
+    if not row.most:
+        return PRIOR_PAGES
+    alike = row.excess / row.most
+    return MOST_PRIOR if alike <= 0 else min(max(1 / alike - 1, LEAST_PRIOR), MOST_PRIOR)
+
+
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Per host with labelled pages: `pages`, `bad_pages`, posterior `bad_rate` and its lower bound `bad_floor`.
 
     The levels above follow: `domain`, `domain_rate`, `suffix`, `suffix_rate`
-    and `overall_rate`. `outcomes` has host and bad (boolean), one row per
+    and `overall_rate`, and `prior_pages`, which a host's domain counts for. `outcomes` has host and bad (boolean), one row per
     labelled page; rows with a null in either are left out. Pages are summed per
     host before any shuffle, so a host with most of the pages costs no more than
     another.
@@ -91,16 +118,19 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     sums = [F.sum("pages").alias("level_pages"), F.sum("bad_pages").alias("level_bad")]
 
-    def shrunk(bad: Column, pages: Column, above: Column) -> Column:
-        return (bad + PRIOR_PAGES * above) / (pages + PRIOR_PAGES)
+    def shrunk(groups: DataFrame, bad: str, pages: str, above: str, rate: str) -> tuple[DataFrame, float]:
+        prior = fitted_prior(groups, bad, pages, above)
+        return groups.withColumn(rate, (F.col(bad) + prior * F.col(above)) / (F.col(pages) + prior)), prior
 
     total = levels.agg(*sums).first()
     overall = F.lit(((total.level_bad or 0) + 1) / ((total.level_pages or 0) + 2))
-    suffixes = levels.groupBy("suffix").agg(*sums).select("suffix", shrunk(F.col("level_bad"), F.col("level_pages"), overall).alias("suffix_rate"))
-    domains = levels.groupBy("domain", "suffix").agg(*sums)
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk(F.col("level_bad"), F.col("level_pages"), F.col("suffix_rate")).alias("domain_rate"), "suffix_rate")
-    rated = levels.join(domains, "domain").withColumn("bad_rate", shrunk(F.col("bad_pages"), F.col("pages"), F.col("domain_rate")))
-    return rated.select("host", "pages", "bad_pages", "bad_rate", bad_floor(F.col("bad_rate"), F.col("pages")).alias("bad_floor"), "domain", "domain_rate", "suffix", "suffix_rate", overall.alias("overall_rate"))
+    suffixes, _ = shrunk(levels.groupBy("suffix").agg(*sums).withColumn("overall_rate", overall), "level_bad", "level_pages", "overall_rate", "suffix_rate")
+    domains = levels.groupBy("domain", "suffix").agg(*sums).join(suffixes.select("suffix", "suffix_rate", "overall_rate"), "suffix")
+    domains, _ = shrunk(domains, "level_bad", "level_pages", "suffix_rate", "domain_rate")
+    rated = levels.join(domains.select("domain", "domain_rate", "suffix_rate", "overall_rate"), "domain")
+    rated, prior = shrunk(rated, "bad_pages", "pages", "domain_rate", "bad_rate")
+    floor = bad_floor(F.col("bad_rate"), F.col("pages"), F.lit(prior))
+    return rated.select("host", "pages", "bad_pages", "bad_rate", floor.alias("bad_floor"), "domain", "domain_rate", "suffix", "suffix_rate", "overall_rate", F.lit(prior).alias("prior_pages"))
 
 
 def filter_urls(pages: DataFrame, reputation: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -120,9 +150,9 @@ def filter_urls(pages: DataFrame, reputation: DataFrame, rules: list[UrlRule], i
     for level in ("domain", "suffix"):
         rates = stored(known.groupBy(level).agg(F.first(f"{level}_rate").alias(f"{level}_rate")), f"{level}-reputation")
         rated = rated.join(sized(rates, 200_000), level, "left")
-    first = known.select("overall_rate").first()
+    first = known.select("overall_rate", "prior_pages").first()
     above = F.when(F.col("host") != "", F.coalesce("domain_rate", "suffix_rate", F.lit(first and first.overall_rate).cast("double")))
-    rated = rated.withColumns({"bad_rate": F.coalesce("bad_rate", above), "bad_floor": F.coalesce("bad_floor", bad_floor(above, F.lit(0)))})
+    rated = rated.withColumns({"bad_rate": F.coalesce("bad_rate", above), "bad_floor": F.coalesce("bad_floor", bad_floor(above, F.lit(0), F.lit(first.prior_pages if first else PRIOR_PAGES)))})
     rule = matching_rule(rules, F.col("host"), F.col("path"))
     by_host = F.when(F.col("bad_floor") > MOST_BAD, "block").otherwise("allow")
     return rated.withColumn("found", rule).select("id", "host", "path", F.col("found.name").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "bad_rate", "bad_floor")
