@@ -1,7 +1,10 @@
 """Near-duplicate texts: all pairs of texts whose word shingles are alike enough, as components.
 
-The join is exact. Two sets with a Jaccard similarity of at least t differ in a
-bounded number of shingles. The shingles are dealt by hash into more classes than
+The join is exact. First the rarest shingles, those of a single text, are counted:
+a text with too many of them can't be linked, whatever the rest is like. This
+leaves copies, near copies and texts put together from common passages.
+Two sets with a Jaccard similarity of at least t differ in a bounded number of
+shingles. The shingles are dealt by hash into more classes than
 that, so at least one class holds the same combination in both texts.
 Texts are indexed by these combinations, whose length grows with the text's: a
 combination is rare even where each of its shingles is frequent, as in licences
@@ -27,6 +30,7 @@ from permitflow.llm.components import components
 from permitflow.llm.storage import Scratch, sized, stored
 from permitflow.llm.words import BASE, SPACED_FOLDED, mixed, shingles, text_chunks, words_of
 
+PROBED = np.uint64(3)  # one in so many shingles is looked up in all other texts
 BLOCK_SHINGLES = 2_000_000  # in one block of a cluster, about 100 MB while it is verified
 
 
@@ -172,27 +176,32 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
                         batch.column(1).slice(begin, end - begin),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-                        _lists([combinations(s, like) if len(s) else s for s in sets]),
+                        _lists([s[s % PROBED == 0] for s in sets]),
                     ],
-                    names=["id", "text_key", "n_shingles", "node", "keys"],
+                    names=["id", "text_key", "n_shingles", "node", "probes"],
                 )
 
     whole = Scratch()
-    keyed = whole.stored(rows.mapInArrow(indexed, f"id {kind}, text_key long, n_shingles long, node long, keys array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-keys")
-    index = stored(keyed.drop("keys"), "shingle-index")
+    probed = whole.stored(rows.mapInArrow(indexed, f"id {kind}, text_key long, n_shingles long, node long, probes array<long>").withColumn("row", F.monotonically_increasing_id()), "shingle-probes")
+    index = stored(probed.drop("probes"), "shingle-index")
     sets = index.filter("node is not null").groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias("copies"), F.min("row").alias("row"), F.min("text_key").alias("text_key"), F.min_by("id", "text_key").alias("text_id"), F.min("n_shingles").alias("size"))
     sets = stored(sets, "shingle-sets")
     copied = whole.stored(sets.filter("copies > 1").select("node", F.col("row").alias("first_row")), "copied-sets")
     extra = whole.stored(index.select("node", "row").join(sized(copied), "node").filter("row <> first_row").select("row"), "copies")
-    keys = keyed.join(sized(extra), "row", "left_anti").select("node", F.explode("keys").alias("key"))
-    shared = whole.stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    probes = probed.join(sized(extra), "row", "left_anti").select("row", F.explode("probes").alias("shingle"))
+    own = probes.groupBy("shingle").agg(F.min("row").alias("row"), F.count("*").alias("sets")).filter("sets = 1").groupBy("row").agg(F.count("*").alias("own"))
+    open_sets = sets.join(own, "row", "left").filter((F.col("size") - F.coalesce("own", F.lit(0))) * like.whole >= F.col("size") * like.part)
+    open_sets = whole.stored(open_sets.select("node", "copies", "text_key", "text_id"), "open-sets")
     met = Scratch()
-    meeting = met.stored(keys.join(sized(shared), "key"), "meeting-texts")
+    texts = met.stored(_with_combinations(rows, open_sets, like), "open-shingles")
     whole.drop()
+    keys = texts.select("node", F.explode("keys").alias("key"))
+    shared = met.stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    meeting = met.stored(keys.join(sized(shared), "key"), "meeting-texts")
     first = meeting.groupBy("key").agg(F.min("node").alias("b"))
     clusters = components(meeting.join(first, "key").select(F.col("node").alias("a"), "b"))
+    links = stored(_cluster_links(texts, clusters, like), "links")
     met.drop()
-    links = stored(_cluster_links(rows, sets, clusters, like), "links")
 
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -205,24 +214,28 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     return found.select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "node")
 
 
-def _cluster_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, like: Likeness) -> DataFrame:
-    """`node`, `root` and `links` of every text that verification links to another."""
-    members = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(members.join(sets.select("node", "copies", "text_key", "text_id", "size"), "node"), "cluster-members")
-    blocks = members.groupBy("root").agg((1 + F.floor(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = stored(members.drop("size").join(blocks, "root"), "cluster-blocks")
+def _with_combinations(rows: DataFrame, open_sets: DataFrame, like: Likeness) -> DataFrame:
+    """`node`, `copies`, `size`, `shingles` and `keys` of each open set, from one text that has it."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(3), like.words))
+            sets = list(_shingle_sets(batch.column(2), like.words))
             binary = pa.array([s.tobytes() for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], batch.column(4), binary], names=["root", "node", "copies", "blocks", "shingles"])
+            size = pa.array([len(s) for s in sets], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], size, binary, _lists([combinations(s, like) for s in sets])], names=["node", "copies", "size", "shingles", "keys"])
 
-    # One row stands for each set, so copies are neither read again nor sent on; shingles are shuffled once.
-    named = sized(members, 300_000).withColumnRenamed("text_key", "key")
-    texts = rows.join(named, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("text_id"))).select("root", "node", "copies", "text", "blocks")
-    found = texts.mapInArrow(shingled, "root long, node long, copies long, blocks int, shingles binary")
-    dealt = found.repartition("root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    named = sized(open_sets, 300_000).withColumnRenamed("text_key", "key")
+    texts = rows.join(named, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("text_id"))).select("node", "copies", "text")
+    return texts.mapInArrow(shingled, "node long, copies long, size long, shingles binary, keys array<long>")
+
+
+def _cluster_links(texts: DataFrame, clusters: DataFrame, like: Likeness) -> DataFrame:
+    """`node`, `root` and `links` of every text that verification links to another."""
+    members = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
+    members = stored(members.join(texts.select("node", "size").distinct(), "node"), "cluster-members")
+    blocks = members.groupBy("root").agg((1 + F.floor(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    members = stored(members.drop("size").join(blocks, "root"), "cluster-blocks")
+    dealt = texts.join(sized(members), "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     pairs = dealt.select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "copies", "shingles")
 
