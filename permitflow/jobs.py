@@ -29,6 +29,7 @@ from permitflow.operators.reporting import reporting_table as star_reporting
 from permitflow.operators.staging import stage_filings as stage_rows
 from permitflow.plans import monthly_fact, report_set
 from permitflow.plans.build import BuildState, delivery_runs, full_build as build_all, incremental_run, replay
+from permitflow.plans.check_history import check_history as history_of_checks
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import fresh_folder, run_settings
 from permitflow.sources.schemas import STAGED_COLUMNS
@@ -483,6 +484,16 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(wh.write(quality.quality_report(state.marts()), "quality_report"))
 
 
+def checks_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared check on the tables each delivery's load leaves, with the change since the one before."""
+    marts = ("dim_location", "dim_job_type", "dim_job_status", "dim_date", "dim_cost_bucket", "staging", "enriched", "fact")
+    runs = replayed_states(spark, folder, "checked_runs", tables=marts)
+    wh = Warehouse(spark, fresh_folder(spark, "check_history"))
+    found = history_of_checks(wh, [r.marts() for r in runs])
+    dates = F.array(*[F.to_date(F.lit(r.run_key), "yyyyMMdd") for r in runs])
+    return found.select(dates[F.col("run")].alias("run_date"), *found.columns[1:])
+
+
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Values that repeat in the columns declared unique."""
     return quality.all_unique_checks(full_build_marts(spark, folder))
