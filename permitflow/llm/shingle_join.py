@@ -9,7 +9,9 @@ that, so at least one class holds the same combination in both texts.
 Texts are indexed by these combinations, whose length grows with the text's: a
 combination is rare even where each of its shingles is frequent, as in licences
 and quoted passages, so unrelated texts hardly ever meet. Texts that share a
-combination form clusters, in which every pair is verified.
+combination form clusters, in which every pair is verified. A cluster too large
+for one task is mostly texts put together from the same passages, which meet by
+chance: it is split by longer combinations that may differ in one shingle.
 
 Texts with equal sets are joined first and take part once. Pairs are never
 emitted: a cluster is verified in blocks of bounded size, and each text gets its
@@ -31,7 +33,7 @@ from permitflow.llm.storage import Scratch, sized, stored
 from permitflow.llm.words import BASE, SPACED_FOLDED, mixed, shingles, text_chunks, words_of
 
 PROBED = np.uint64(3)  # one in so many shingles is looked up in all other texts
-BLOCK_SHINGLES = 2_000_000  # in one block of a cluster, about 100 MB while it is verified
+BLOCK_SHINGLES = 1_000_000  # in one block of a cluster, about 50 MB while it is verified
 
 
 @dataclass(frozen=True)
@@ -89,18 +91,37 @@ def combinations(items: np.ndarray, like: Likeness) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def long_combinations(items: np.ndarray, like: Likeness) -> np.ndarray:
+    """Like `combinations`, of about twice as many shingles each, and many more keys.
+
+    There are so few classes that linked texts must have some that differ in one
+    shingle at most. A class is indexed as it is and without each of its
+    shingles in turn. Every text leaves out its smallest classes, which tell
+    least; there are spare ones for those that either text of a pair leaves out.
+    """
+    keys = []
+    spread = mixed(items)
+    for bound in size_bands(len(items), like.largest_partner(len(items))):
+        differences = like.most_differences(bound)
+        if not differences:
+            continue
+        spare = 1 + differences // 16
+        classes = differences // 2 + 1 + 2 * spare
+        dealt = (items % np.uint64(classes)).astype(np.int64)
+        sums = np.zeros(classes, np.uint64)
+        np.add.at(sums, dealt, spread)
+        held = np.ones(classes, bool)
+        held[np.argsort(np.bincount(dealt, minlength=classes), kind="stable")[:spare]] = False
+        salt = mixed(np.arange(classes, dtype=np.uint64) * np.uint64(BASE) + np.uint64(bound))
+        keys += [mixed(sums + salt)[held], mixed(sums[dealt] - spread + salt[dealt])[held[dealt]]]
+    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+
+
 def set_key(items: np.ndarray) -> int:
     """One number for a whole set."""
     return int(mixed(np.array([mixed(items).sum(dtype=np.uint64) + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
 
 
-def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    for _, _, chunk in text_chunks(column):
-        words = words_of(chunk, SPACED_FOLDED)
-        for i in range(len(chunk)):
-            yield np.unique(shingles(words.of(i), size))
-
-
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
     flat = np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
@@ -195,11 +216,7 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     met = Scratch()
     texts = met.stored(_with_combinations(rows, open_sets, like), "open-shingles")
     whole.drop()
-    keys = texts.select("node", F.explode("keys").alias("key"))
-    shared = met.stored(keys.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
-    meeting = met.stored(keys.join(sized(shared), "key"), "meeting-texts")
-    first = meeting.groupBy("key").agg(F.min("node").alias("b"))
-    clusters = components(meeting.join(first, "key").select(F.col("node").alias("a"), "b"))
+    clusters = _split_clusters(texts, _clusters(texts.select("node", F.explode("keys").alias("key")), met), like, met)
     links = stored(_cluster_links(texts, clusters, like), "links")
     met.drop()
 
@@ -214,15 +231,45 @@ def shingle_components(docs: DataFrame, like: Likeness = Likeness(), id_col: str
     return found.select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "node")
 
 
+def _clusters(keys: DataFrame, met: Scratch) -> DataFrame:
+    """`node` and `root` of every text that shares a key with another, directly or over others."""
+    shared = met.stored(keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b < last").select("key", "b"), "shared-keys")
+    edges = components(keys.join(sized(shared), "key").select(F.col("node").alias("a"), "b"))
+    return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _split_clusters(texts: DataFrame, clusters: DataFrame, like: Likeness, met: Scratch) -> DataFrame:
+    """`clusters`, those of more than one block replaced by the clusters that long combinations form in them."""
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 1000):
+                part = batch.slice(i, 1000)
+                keys = [long_combinations(np.frombuffer(s.as_py(), np.uint64), like) for s in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(keys)], names=["node", "keys"])
+
+    members = met.stored(clusters.join(texts.select("node", "size"), "node"), "first-clusters")
+    large = met.stored(members.groupBy("root").agg(F.sum("size").alias("size")).filter(F.col("size") >= BLOCK_SHINGLES).select("root"), "large-clusters")
+    if large.isEmpty():
+        return members.select("node", "root")
+    inside = met.stored(members.join(sized(large), "root").select("node"), "large-cluster-members")
+    keys = texts.select("node", "shingles").join(sized(inside), "node").mapInArrow(indexed, "node long, keys array<long>")
+    keys = met.stored(keys, "long-combinations").select("node", F.explode("keys").alias("key"))
+    return members.join(sized(large), "root", "left_anti").select("node", "root").union(_clusters(keys, met))
+
+
 def _with_combinations(rows: DataFrame, open_sets: DataFrame, like: Likeness) -> DataFrame:
     """`node`, `copies`, `size`, `shingles` and `keys` of each open set, from one text that has it."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(2), like.words))
-            binary = pa.array([s.tobytes() for s in sets], pa.binary())
-            size = pa.array([len(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], size, binary, _lists([combinations(s, like) for s in sets])], names=["node", "copies", "size", "shingles", "keys"])
+            for begin, end, chunk in text_chunks(batch.column(2)):
+                words = words_of(chunk, SPACED_FOLDED)
+                sets = [np.unique(shingles(words.of(i), like.words)) for i in range(len(chunk))]
+                binary = pa.array([s.tobytes() for s in sets], pa.binary())
+                size = pa.array([len(s) for s in sets], pa.int64())
+                named = [column.slice(begin, end - begin) for column in batch.columns[:2]]
+                yield pa.RecordBatch.from_arrays([*named, size, binary, _lists([combinations(s, like) for s in sets])], names=["node", "copies", "size", "shingles", "keys"])
 
     named = sized(open_sets, 300_000).withColumnRenamed("text_key", "key")
     texts = rows.join(named, (F.col("text_key") == F.col("key")) & F.col("id").eqNullSafe(F.col("text_id"))).select("node", "copies", "text")
@@ -231,8 +278,7 @@ def _with_combinations(rows: DataFrame, open_sets: DataFrame, like: Likeness) ->
 
 def _cluster_links(texts: DataFrame, clusters: DataFrame, like: Likeness) -> DataFrame:
     """`node`, `root` and `links` of every text that verification links to another."""
-    members = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
-    members = stored(members.join(texts.select("node", "size").distinct(), "node"), "cluster-members")
+    members = stored(clusters.join(texts.select("node", "size").distinct(), "node"), "cluster-members")
     blocks = members.groupBy("root").agg((1 + F.floor(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = stored(members.drop("size").join(blocks, "root"), "cluster-blocks")
     dealt = texts.join(sized(members), "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))

@@ -8,8 +8,9 @@ import re
 import numpy as np
 import pytest
 
+from permitflow.llm import shingle_join
 from permitflow.llm.components import components
-from permitflow.llm.shingle_join import Likeness, combinations, shingle_components, verified_links
+from permitflow.llm.shingle_join import Likeness, combinations, long_combinations, shingle_components, verified_links
 
 
 def brute(docs, like):
@@ -59,6 +60,7 @@ def test_linked_sets_share_a_combination():
             both = len(np.intersect1d(a, b))
             if len(b) and not np.array_equal(a, b) and like.whole * both >= like.part * (len(a) + len(b) - both):
                 assert len(np.intersect1d(combinations(a, like), combinations(b, like)))
+                assert len(np.intersect1d(long_combinations(a, like), long_combinations(b, like)))
 
 
 def test_links_of_a_cluster():
@@ -74,3 +76,23 @@ def test_long_chain_is_one_component(spark):
 
 def test_empty_table(documents):
     assert shingle_components(documents([])).collect() == []
+
+
+def test_texts_of_common_passages_are_not_verified_together(documents, monkeypatch):
+    rng = random.Random(5)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(400)]
+    docs = [(i, " ".join(rng.sample(passages, 8))) for i in range(300)]
+    docs += [(1000 + i, docs[i][1] + " and more") for i in range(0, 300, 10)]
+    compared = []
+
+    def seen(texts, clusters, like):
+        compared.append(max(r["count"] for r in clusters.groupBy("root").count().collect()))
+        return links(texts, clusters, like)
+
+    links = shingle_join._cluster_links
+    monkeypatch.setattr(shingle_join, "_cluster_links", seen)
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 5000)
+    like = Likeness(5, 80)
+    rows = shingle_components(documents(docs), like).collect()
+    assert sorted(((r.id, r.n_shingles, r.component_id, r.n_links) for r in rows), key=repr) == brute(docs, like)
+    assert compared[0] < 100
