@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -31,3 +32,9 @@ def test_disapproval_model_ranks_rejections(spark, data_dir):
     scores = models.score_disapproval(model, rep)
     assert scores.count() == rep.filter(F.col("stage_group").isin("PRE_FILING", "IN_REVIEW")).count()
     assert scores.filter((F.col("p_disapproved") < 0) | (F.col("p_disapproved") > 1)).count() == 0
+
+
+@pytest.mark.parametrize("job", [jobs.approval_days_model])
+def test_models_read_stored_rows(spark, data_dir, job):
+    files = job(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
+    assert files and not any("job_filings" in f for f in files)
