@@ -34,7 +34,7 @@ def test_disapproval_model_ranks_rejections(spark, data_dir):
     assert scores.filter((F.col("p_disapproved") < 0) | (F.col("p_disapproved") > 1)).count() == 0
 
 
-@pytest.mark.parametrize("job", [jobs.approval_days_model])
+@pytest.mark.parametrize("job", [jobs.approval_days_model, jobs.disapproval_model])
 def test_models_read_stored_rows(spark, data_dir, job):
     files = job(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
     assert files and not any("job_filings" in f for f in files)
