@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from permitflow.operators.merge import latest_per_key, merge_upsert, sync_schema
 from permitflow.operators.quality import check_relationships
-from permitflow.plans.build import replay
+from permitflow.plans.build import ALL_TABLES, replay
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import RunSettings
 from permitflow.sources.tables import read_status_codes
@@ -53,6 +54,20 @@ def test_two_batch_scenario(spark, scratch):
     assert len(wh.runs()) == 2
 
 
+def test_replay_keeps_only_the_versions_asked_for(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    first, last = replay(spark, two_batches(spark), read_status_codes(spark), wh, RunSettings(), history=("reporting",))
+    gone = [name for name in ALL_TABLES if name in first.state and not os.path.exists(_folder(first, name))]
+    assert sorted(gone) == ["dim_job_type", "dim_location", "fact"]
+    assert first.table("reporting").count() == 2
+    assert all(os.path.exists(_folder(last, name)) for name in ALL_TABLES)
+
+
+def _folder(state, name):
+    entry = state.state[name]
+    return entry[-1]["path"] if isinstance(entry, list) else entry["path"]
+
+
 def test_resume_after_stop_matches_uninterrupted(spark, scratch):
     raw = two_batches(spark)
     lookup = read_status_codes(spark)
