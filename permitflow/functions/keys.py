@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from permitflow.functions._col import as_col
+from permitflow.sources.schemas import RAW_COLUMNS
 
 LOCATION_COLUMNS = ("borough", "block", "lot", "house_number", "street_name", "latitude", "longitude")
 COORDINATES = ("latitude", "longitude")
@@ -32,3 +33,9 @@ def location_key() -> Column:
 
 def job_type_key() -> Column:
     return surrogate_key(*JOB_TYPE_COLUMNS)
+
+
+def content_digest() -> Column:
+    """SHA-256 of a raw filing without its run date, as 32 bytes; NULL equals NULL and nothing else."""
+    content = F.to_json(F.struct(*(c for c in RAW_COLUMNS if c != "dobrundate")))
+    return F.unhex(F.sha2(content, 256))

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from permitflow.functions.keys import content_digest
 from permitflow.functions.parsing import is_decimal_text, parse_cost, parse_us_date
 from permitflow.operators.build_sql import STAGED_ORDER, cost_sql, date_sql, over_full_build
 from permitflow.operators.merge import version_order
-from permitflow.sources.schemas import RAW_COLUMNS, STAGED_COLUMNS
+from permitflow.sources.schemas import STAGED_COLUMNS
 
 TOP_LOTS = 20
 TAX_LOT = ("borough", "block", "lot")
@@ -153,13 +154,19 @@ def filing_change_log(staged: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """Contents delivered more than once, equal in all columns but the run date."""
-    content = [c for c in RAW_COLUMNS if c != "dobrundate"]
+    """Contents delivered more than once, equal in all columns but the run date.
+
+    Rows are dealt once, by a digest of their content, and then counted per run
+    date and over all of them.
+    """
+    content = ["_content", "job_s1_no", "load_timestamp"]
+    rows = raw.select(content_digest().alias("_content"), "job_s1_no", "load_timestamp", "dobrundate").repartition("_content")
+    per_run = rows.groupBy(*content, "dobrundate").agg(F.count(F.lit(1)).alias("n"))
     return (
-        raw.groupBy(*content)
+        per_run.groupBy(*content)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("dobrundate").alias("runs"),
+            F.sum("n").alias("copies"),
+            F.count("dobrundate").alias("runs"),
             F.min(parse_us_date("dobrundate")).alias("first_run"),
         )
         .filter(F.col("copies") > 1)

@@ -67,3 +67,9 @@ def test_one_delivery_is_read_by_a_pushed_filter(spark, data_dir):
     delivery = one_delivery(raw, day, texts)
     assert re.search(r"PushedFilters: \[[^]]*\(dobrundate,", _plan(delivery))
     assert delivery.count() == raw.filter(run_date("dobrundate") == F.lit(day)).count() > 0
+
+
+def test_repeated_contents_are_counted_with_one_narrow_shuffle(spark, data_dir):
+    plan = _plan(jobs.duplicate_deliveries(spark, os.path.join(data_dir, "sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "street_name" not in exchanges[0], plan
