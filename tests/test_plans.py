@@ -73,3 +73,11 @@ def test_repeated_contents_are_counted_with_one_narrow_shuffle(spark, data_dir):
     plan = _plan(jobs.duplicate_deliveries(spark, os.path.join(data_dir, "sf0.001")))
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == 1 and "street_name" not in exchanges[0], plan
+
+
+@pytest.mark.parametrize("name", ["latest_version_per_job", "fact_filings"])
+def test_input_files_are_not_sorted_whole_to_find_latest_versions(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    before_shuffle = plan[plan.index("Exchange hashpartitioning(job_id"):]
+    assert "WindowGroupLimit" in plan
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle, plan
