@@ -22,13 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from permitflow.functions.audit import mark_literal
 from permitflow.functions.parsing import parse_us_date
 from permitflow.operators.enrich import enrich_filings
-from permitflow.operators.merge import latest_per_key, version_order
 from permitflow.operators.staging import stage_filings
 from permitflow.plans.build import FACT_TABLES, BuildState, full_build, incremental_run
 from permitflow.operators.build_sql import date_sql, enriched_select, over_full_build, over_replay
 from permitflow.plans.warehouse import Warehouse, later
 from permitflow.session import RunSettings
-from permitflow.sources.schemas import ENRICHED_COLUMNS, RAW_COLUMNS, RAW_FILINGS_SCHEMA
+from permitflow.sources.schemas import RAW_COLUMNS, RAW_FILINGS_SCHEMA
 
 ARRIVALS = "arrivals"  # folder of the markers
 
@@ -206,12 +205,16 @@ class AtRiskAlerts(_Handler):
 class StageCounts(_Handler):
     """Running filings per stage over the current version of each filing.
 
-    The current version of each id is kept as a table; each delivery's
-    enriched rows are merged into it by the latest-version rule, so a late
-    copy with an older load time never displaces a newer version. NULL-id
+    The current version of each id is kept as a table, dealt into buckets by id, so
+    only a delivery's own rows are shuffled to be merged into it. It holds what ranks
+    a version and tells its stage: columns after the status can't change the stage.
+    A late copy with an older load time never displaces a newer version. NULL-id
     rows each count once.
     """
 
+    BUCKETS = 64
+    VERSION = ("load_timestamp", "latest_action_date", "job_type_code", "job_status_code", "status_description", "stage_group")
+
     def __init__(self, spark, wh, lookup: DataFrame, settings: RunSettings):
         super().__init__(spark, wh)
         self.lookup = lookup
@@ -222,17 +225,18 @@ class StageCounts(_Handler):
             return
         prior = self.last_state() or {"current": None, "null_counts": [], "counts": None}
         enriched = enrich_filings(stage_filings(batch, self.settings.run_ts), self.lookup, self.settings.run_ts)
-        keyed = enriched.filter(F.col("job_id").isNotNull())
+        versions = enriched.filter(F.col("job_id").isNotNull()).select("job_id", F.struct(*self.VERSION).alias("version"))
+        current = versions.repartition(self.BUCKETS, "job_id").groupBy("job_id").agg(F.max("version").alias("version"))
         if prior["current"] is not None:
-            keyed = self.wh.read(prior["current"]).unionByName(keyed)
-        current = latest_per_key(keyed, "job_id", version_order(ENRICHED_COLUMNS, "job_id"), keep_null_keys=False)
-        cur_path = self.wh.write(current, "current_versions")
+            before = self.wh.read(prior["current"]).withColumnRenamed("version", "before")
+            current = before.join(current, "job_id", "full_outer").select("job_id", F.greatest("before", "version").alias("version"))
+        cur_path = self.wh.write_buckets(current, "current_versions", "job_id", self.BUCKETS)
         nulls = enriched.filter(F.col("job_id").isNull()).groupBy("stage_group").agg(F.count(F.lit(1)).alias("n"))
         null_path = self.wh.write(nulls, "null_id_stage_counts")
         null_paths = prior["null_counts"] + [null_path]
         counts = (
             self.wh.read(cur_path)
-            .groupBy("stage_group")
+            .groupBy(F.col("version.stage_group").alias("stage_group"))
             .agg(F.count(F.lit(1)).alias("n"))
             .unionByName(self.wh.read(null_paths))
             .groupBy("stage_group")
@@ -240,6 +244,8 @@ class StageCounts(_Handler):
         )
         counts_path = self.wh.write(counts, "stage_counts")
         self.record(batch_id, {"current": cur_path, "null_counts": null_paths, "counts": counts_path})
+        if prior["current"] is not None:
+            self.wh.drop(prior["current"])
 
     def table(self) -> DataFrame:
         return self.wh.read(self.last_state()["counts"])

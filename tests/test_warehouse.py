@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,3 +30,14 @@ def test_writes_free_their_shuffle_files(spark, scratch):
     assert _shuffle_files(spark) <= before
     assert spark.conf.get(SHUFFLE_CLEANUP_KEY, None) == setting
     assert [wh.read(path).count() for path in paths] == [1000] * 3
+
+
+def test_joins_on_the_bucket_key_shuffle_only_the_other_side(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    path = wh.write_buckets(spark.range(1000), "numbers", "id", 4)
+    joined = wh.read(path).join(spark.range(500, 1500).repartition(4, "id"), "id", "full_outer")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert joined.count() == 1500
+    assert Warehouse(spark, scratch).read(path).count() == 1000
+    wh.drop(path)
+    assert not os.path.exists(path)
