@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from permitflow.functions.audit import mark_literal
+from permitflow.functions.keys import content_digest
 from permitflow.functions.parsing import parse_us_date
 from permitflow.operators.enrich import enrich_filings
 from permitflow.operators.staging import stage_filings
@@ -27,7 +28,7 @@ from permitflow.plans.build import FACT_TABLES, BuildState, full_build, incremen
 from permitflow.operators.build_sql import date_sql, enriched_select, over_full_build, over_replay
 from permitflow.plans.warehouse import Warehouse, later
 from permitflow.session import RunSettings
-from permitflow.sources.schemas import RAW_COLUMNS, RAW_FILINGS_SCHEMA
+from permitflow.sources.schemas import RAW_FILINGS_SCHEMA
 
 ARRIVALS = "arrivals"  # folder of the markers
 
@@ -124,22 +125,16 @@ def fact_upserter(spark, wh, lookup, settings) -> StagingLoader:
 class DeliveryMonitor(_Handler):
     """One row per delivery: rows, missing ids, late rows, resent copies, bad filing dates.
 
-    Resent copies are found with a table of content hashes seen so far; a
-    delivery's distinct new contents are its rows not counted as resent.
+    Resent copies are found with a table of content digests seen so far. Load time
+    is part of the content, so only a late row can repeat an earlier delivery: just
+    the late contents are looked up, and the table is not shuffled for them.
     """
 
-    CONTENT = [c for c in RAW_COLUMNS if c != "dobrundate"]
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.done(batch_id):
             return
         prior = self.last_state() or {"seen": [], "monitor": [], "max_ts": None}
         mark = prior["max_ts"]
-        keyed = batch.withColumn("_content", F.sha2(F.to_json(F.struct(*self.CONTENT)), 256))
-        new_keys = keyed.select("_content").distinct()
-        if prior["seen"]:
-            new_keys = new_keys.join(self.wh.read(prior["seen"]), "_content", "left_anti")
-        seen_path = self.wh.write(new_keys, "seen_contents")
         late = F.col("load_timestamp").isNull()
         if mark is not None:
             late = late | (F.col("load_timestamp") <= mark_literal(mark))
@@ -154,7 +149,12 @@ class DeliveryMonitor(_Handler):
             F.date_format(F.max("load_timestamp"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("_max_ts"),
         )
         got = stats.collect()[0]
+        contents = batch.select(content_digest().alias("_content"), "load_timestamp").distinct()
+        seen_path = self.wh.write(contents, "seen_contents")
         n_new = self.wh.read(seen_path).count()
+        if prior["seen"]:
+            looked_up = self.wh.read(self.wh.write(self.wh.read(seen_path).filter(late).select("_content"), "late_contents"))
+            n_new -= self.wh.read(prior["seen"]).select("_content").join(looked_up, "_content", "left_semi").distinct().count()
         out = self.spark.createDataFrame(
             [(got["run_date"], got["rows"], got["null_ids"], got["late_rows"], got["rows"] - n_new, got["bad_filing_dates"])],
             "run_date date, rows bigint, null_ids bigint, late_rows bigint, resent_rows bigint, bad_filing_dates bigint",

@@ -119,3 +119,20 @@ def test_streams_stage_and_alert_like_the_replay(spark, scratch):
     counts = streamed("counts", lambda wh: S.StageCounts(spark, wh, lookup, settings)).table()
     ids = {r[0] for r in rows}
     assert sum(r["job_count"] for r in counts.collect()) == len(ids - {None}) + sum(r[0] is None for r in rows)
+
+
+def test_streams_keep_and_look_up_little(spark, scratch):
+    rows, lookup, settings = _rows(), read_status_codes(spark), RunSettings()
+    landing = os.path.join(scratch, "landing")
+    for i, run in enumerate(RUNS):
+        _land(spark, rows, landing, run, i)
+    monitor = S.DeliveryMonitor(spark, Warehouse(spark, os.path.join(scratch, "monitor")))
+    S.run_available(S.delivery_stream(spark, landing), monitor, os.path.join(scratch, "monitor-ckpt"))
+    # Of each later delivery, only the row with an old load time can repeat an earlier one.
+    assert spark.read.parquet(os.path.join(scratch, "monitor", "tables", "late_contents", "*")).count() == len(RUNS) - 1
+
+    counts = S.StageCounts(spark, Warehouse(spark, os.path.join(scratch, "counts")), lookup, settings)
+    S.run_available(S.delivery_stream(spark, landing), counts, os.path.join(scratch, "counts-ckpt"))
+    current, = os.listdir(os.path.join(scratch, "counts", "tables", "current_versions"))
+    kept = spark.read.parquet(os.path.join(scratch, "counts", "tables", "current_versions", current))
+    assert kept.columns == ["job_id", "version"] and kept.count() == len({r[0] for r in rows} - {None})
