@@ -132,11 +132,18 @@ def _new_groups(enriched: DataFrame, mark) -> DataFrame:
     return enriched.filter(F.col("load_timestamp") > mark_literal(mark))
 
 
-def dim_location_increment(enriched: DataFrame, prior: DataFrame, run_ts=None, mark=None) -> DataFrame:
-    """Merge locations newer than the dimension's mark; NULL boroughs are skipped."""
+def dim_location_increment(
+    enriched: DataFrame, prior: DataFrame, run_ts=None, mark=None, partitions: int | None = None
+) -> DataFrame:
+    """Merge locations newer than the dimension's mark; NULL boroughs are skipped.
+
+    New locations go to `partitions` partitions by key if given, as a table stored in that many buckets needs.
+    """
     if mark is None:
         mark = high_water_mark(prior)
     new = dim_location(_new_groups(enriched, mark), run_ts).filter(F.col("borough").isNotNull())
+    if partitions:
+        new = new.repartition(partitions, "location_key")
     return merge_upsert(prior.select(*DIM_LOCATION_COLUMNS), new, "location_key")
 
 

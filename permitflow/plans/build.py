@@ -6,11 +6,18 @@ run appends the rows above each table's high-water mark to the staging and
 enriched history, merges the dimensions and the fact on their keys, and
 rebuilds the reporting table. Each written table is read back from its
 files, which cuts the lineage between steps.
+
+A run changes few rows of a large fact or location dimension. Such a table is
+stored as a base and a table of changes, both in buckets by key: a run merges its
+rows into the changes, and readers get the base with the changes merged into it.
+The base is written anew once the changes have grown to half of it, so that what
+all runs write and shuffle grows with their own rows, not with the whole table times
+the number of runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -29,6 +36,7 @@ from permitflow.operators.dims import (
 )
 from permitflow.operators.enrich import enrich_filings, enrich_increment
 from permitflow.operators.fact import fact_filings, fact_increment
+from permitflow.operators.merge import merge_upsert
 from permitflow.operators.reporting import reporting_table
 from permitflow.operators.staging import stage_filings, stage_increment
 from permitflow.plans.warehouse import Warehouse, later, max_timestamp_text
@@ -49,6 +57,10 @@ ALL_TABLES = (
 REWRITTEN_TABLES = ("dim_location", "dim_job_type", "fact", "reporting")  # by every incremental run
 FACT_TABLES = ("staging", "enriched", "fact")
 
+CHANGED_APART = {"fact": "job_id", "dim_location": "location_key"}  # tables that grow with the filings, and their keys
+LARGE = 16 << 20  # bytes from which such a table is stored as a base and its changes
+BUCKETS = 64
+
 
 class BuildState:
     """The tables after a committed run, with their marks."""
@@ -62,7 +74,18 @@ class BuildState:
         entry = self.state[name]
         if isinstance(entry, list):
             return self.wh.read([e["path"] for e in entry])
-        return self.wh.read(entry["path"])
+        base = self.wh.read(entry["path"])
+        return merge_upsert(base, self.wh.read(entry["changes"]), CHANGED_APART[name]) if "changes" in entry else base
+
+    def changes(self, name: str) -> DataFrame:
+        """What runs have merged into a table since its base was written."""
+        entry = self.state[name]
+        return self.wh.read(entry["changes"]) if "changes" in entry else self.wh.read(entry["path"]).limit(0)
+
+    def folders(self, name: str) -> set[str]:
+        """The folders of a table that runs merge into."""
+        entry = self.state.get(name, {})
+        return {entry[part] for part in ("path", "changes") if part in entry}
 
     def history_above(self, name: str, mark: str | None) -> DataFrame:
         """Rows of an append-only table from the batches that hold rows above `mark`.
@@ -90,16 +113,20 @@ class BuildState:
         }
 
 
-def _write_all(wh: Warehouse, frames: dict[str, DataFrame]) -> dict[str, str]:
-    """Write independent tables as concurrent Spark jobs; returns each table's new folder.
+def _write_all(wh: Warehouse, frames: dict[str, DataFrame], large: Collection[str] = ()) -> dict[str, str]:
+    """Write independent tables as concurrent Spark jobs, those in `large` in buckets; returns each table's new folder.
 
     The writes share no state, so submitting them together lets their small
     stages interleave on the executors instead of waiting on each other.
     """
+
+    def write(name: str, df: DataFrame) -> str:
+        return wh.write_buckets(df, name, CHANGED_APART[name], BUCKETS) if name in large else wh.write(df, name)
+
     if len(frames) <= 1:
-        return {name: wh.write(df, name) for name, df in frames.items()}
+        return {name: write(name, df) for name, df in frames.items()}
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
-        futures = {name: pool.submit(wh.write, df, name) for name, df in frames.items()}
+        futures = {name: pool.submit(write, name, df) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -121,6 +148,7 @@ def full_build(
     seq: int = 0,
     run_key: str = "full",
     tables: Sequence[str] = ALL_TABLES,
+    runs_follow: bool = False,
 ) -> BuildState:
     """Build every layer from `raw` with no mark and no validity filter.
 
@@ -128,7 +156,8 @@ def full_build(
     enriched table whenever a later layer is wanted. Staging and enriched
     rows are written together; the dimensions and the fact are then built
     from the enriched table as written, together; the reporting table and
-    the marks follow, and the manifest is written last.
+    the marks follow, and the manifest is written last. If `runs_follow`, large
+    tables are stored so that incremental runs can change them cheaply.
     """
     ts = settings.run_ts
     st: dict = {"marks": {}}
@@ -140,22 +169,25 @@ def full_build(
     written = _write_all(wh, first)
     st["staging"] = [{"path": written["staging"], "max_ts": None}]
     frames: dict[str, DataFrame] = {}
+    large = CHANGED_APART if runs_follow and wh.size(written["staging"]) >= LARGE else ()
+    partitions = BUCKETS if large else None
     if want_enriched:
         st["enriched"] = [{"path": written["enriched"], "max_ts": None}]
         enriched = wh.read(written["enriched"])
         if "dim_location" in tables:
-            frames["dim_location"] = dim_location(enriched, ts)
+            locations = dim_location(enriched, ts)
+            frames["dim_location"] = locations.repartition(partitions, "location_key") if large else locations
         if "dim_job_type" in tables:
             frames["dim_job_type"] = dim_job_type(enriched, ts)
         if "fact" in tables or "reporting" in tables:
-            frames["fact"] = fact_filings(enriched)
+            frames["fact"] = fact_filings(enriched, partitions)
     if "dim_job_status" in tables:
         frames["dim_job_status"] = dim_job_status(lookup)
     if "dim_date" in tables:
         frames["dim_date"] = dim_date(spark, settings.as_of)
     if "dim_cost_bucket" in tables:
         frames["dim_cost_bucket"] = dim_cost_bucket(spark)
-    for name, path in _write_all(wh, frames).items():
+    for name, path in _write_all(wh, frames, large).items():
         st[name] = {"path": path}
     # A full build keeps every staged row in the enriched table and in the
     # dimensions, and the latest row of each job in the fact, so every mark
@@ -228,6 +260,11 @@ def incremental_run(
     staged_path = wh.write(stage_increment(source, marks.get("staging") or EMPTY_MARK, ts), "staging")
     staged_batch = wh.read(staged_path)
     frames: dict[str, DataFrame] = {}
+    large, apart = _large_tables(prior, wh.size(staged_path))
+
+    def merged_into(name: str) -> DataFrame:
+        return prior.changes(name) if name in apart else prior.table(name)
+
     want_enriched = any(t in tables for t in ALL_TABLES if t != "staging")
     if want_enriched:
         em = marks.get("enriched")
@@ -236,7 +273,11 @@ def incremental_run(
         if "dim_location" in tables:
             m = marks.get("dim_location")
             frames["dim_location"] = dim_location_increment(
-                above("enriched", m, enriched_batch), prior.table("dim_location"), ts, mark=m or EMPTY_MARK
+                above("enriched", m, enriched_batch),
+                merged_into("dim_location"),
+                ts,
+                mark=m or EMPTY_MARK,
+                partitions=BUCKETS if "dim_location" in large else None,
             )
         if "dim_job_type" in tables:
             m = marks.get("dim_job_type")
@@ -245,8 +286,13 @@ def incremental_run(
             )
         if "fact" in tables or "reporting" in tables:
             m = marks.get("fact")
-            frames["fact"] = fact_increment(above("enriched", m, enriched_batch), prior.table("fact"), mark=m or EMPTY_MARK)
-    written = _write_all(wh, frames)
+            frames["fact"] = fact_increment(
+                above("enriched", m, enriched_batch),
+                merged_into("fact"),
+                mark=m or EMPTY_MARK,
+                partitions=BUCKETS if "fact" in large else None,
+            )
+    written = _write_all(wh, frames, large)
     st["staging"] = old["staging"] + [{"path": staged_path, "max_ts": None}]
     pending = {"staging": max_timestamp_text(staged_batch)}
     if want_enriched:
@@ -254,7 +300,7 @@ def incremental_run(
         pending["enriched"] = max_timestamp_text(wh.read(written["enriched"]))
     for name in ("dim_location", "dim_job_type", "fact"):
         if name in written:
-            st[name] = {"path": written[name]}
+            st[name] = {"path": old[name]["path"], "changes": written[name]} if name in apart else {"path": written[name]}
             if name != "fact":
                 pending[name] = max_timestamp_text(wh.read(written[name]))
     state = BuildState(wh, st, run_key)
@@ -266,7 +312,7 @@ def incremental_run(
         st["marks"]["enriched"] = later(marks.get("enriched"), got["enriched"])
         for name in ("dim_location", "dim_job_type"):
             if name in got:
-                st["marks"][name] = got[name]
+                st["marks"][name] = later(marks.get(name), got[name])
         if "fact" in written:
             # The fact batch is every enriched row above the fact's mark,
             # latest per job, so the fact's new mark is the enriched table's
@@ -276,6 +322,20 @@ def incremental_run(
     return state
 
 
+def _large_tables(prior: BuildState, batch_bytes: int) -> tuple[set[str], set[str]]:
+    """Of the tables that runs change, the large ones, and those of them whose base a run of this size leaves as it is."""
+    large, apart = set(), set()
+    for name in CHANGED_APART.keys() & prior.state.keys():
+        entry = prior.state[name]
+        base = prior.wh.size(entry["path"])
+        changes = batch_bytes + (prior.wh.size(entry["changes"]) if "changes" in entry else 0)
+        if base + changes >= LARGE:
+            large.add(name)
+            if 2 * changes < base:
+                apart.add(name)
+    return large, apart
+
+
 def delivery_texts(raw: DataFrame) -> dict:
     """Run dates, oldest first, each with the few spellings it is delivered in."""
     d = run_date("dobrundate")
@@ -333,12 +393,13 @@ def replay(
             continue
         delivery = one_delivery(raw, d, texts)
         if state is None:
-            state = full_build(spark, delivery, lookup, wh, settings, seq=i, run_key=key, tables=tables)
+            state = full_build(spark, delivery, lookup, wh, settings, seq=i, run_key=key, tables=tables, runs_follow=True)
         else:
             prior = state
             state = incremental_run(spark, prior, delivery, lookup, settings, seq=i, run_key=key, tables=tables)
             for name in REWRITTEN_TABLES:
-                if name in prior.state and name not in history and prior.state[name] != state.state[name]:
-                    wh.drop(prior.state[name]["path"])
+                if name not in history:
+                    for folder in prior.folders(name) - state.folders(name):
+                        wh.drop(folder)
         states.append(state)
     return states

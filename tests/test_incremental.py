@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from permitflow.operators.merge import latest_per_key, merge_upsert, sync_schema
 from permitflow.operators.quality import check_relationships
+from permitflow.plans import build
 from permitflow.plans.build import ALL_TABLES, replay
 from permitflow.plans.warehouse import Warehouse
 from permitflow.session import RunSettings
@@ -63,6 +64,32 @@ def test_replay_keeps_only_the_versions_asked_for(spark, scratch):
     assert all(os.path.exists(_folder(last, name)) for name in ALL_TABLES)
 
 
+def test_large_tables_are_not_written_anew_by_small_runs(spark, scratch, monkeypatch):
+    def delivered(day, ids, status):
+        common = {"approved": "03/01/2020", "dobrundate": f"08/{day:02d}/2001", "load_timestamp": dt.datetime(2001, 8, day)}
+        return [raw_row(job_s1_no=i, house_no=f"{i}-{status}", job_status=status, **common) for i in ids]
+
+    first = delivered(2, [*map(str, range(40)), None], "H")
+    later = delivered(3, ["1", "2", "new"], "P") + delivered(4, ["2", "newer"], "X")
+    raw, lookup = raw_frame(spark, first + later), read_status_codes(spark)
+    whole = replay(spark, raw, lookup, Warehouse(spark, scratch + "/whole"), RunSettings())[-1]
+
+    monkeypatch.setattr(build, "LARGE", 0)
+    monkeypatch.setattr(build, "BUCKETS", 2)
+    monkeypatch.setattr(Warehouse, "size", lambda wh, path: wh.spark.read.parquet(path).count())
+    wh = Warehouse(spark, scratch + "/apart")
+    states = replay(spark, raw, lookup, wh, RunSettings(), history=())
+    assert len({s.state["fact"]["path"] for s in states}) == 1
+    changed = states[-1].changes("fact").collect()
+    assert sorted((r["job_id"], r["job_status_code"]) for r in changed) == [("1", "P"), ("2", "X"), ("new", "P"), ("newer", "X")]
+    assert len(os.listdir(os.path.join(scratch, "apart", "tables", "fact"))) == 2  # the base and its latest changes
+    reopened = build.BuildState(Warehouse(spark, scratch + "/apart"), states[-1].state)
+    for name in ("fact", "dim_location", "reporting"):
+        expected = sorted(map(repr, whole.table(name).collect()))
+        assert sorted(map(repr, states[-1].table(name).collect())) == expected
+        assert sorted(map(repr, reopened.table(name).collect())) == expected
+
+
 def _folder(state, name):
     entry = state.state[name]
     return entry[-1]["path"] if isinstance(entry, list) else entry["path"]
