@@ -106,7 +106,7 @@ class StagingLoader(_Handler):
         prior = self.last_state()
         key = f"batch{batch_id:06d}"
         if prior is None:
-            st = full_build(self.spark, batch, self.lookup, self.wh, self.settings, batch_id, key, self.tables)
+            st = full_build(self.spark, batch, self.lookup, self.wh, self.settings, batch_id, key, self.tables, runs_follow=True)
         else:
             st = incremental_run(
                 self.spark, BuildState(self.wh, prior), batch, self.lookup, self.settings, batch_id, key, self.tables
